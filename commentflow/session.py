@@ -70,3 +70,30 @@ def ship_package(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str, name: str = "version") -> list:
+    """Names ``<name>=<value>`` of sub-folders of ``root`` whose write
+    committed (a ``_SUCCESS`` marker exists), sorted by value text."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        folder = st.getPath().getName()
+        if st.isDirectory() and folder.startswith(name + "="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(folder.split("=", 1)[1])
+    return sorted(out)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
