@@ -64,15 +64,14 @@ def parse_int_array(c: Column) -> Column:
 
     Null unless the text is exactly one list of integers that all fit in 32
     bits: quoted numbers, decimals, nested arrays, null elements, letters and
-    outer white space do not parse.
+    outer white space do not parse.  One regex pass validates the shape;
+    the JSON reader then parses it, and integers beyond 32 bits make the
+    narrowing cast, and so the whole value, null.
     """
-    body = _body(c, "json")
-    parts = F.transform(F.split(body, _SEP), lambda x: x.try_cast("int"))
-    parsed = F.when(body == "", F.array().cast("array<int>")).otherwise(parts)
-    ok = is_int_list(c, "json") & F.coalesce(
-        F.forall(parsed, lambda x: x.isNotNull()), F.lit(False)
-    )
-    return F.when(ok, parsed)
+    wide = F.from_json(c, "array<bigint>", {"allowNumericLeadingZeros": "true"})
+    narrow = wide.try_cast("array<int>")
+    fits = F.forall(narrow, lambda x: x.isNotNull())
+    return F.when(is_int_list(c, "json") & fits, narrow)
 
 
 def array_to_pg_text(arr: Column) -> Column:

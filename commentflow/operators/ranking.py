@@ -10,6 +10,7 @@ row per partition and group) then give each partition's offset.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +39,18 @@ def exact_rank(df: DataFrame, order: list, group: list | None = None,
     group = list(group or [])
     keys = [F.col(g) for g in group] + [c if isinstance(c, Column) else F.col(c) for c in order]
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    # The range bounds come from a sample of the input, so the input is
+    # kept for the two passes (sample, then partition) instead of computed twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            source.repartitionByRange(n_parts, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id())
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     counts = ranged.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

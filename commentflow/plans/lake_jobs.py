@@ -123,3 +123,59 @@ def label_token_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(n).cast("bigint").alias("tokens"),
         F.count_if(n == 512).alias("at_limit"),
     )
+
+
+def _batch_load(spark: SparkSession, tables_dir: str, staging_root: str):
+    from commentflow.plans.staging_jobs import BATCH_COLUMNS, append_tables
+
+    staged = _staged_latest(spark, tables_dir)
+    return append_tables(staged, staging_root, BATCH_COLUMNS)
+
+
+def batch_tokenize(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
+    """For every lake table, tokenize its latest snapshot and append it to
+    the batch staging table of the same name (arrays as ``{1,2}`` text).
+
+    Returns the rows appended by this load; ``batch_tokenize_report`` gives
+    the rows before, after and inserted per table.
+    """
+    staging_root = staging_root or run_folder(spark, "batch_tokenize")
+    return _batch_load(spark, tables_dir, staging_root).rows
+
+
+def batch_tokenize_report(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
+    """The batch load's report: staging rows before, after and inserted per table."""
+    staging_root = staging_root or run_folder(spark, "batch_tokenize")
+    return _batch_load(spark, tables_dir, staging_root).report
+
+
+def lake_to_production(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       loaded_at=PINNED_LOAD_TIME) -> DataFrame:
+    """The main batch path: latest snapshots tokenized, appended to batch
+    staging, cleaned, and written as the production table (by label).
+
+    Returns the production rows read back, with the source table name.
+    """
+    root = root or run_folder(spark, "lake_to_production")
+    load = _batch_load(spark, tables_dir, f"{root}/staging")
+    prod = clean_ops.clean_table(load.rows, loaded_at, keep_cols=("table_name",)).rows
+    (prod.write.mode("overwrite").partitionBy("labels").parquet(f"{root}/production"))
+    return spark.read.parquet(f"{root}/production").select(
+        "table_name", "labels", "input_ids", "attention_mask", "dbt_loaded_at")
+
+
+def load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lake table's snapshot row count against the batch staging table
+    of the same name."""
+    rows, log = _lake(spark, tables_dir)
+    lake_counts = lake.snapshot_rows(rows, log).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("lake_count"))
+    staging = read_table(spark, tables_dir, "staging_rows").where(F.col("table_name") != "streaming")
+    staging_counts = staging.groupBy("table_name").agg(F.count(F.lit(1)).alias("staging_count"))
+    return (
+        lake_counts.join(staging_counts, "table_name", "full")
+        .select("table_name",
+                F.coalesce("lake_count", F.lit(0)).alias("lake_count"),
+                F.coalesce("staging_count", F.lit(0)).alias("staging_count"))
+        .withColumn("difference", F.col("staging_count") - F.col("lake_count"))
+    )
