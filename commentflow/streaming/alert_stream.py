@@ -88,6 +88,10 @@ def run(stream: DataFrame, root: str, grid: ser.TickGrid = aj.DEFAULT_GRID) -> N
          .trigger(availableNow=True).start())
     q.awaitTermination()
     last = vs.latest(spark, f"{root}/progress")
+    if last is not None:
+        prog = vs.read_version(spark, f"{root}/progress", last, PROGRESS_SCHEMA).first()
+        if prog is not None and prog["emitted_k"] >= grid.last_index:
+            return  # every tick is out already; a rerun changes nothing
     batch_no = int(last.split("_")[0]) if last else 0
     _step(spark, root, vs.version_name(batch_no, 1), None, grid, final=True)
 
