@@ -227,6 +227,29 @@ def _embedding_table(seed: int, buckets: int, dim: int) -> np.ndarray:
     return (rng.standard_normal((buckets, dim)) / math.sqrt(dim)).astype(np.float32)
 
 
+def _encode_batch(ids_lists, mask_lists, table: np.ndarray, buckets: int, chunk: int = 64) -> np.ndarray:
+    """Masked mean of token embeddings, then tanh, for a batch of rows.
+
+    Rows are handled ``chunk`` at a time: the chunk's tokens are gathered
+    once and summed per row with ``np.add.reduceat``.
+    """
+    out = np.zeros((len(ids_lists), table.shape[1]), dtype=np.float32)
+    for start in range(0, len(ids_lists), chunk):
+        ids = ids_lists[start:start + chunk]
+        masks = mask_lists[start:start + chunk]
+        lengths = np.array([len(a) for a in ids])
+        if lengths.sum() == 0:
+            continue
+        flat = np.concatenate([np.asarray(a, dtype=np.int64) for a in ids]) % buckets
+        weight = np.concatenate([np.asarray(m, dtype=np.float32) for m in masks])
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        nonempty = lengths > 0
+        sums = np.add.reduceat(table[flat] * weight[:, None], starts[nonempty], axis=0)
+        denom = np.maximum(np.add.reduceat(weight, starts[nonempty]), 1.0)
+        out[start:start + chunk][nonempty] = sums / denom[:, None]
+    return np.tanh(out)
+
+
 def encode_features(df: DataFrame, seed: int = 0, dim: int = FEATURE_DIM,
                     buckets: int = ENCODER_BUCKETS) -> DataFrame:
     """Add ``features`` (``array<float>``, ``dim`` wide) for padded rows.
@@ -241,17 +264,11 @@ def encode_features(df: DataFrame, seed: int = 0, dim: int = FEATURE_DIM,
 
     @pandas_udf(T.ArrayType(T.FloatType()))
     def encode(it: Iterator[Tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        from commentflow.operators.model import _embedding_table
+        from commentflow.operators.model import _embedding_table, _encode_batch
 
         table = _embedding_table(seed, buckets, dim)
         for ids_s, mask_s in it:
-            out = []
-            for ids, mask in zip(ids_s.tolist(), mask_s.tolist()):
-                ids = np.asarray(ids, dtype=np.int64)
-                mask = np.asarray(mask, dtype=np.float32)
-                vec = (table[ids % buckets] * mask[:, None]).sum(0) / max(mask.sum(), 1.0)
-                out.append(np.tanh(vec).astype(np.float32))
-            yield pd.Series(out)
+            yield pd.Series(list(_encode_batch(ids_s.tolist(), mask_s.tolist(), table, buckets)))
 
     return df.withColumn("features", encode(F.col("input_ids"), F.col("attention_mask")))
 

@@ -95,11 +95,14 @@ def _expand(df: DataFrame, grid: TickGrid, k_lo: Column, k_hi: Column) -> DataFr
     )
 
 
-def instant_values(samples: DataFrame, grid: TickGrid, lookback_s: int = 300) -> DataFrame:
+def instant_values(samples: DataFrame, grid: TickGrid, lookback_s: int = 300,
+                   cluster_by: tuple = ()) -> DataFrame:
     """Each series' latest sample at each tick, at most ``lookback_s`` old.
 
     A sample at ``ts`` is the instant value for the ticks ``t`` with
-    ``ts <= t < next_ts`` and ``t - lookback < ts``.  Returns
+    ``ts <= t < next_ts`` and ``t - lookback < ts``.  ``cluster_by``
+    (a subset of the series columns) hash-partitions the samples first, so
+    a later aggregation on those columns needs no second shuffle.  Returns
     ``metric, labels, _k, tick, ts, value``.
     """
     lb = lookback_s * _US
@@ -107,6 +110,8 @@ def instant_values(samples: DataFrame, grid: TickGrid, lookback_s: int = 300) ->
         (F.col("ts") > F.timestamp_micros(F.lit(grid.start_us - lb)))
         & (F.col("ts") <= F.timestamp_micros(F.lit(grid.end_us)))
     )
+    if cluster_by:
+        near = near.repartition(*cluster_by)
     d = distinct_samples(near)
     d = d.withColumn("_next_us", F.lead("_us").over(_series_window()))
     k_lo = grid.first_at_or_after(F.col("_us"))

@@ -44,14 +44,14 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def memory_alerts(samples: DataFrame, grid: ser.TickGrid = DEFAULT_GRID) -> DataFrame:
     s = samples.where(F.col("metric").isin(MEM_AVAILABLE, MEM_TOTAL))
-    r = ser.ratios(ser.instant_values(s, grid, LOOKBACK_S), {"memory": RATIO_PAIRS["memory"]})
+    r = ser.ratios(ser.instant_values(s, grid, LOOKBACK_S, ("labels",)), {"memory": RATIO_PAIRS["memory"]})
     return al.hold_states(r.where(F.col("value") < 5), 60, grid.step_s, MEMORY_ALERT)
 
 
 def disk_alerts(samples: DataFrame, grid: ser.TickGrid = DEFAULT_GRID) -> DataFrame:
     s = samples.where(F.col("metric").isin(FS_AVAILABLE, FS_SIZE))
     s = s.where(~label_value(F.col("labels"), "fstype").isin(*IGNORED_FSTYPES))
-    r = ser.ratios(ser.instant_values(s, grid, LOOKBACK_S), {"disk": RATIO_PAIRS["disk"]})
+    r = ser.ratios(ser.instant_values(s, grid, LOOKBACK_S, ("labels",)), {"disk": RATIO_PAIRS["disk"]})
     return al.hold_states(r.where(F.col("value") < 10), 120, grid.step_s, DISK_ALERT)
 
 
@@ -86,7 +86,7 @@ def series_ratio(spark: SparkSession, tables_dir: str, grid: ser.TickGrid = DEFA
     """Memory and disk available as percentages, per label set and tick."""
     metrics = [m for pair in RATIO_PAIRS.values() for m in pair]
     s = _samples(spark, tables_dir).where(F.col("metric").isin(*metrics))
-    return ser.ratios(ser.instant_values(s, grid, LOOKBACK_S), RATIO_PAIRS).select(
+    return ser.ratios(ser.instant_values(s, grid, LOOKBACK_S, ("labels",)), RATIO_PAIRS).select(
         "ratio", "labels", "tick", "value")
 
 

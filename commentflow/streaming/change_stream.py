@@ -1,9 +1,10 @@
 """The continuous change-stream jobs.
 
 ``stream_source`` keeps every distinct raw record of the change topic.
-``stream_tokenize`` keeps the stream staging table: it decodes each
-micro-batch, tokenizes inserted comments, and applies inserts and
-retractions by image to the keyed live table (see ``operators.upsert``).
+``stream_tokenize`` keeps the stream staging table as a change log: each
+micro-batch is decoded, its inserted comments tokenized, and its changes
+appended; the keyed table applies inserts and retractions by image (see
+``operators.upsert``) over the latest compacted base plus the later log.
 Both run as ``foreachBatch`` sinks over versioned folders, so a replayed
 micro-batch changes nothing and a restart resumes from the checkpoint.
 The source here is the topic's records in Parquet (the same columns a Kafka
@@ -49,13 +50,22 @@ def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def _new_records(batch: DataFrame, seen_root: str, name: str) -> DataFrame:
-    """Records of this micro-batch not applied by an earlier one."""
+    """Records of this micro-batch not applied by an earlier one.
+
+    A topic partition is replayed from some offset on, so only earlier
+    records at or after this batch's lowest offset per partition can repeat
+    it; the seen keys are filtered to those (one bound per partition,
+    broadcast) before the anti-join, instead of joining all history.
+    """
     spark = batch.sparkSession
     new = batch.select("topic", "partition", "offset", "timestamp", "value").dropDuplicates(ch.RECORD_KEY)
     earlier = [v for v in vs.committed_versions(spark, seen_root) if v < name]
     if earlier:
+        lows = new.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
         seen = spark.read.schema("topic string, partition int, offset bigint").parquet(
             *[f"{seen_root}/version={v}" for v in earlier])
+        seen = (seen.join(F.broadcast(lows), ["topic", "partition"])
+                .where(F.col("offset") >= F.col("_low")).drop("_low"))
         new = new.join(seen, ch.RECORD_KEY, "left_anti")
     return new
 
@@ -83,29 +93,35 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
         *[f"{root}/records/version={v}" for v in versions])
 
 
+CHANGE_SCHEMA = ("partition int, offset bigint, id string, comment_text string, labels bigint, "
+                 "lsn bigint, input_ids array<int>, change string, seq int")
+
+
 def run_tokenize(stream: DataFrame, root: str, vocab: dict, max_length: int = 512) -> None:
-    """Keep the keyed, tokenized mirror of the source table under ``root``."""
+    """Keep the tokenized change log of the source table under ``root``.
+
+    Each micro-batch appends only its own decoded changes, with inserted
+    comments tokenized and their ids assigned, as version ``N`` of the log;
+    its cost does not grow with the table.  ``read_staging`` derives the
+    keyed table from the log, and ``compact`` folds the log into a base.
+    """
     spark = stream.sparkSession
-    live_root, seen_root = f"{root}/live", f"{root}/seen"
+    log_root, seen_root = f"{root}/changes", f"{root}/seen"
     token_ids = token_ids_column(spark, vocab, max_length)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = vs.version_name(batch_id)
         new = _new_records(batch, seen_root, name)
         changes = ch.decode(new)
-        inserts = changes.where(F.col("change") == "insert").withColumn(
-            "input_ids", token_ids(F.coalesce(F.col("comment_text"), F.lit(""))))
-        retracts = changes.where(F.col("change") == "retract").withColumn(
-            "input_ids", F.lit(None).cast("array<int>"))
-        fresh = inserts.unionByName(retracts).withColumn(
+        ids = F.when(F.col("change") == "insert",
+                     token_ids(F.coalesce(F.col("comment_text"), F.lit(""))))
+        out = changes.withColumn("input_ids", ids).withColumn(
             "id", F.when(F.col("change") == "insert",
                          record_id(F.col("topic"), F.col("partition"), F.col("offset"))))
-        cols = ["partition", "offset", "id", "comment_text", "labels", "lsn", "input_ids", "change", "seq"]
-        prev = vs.read_version(spark, live_root, vs.latest_before(spark, live_root, name), LIVE_SCHEMA)
-        prev = prev.withColumn("change", F.lit("insert")).withColumn("seq", F.lit(1))
-        live = apply_changes(prev.select(*cols).unionByName(fresh.select(*cols)))
-        vs.write_version(live, live_root, name)
-        vs.write_version(new.select(*ch.RECORD_KEY), seen_root, name)
+        cols = [c.split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
+        vs.write_version(out.select(*cols), log_root, name)
+        vs.write_version(new.select(*ch.RECORD_KEY).sortWithinPartitions(*ch.RECORD_KEY),
+                         seen_root, name)
 
     q = (stream.writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/_checkpoint_tokenize")
@@ -113,10 +129,34 @@ def run_tokenize(stream: DataFrame, root: str, vocab: dict, max_length: int = 51
     q.awaitTermination()
 
 
+def _live(spark: SparkSession, root: str) -> DataFrame:
+    """Live rows: the latest base plus every logged change after it."""
+    base_root, log_root = f"{root}/base", f"{root}/changes"
+    base_name = vs.latest(spark, base_root)
+    base = vs.read_version(spark, base_root, base_name, LIVE_SCHEMA)
+    later = [v for v in vs.committed_versions(spark, log_root) if base_name is None or v > base_name]
+    if later:
+        changes = spark.read.schema(CHANGE_SCHEMA).parquet(*[f"{log_root}/version={v}" for v in later])
+    else:
+        changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    cols = [c.split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
+    rows = base.withColumn("change", F.lit("insert")).withColumn("seq", F.lit(1)).select(*cols)
+    return apply_changes(rows.unionByName(changes.select(*cols))).select(
+        *[c.split(" ")[0] for c in LIVE_SCHEMA.split(", ")])
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold the change log into a new base version (a separate batch job);
+    later reads start from it.  Rerunning it rewrites the same version."""
+    log_versions = vs.committed_versions(spark, f"{root}/changes")
+    if not log_versions:
+        return
+    vs.write_version(_live(spark, root), f"{root}/base", log_versions[-1])
+
+
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
     """The stream staging table: ``id, labels, input_ids, attention_mask`` as JSON text."""
-    live_root = f"{root}/live"
-    live = vs.read_version(spark, live_root, vs.latest(spark, live_root), LIVE_SCHEMA)
+    live = _live(spark, root)
     return live.select(
         "id", "labels",
         array_to_json_text(F.col("input_ids")).alias("input_ids"),

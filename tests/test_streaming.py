@@ -25,3 +25,14 @@ def test_alert_stream_equals_the_batch_rules(spark, sf001):
              .unionByName(alert_jobs.alert_disk(spark, sf001)))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert stream_jobs.alerts_stream(spark, sf001, root).count() == streamed.count()
+
+
+def test_compaction_keeps_the_table(spark, sf001):
+    from commentflow.streaming import change_stream as cs
+
+    root = run_folder(spark, "test_compact")
+    before = sorted(r.id for r in stream_jobs.stream_tokenize(spark, sf001, root).collect())
+    cs.compact(spark, root)
+    cs.compact(spark, root)
+    after = sorted(r.id for r in cs.read_staging(spark, root).collect())
+    assert before == after and len(after) > 0
