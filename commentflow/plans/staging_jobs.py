@@ -225,8 +225,7 @@ def gated_build(spark: SparkSession, tables_dir: str, source_table: str = "text_
 
 # ---------------------------------------------------------------- profiling
 
-def row_count(spark: SparkSession, tables_dir: str,
-              asked_tables: tuple = ("text_comment_999999",)) -> DataFrame:
+def row_count(spark: SparkSession, tables_dir: str, asked_tables: tuple = ()) -> DataFrame:
     """Rows and columns of each staging table, plus any asked table name
     (an absent table counts zero rows and zero columns)."""
     counts = _staging(spark, tables_dir).groupBy("table_name").agg(

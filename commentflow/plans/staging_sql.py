@@ -140,13 +140,11 @@ WHERE starts_with(i, '[') AND ends_with(i, ']') AND starts_with(m, '[') AND ends
   AND input_ids IS NOT NULL AND attention_mask IS NOT NULL
 """
 
-# Rows per staging table and the asked missing table.
+# Rows and columns per staging table.
 ROW_COUNTS_SQL = """
 SELECT table_name, count(*) AS n_rows,
        CAST(CASE WHEN table_name = 'streaming' THEN 4 ELSE 3 END AS INTEGER) AS n_columns
 FROM staging_rows GROUP BY table_name
-UNION ALL SELECT 'text_comment_999999', 0, CAST(0 AS INTEGER)
-WHERE NOT EXISTS (SELECT 1 FROM staging_rows WHERE table_name = 'text_comment_999999')
 """
 
 # The first five rows per table in the fixed order.

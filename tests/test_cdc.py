@@ -50,7 +50,7 @@ def test_surrogate_ids_are_uuid5_of_the_record_position(spark):
 
 
 def _simulate(changes):
-    """Sequential reference: apply changes in lsn order to a list."""
+    """Sequential model of the semantics: apply changes in lsn order to a list."""
     live = []
     for c in sorted(changes, key=lambda c: (c["lsn"], c["seq"], c["offset"])):
         key = (c["comment_text"], c["labels"])

@@ -81,3 +81,11 @@ def test_staging_suite_sizes(spark):
         "table_name string, id string, labels bigint, input_ids string, attention_mask string")
     counts = {r[0]: r[1] for r in q.check_staging_tables(df).groupBy("table_name").count().collect()}
     assert counts == {"streaming": 9, "text_comment_1": 6}
+
+
+def test_row_count_reports_asked_missing_tables(spark, sf001):
+    from commentflow.plans.staging_jobs import row_count
+
+    rows = {r.table_name: (r.n_rows, r.n_columns) for r in row_count(spark, sf001, ("no_such_table",)).collect()}
+    assert rows["no_such_table"] == (0, 0) and rows["streaming"][1] == 4
+    assert all(v[1] == 3 for k, v in rows.items() if k.startswith("text_comment"))
