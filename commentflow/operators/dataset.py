@@ -12,6 +12,7 @@ longest row of each batch.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +31,13 @@ def split(df: DataFrame, seed: int = 0, test_share: float = TEST_SHARE,
           content_cols: tuple = ("labels", "input_ids", "attention_mask")) -> DataFrame:
     """Add ``split`` ('train' or 'test') and the row order keys ``_h, _tb``."""
     d = with_tiebreak(df.withColumn("_h", content_hash(seed, list(content_cols))))
-    ranked = exact_rank(d, ["_h", "_tb"])
-    n = ranked.count()
-    n_test = math.ceil(test_share * n - 1e-9)
+    ranked = exact_rank(d, ["_h", "_tb"], total_col="_n")
+    # ceil(share * n) in integers: share = p / q exactly as written.
+    share = Fraction(str(test_share)).limit_denominator(10**9)
+    p, q = share.numerator, share.denominator
+    n_test = F.expr(f"(_n * {p} + {q - 1}) div {q}")
     return ranked.withColumn(
-        "split", F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop("_rank")
+        "split", F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop("_rank", "_n")
 
 
 def batches(df: DataFrame, seed: int = 0, epoch: int = 1, batch_size: int = BATCH_SIZE) -> DataFrame:

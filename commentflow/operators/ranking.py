@@ -28,11 +28,13 @@ def with_tiebreak(df: DataFrame, name: str = "_tb") -> DataFrame:
 
 
 def exact_rank(df: DataFrame, order: list, group: list | None = None,
-               rank_col: str = "_rank", partitions: int | None = None) -> DataFrame:
+               rank_col: str = "_rank", partitions: int | None = None,
+               total_col: str | None = None) -> DataFrame:
     """Add ``rank_col`` (1-based) ranking rows by ``order`` within ``group``.
 
     ``order`` must end with a column that is unique per row (a tiebreak),
-    so that the ranking is total.  Returns the ranked rows.
+    so that the ranking is total.  With ``total_col``, each row also gets
+    its group's row count.  Returns the ranked rows.
     """
     spark = df.sparkSession
     workspace(spark)  # makes sure a checkpoint folder is set
@@ -54,7 +56,10 @@ def exact_rank(df: DataFrame, order: list, group: list | None = None,
     counts = ranged.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+    if total_col:
+        offsets = offsets.withColumn(total_col, F.sum("_cnt").over(Window.partitionBy(*group)))
+    offsets = offsets.drop("_cnt")
     if offsets.count() <= BROADCAST_OFFSETS_LIMIT:
         offsets = F.broadcast(offsets)
     ranked = ranged.join(offsets, ["_pid", *group]).withColumn(rank_col, F.col("_off") + F.col("_pos") - F.col("_first") + 1)
