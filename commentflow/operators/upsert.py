@@ -7,22 +7,22 @@ surrogate id; a retraction removes the earliest-inserted live row whose
 none is live.
 
 Per image, removals are first-in first-out, so after ``R`` retractions the
-removed rows are exactly the first ``R`` inserts, and each retraction is
-valid when the running balance of inserts minus retractions never drops
-below zero.  Both are prefix computations in log order.  To keep a hot image
-(one comment copied many times) from landing in one task, the log is cut
-into fixed-width lsn ranges: a range holds a bounded number of changes
-because each change occupies log space.  Prefix sums run inside each
-(image, range) group, and per-range totals give the offsets between ranges.
+removed rows are exactly the first ``R`` inserts, and the changes are valid
+when the k-th retraction comes after the k-th insert, for every k.  Both
+need only the rank of each insert and each retraction among its image's
+changes of the same kind.  Those ranks come from ``exact_rank``, which
+range-partitions on (image, log order): even an image copied millions of
+times is spread over many tasks.  The validity check is then a one-to-one
+join on (image, k), and liveness a comparison with a per-image count, so no
+step gathers one image's changes into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Width of an lsn range (bytes of source log) for the two-level scan.
-LSN_RANGE = 1 << 24
+from commentflow.operators.ranking import exact_rank
 
 
 def image_key(text_col: str = "comment_text", label_col: str = "labels"):
@@ -41,42 +41,34 @@ def image_key(text_col: str = "comment_text", label_col: str = "labels"):
 KEY = ["_tnull", "_tkey", "_lnull", "_lkey"]
 
 
-def apply_changes(changes: DataFrame, lsn_range: int = LSN_RANGE) -> DataFrame:
+def apply_changes(changes: DataFrame) -> DataFrame:
     """Live rows after all changes.
 
     ``changes`` has ``change`` ('insert'/'retract'), ``lsn``, ``seq`` (order
     within a record) and, for inserts, the columns to keep: everything else
     is carried through.  Returns the live insert rows (without helper
-    columns).
+    columns).  Fails the job when a retraction matches no live row.
     """
     carried = [c for c in changes.columns if c not in ("change", "seq")]
-    ev = changes.select(
-        *carried, "change", "seq", *image_key(),
-        F.floor(F.col("lsn") / F.lit(lsn_range)).alias("_b"),
-        (F.col("change") == "insert").cast("int").alias("_ins"),
-        (F.col("change") == "retract").cast("int").alias("_ret"),
-    )
-    order = [F.col("lsn"), F.col("seq")] + [F.col(c) for c in ("partition", "offset") if c in carried]
-    w = (Window.partitionBy(*KEY, "_b").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.withColumn("_ci", F.sum("_ins").over(w)).withColumn("_cr", F.sum("_ret").over(w))
-    ranges = ev.groupBy(*KEY, "_b").agg(
-        F.sum("_ins").alias("_ins_b"),
-        F.sum("_ret").alias("_ret_b"),
-        F.min(F.when(F.col("_ret") == 1, F.col("_ci") - F.col("_cr"))).alias("_min_bal"),
-    )
-    before = Window.partitionBy(*KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*KEY)
-    ranges = (
-        ranges.withColumn("_ins_before", F.coalesce(F.sum("_ins_b").over(before), F.lit(0)))
-        .withColumn("_bal_before", F.coalesce(F.sum(F.col("_ins_b") - F.col("_ret_b")).over(before), F.lit(0)))
-        .withColumn("_retracted", F.sum("_ret_b").over(whole))
-    )
-    valid = F.coalesce(F.col("_bal_before") + F.col("_min_bal") >= 0, F.lit(True))
-    ranges = ranges.where(
-        F.when(valid, F.lit(True)).otherwise(
-            F.raise_error(F.lit("a retraction matches no live row with its image")))
-    ).select(*KEY, "_b", "_ins_before", "_retracted")
-    joined = ev.where(F.col("_ins") == 1).join(ranges, KEY + ["_b"])
-    live = joined.where(F.col("_ins_before") + F.col("_ci") > F.col("_retracted"))
-    return live.select(*carried)
+    tie = [c for c in ("partition", "offset") if c in carried]
+    ev = changes.select(*carried, "change", "seq", *image_key(),
+                        F.struct("lsn", "seq", *tie).alias("_order"))
+    ranked = exact_rank(ev, ["_order"], group=KEY + ["change"], rank_col="_k", total_col="_n")
+    inserts = ranked.where(F.col("change") == "insert")
+    retracts = ranked.where(F.col("change") == "retract")
+
+    # k-th retraction pairs with the k-th insert, which must precede it.
+    pairs = retracts.select(*KEY, "_k", F.col("_order").alias("_ret_order")).join(
+        inserts.select(*KEY, "_k", F.col("_order").alias("_ins_order")), KEY + ["_k"], "left")
+    valid = F.col("_ins_order").isNotNull() & (F.col("_ins_order") < F.col("_ret_order"))
+    checked = pairs.where(
+        F.when(valid, F.lit(False)).otherwise(
+            F.raise_error(F.lit("a retraction matches no live row with its image"))))
+    retracted = retracts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_r"))
+    live = (inserts.join(retracted, KEY, "left")
+            .where(F.col("_k") > F.coalesce(F.col("_r"), F.lit(0))))
+    # The check yields no rows, or fails the job.  It is a branch of the
+    # result so that it always runs, even when no insert is live.
+    types = {f.name: f.dataType for f in changes.schema.fields}
+    never = checked.select(*[F.lit(None).cast(types[c]).alias(c) for c in carried])
+    return live.select(*carried).unionByName(never)
