@@ -227,26 +227,27 @@ def _embedding_table(seed: int, buckets: int, dim: int) -> np.ndarray:
     return (rng.standard_normal((buckets, dim)) / math.sqrt(dim)).astype(np.float32)
 
 
-def _encode_batch(ids_lists, mask_lists, table: np.ndarray, buckets: int, chunk: int = 64) -> np.ndarray:
+def _encode_batch(ids_lists, mask_lists, table: np.ndarray, buckets: int, chunk: int = 256) -> np.ndarray:
     """Masked mean of token embeddings, then tanh, for a batch of rows.
 
-    Rows are handled ``chunk`` at a time: the chunk's tokens are gathered
-    once and summed per row with ``np.add.reduceat``.
+    For each ``chunk`` of rows the mask-weighted bucket counts form a
+    (rows x buckets) matrix, and one matrix product with the table gives
+    the sums.
     """
     out = np.zeros((len(ids_lists), table.shape[1]), dtype=np.float32)
     for start in range(0, len(ids_lists), chunk):
         ids = ids_lists[start:start + chunk]
         masks = mask_lists[start:start + chunk]
-        lengths = np.array([len(a) for a in ids])
+        lengths = np.array([len(a) for a in ids], dtype=np.int64)
         if lengths.sum() == 0:
             continue
-        flat = np.concatenate([np.asarray(a, dtype=np.int64) for a in ids]) % buckets
-        weight = np.concatenate([np.asarray(m, dtype=np.float32) for m in masks])
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        nonempty = lengths > 0
-        sums = np.add.reduceat(table[flat] * weight[:, None], starts[nonempty], axis=0)
-        denom = np.maximum(np.add.reduceat(weight, starts[nonempty]), 1.0)
-        out[start:start + chunk][nonempty] = sums / denom[:, None]
+        rows = np.repeat(np.arange(len(ids)), lengths)
+        flat = np.concatenate([np.asarray(a, dtype=np.int64) for a in ids if len(a)]) % buckets
+        weight = np.concatenate([np.asarray(m, dtype=np.float32) for m in masks if len(m)])
+        counts = np.zeros((len(ids), buckets), dtype=np.float32)
+        np.add.at(counts, (rows, flat), weight)
+        denom = np.maximum(counts.sum(axis=1, keepdims=True), 1.0)
+        out[start:start + len(ids)] = (counts @ table) / denom
     return np.tanh(out)
 
 
