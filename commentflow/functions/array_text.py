@@ -59,6 +59,12 @@ def braces_to_brackets_if_wrapped(c: Column) -> Column:
     return F.when(c.startswith("{") & c.endswith("}"), braces_to_brackets(c)).otherwise(c)
 
 
+def element_count(c: Column) -> Column:
+    """Commas plus one: the element count the cleaning model requires to be
+    at least one (true for every non-null text)."""
+    return F.regexp_count(c, F.lit(",")) + 1
+
+
 def parse_int_array(c: Column) -> Column:
     """Parse ``[..]`` text into ``array<int>``.
 

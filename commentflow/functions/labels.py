@@ -20,3 +20,9 @@ def label_value(labels: Column, key: str) -> Column:
 def label_set(key: str, value: Column) -> Column:
     """A one-label set ``{key="value"}``."""
     return F.concat(F.lit("{" + key + '="'), value, F.lit('"}'))
+
+
+def label_matches(labels: Column, key: str, regex: str) -> Column:
+    """True when the label's value fully matches ``regex`` (a missing label
+    is the empty value), as label selectors anchor their patterns."""
+    return label_value(labels, key).rlike(r"\A(?:" + regex + r")\z")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commentflow.functions.array_text import braces_to_brackets, parse_int_array
+from commentflow.functions.array_text import braces_to_brackets, element_count, parse_int_array
 from commentflow.operators.tokenize import spread_for_python
 
 # The production table's declared contract.
@@ -62,7 +62,8 @@ def clean_table(staging: DataFrame, loaded_at, keep_cols: tuple = ()) -> CleanRe
     mask = braces_to_brackets(F.col("attention_mask"))
     kept = spread_for_python(staging).select(
         *keep_cols, "labels", ids.alias("_ids"), mask.alias("_mask")
-    ).where(_wrapped(F.col("_ids")) & _wrapped(F.col("_mask")))
+    ).where(_wrapped(F.col("_ids")) & _wrapped(F.col("_mask"))
+            & (element_count(F.col("_ids")) >= 1) & (element_count(F.col("_mask")) >= 1))
     parsed = kept.select(
         *keep_cols, "labels", "_ids", "_mask",
         parse_int_array(F.col("_ids")).alias("input_ids"),

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.functions.labels import label_set, label_value
+from commentflow.functions.labels import label_matches, label_set, label_value
 from commentflow.operators import alerts as al
 from commentflow.operators import series as ser
 from commentflow.session import read_table
@@ -31,7 +31,8 @@ MEM_AVAILABLE, MEM_TOTAL = "node_memory_MemAvailable_bytes", "node_memory_MemTot
 FS_AVAILABLE, FS_SIZE = "node_filesystem_avail_bytes", "node_filesystem_size_bytes"
 RATIO_PAIRS = {"memory": (MEM_AVAILABLE, MEM_TOTAL), "disk": (FS_AVAILABLE, FS_SIZE)}
 LOOKBACK_S, RATE_RANGE_S = 300, 120
-IGNORED_FSTYPES = ("tmpfs", "overlay")
+# File systems the disk rule ignores (a fully matched pattern).
+IGNORED_FSTYPE_PATTERN = "tmpfs|overlay"
 
 MEMORY_ALERT, CPU_ALERT, DISK_ALERT = "NodeOutOfMemory", "HighCPULoad", "DiskSpaceLow"
 
@@ -50,7 +51,7 @@ def memory_alerts(samples: DataFrame, grid: ser.TickGrid = DEFAULT_GRID) -> Data
 
 def disk_alerts(samples: DataFrame, grid: ser.TickGrid = DEFAULT_GRID) -> DataFrame:
     s = samples.where(F.col("metric").isin(FS_AVAILABLE, FS_SIZE))
-    s = s.where(~label_value(F.col("labels"), "fstype").isin(*IGNORED_FSTYPES))
+    s = s.where(~label_matches(F.col("labels"), "fstype", IGNORED_FSTYPE_PATTERN))
     r = ser.ratios(ser.instant_values(s, grid, LOOKBACK_S, ("labels",)), {"disk": RATIO_PAIRS["disk"]})
     return al.hold_states(r.where(F.col("value") < 10), 120, grid.step_s, DISK_ALERT)
 

@@ -79,3 +79,14 @@ def test_zero_denominator_raises_nothing(spark):
     lab = '{instance="h:9100",job="node"}'
     rows = [("node_memory_MemTotal_bytes", lab, _at(0), 0.0), ("node_memory_MemAvailable_bytes", lab, _at(0), 0.0)]
     assert aj.memory_alerts(spark.createDataFrame(rows, SCHEMA), GRID).count() == 0
+
+
+def test_label_selectors_are_anchored(spark):
+    from commentflow.functions.labels import label_matches, label_value
+
+    df = spark.createDataFrame([('{fstype="tmpfs"}',), ('{fstype="devtmpfs"}',), ('{fstype="overlay2"}',),
+                                ('{device="x"}',)], "labels string")
+    out = df.select(label_matches(F.col("labels"), "fstype", "tmpfs|overlay").alias("m"),
+                    label_value(F.col("labels"), "fstype").alias("v")).collect()
+    assert [r.m for r in out] == [True, False, False, False]
+    assert out[3].v == ""
