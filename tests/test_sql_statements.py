@@ -62,9 +62,23 @@ def test_mirror_matches_its_sql(spark, sf001, small_con):
     assert_same(cdc_jobs.keyed_upsert(spark, sf001), small_con, cdc_sql.MIRRORED_ROWS_SQL, drop=("id",))
 
 
-@pytest.mark.parametrize("query,sql", [c for c in CASES if c[0].__module__.endswith(("staging_jobs", "lake_jobs"))],
-                         ids=lambda x: getattr(x, "__name__", "sql"))
-def test_odd_rows(spark, query, sql):
+@pytest.fixture(scope="module")
+def odd():
     import os
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(query(spark, odd), duck(odd, TABLES), sql)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd, TABLES)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_odd_rows(spark, odd, odd_con, query, sql):
+    assert_same(query(spark, odd), odd_con, sql)
+
+
+def test_mirror_refuses_a_delete_of_a_comment_never_inserted(spark, odd):
+    # the odd copy holds a delete whose before-image no insert produced
+    with pytest.raises(Exception, match="matches no live row"):
+        cdc_jobs.keyed_upsert(spark, odd).collect()
