@@ -31,8 +31,9 @@ def stream_tokenize(spark: SparkSession, tables_dir: str, root: str | None = Non
     return cs.read_staging(spark, root)
 
 
-def alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The three alert rules evaluated continuously over streamed samples."""
     root = root or run_folder(spark, "alerts_stream")
-    ast.run(cs.file_source(spark, tables_dir, "node_samples"), root)
+    ast.run(cs.file_source(spark, tables_dir, "node_samples", max_files_per_trigger), root)
     return ast.read_alerts(spark, root)

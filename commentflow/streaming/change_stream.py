@@ -29,13 +29,27 @@ LIVE_SCHEMA = ("partition int, offset bigint, id string, comment_text string, la
                "lsn bigint, input_ids array<int>")
 
 
-def file_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream over ``<folder>/<table>.parquet`` files, oldest first."""
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("latestFirst", False)
-            .parquet(folder))
+def file_source(spark: SparkSession, folder: str, table: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over ``<folder>/<table>.parquet`` and ``<table>-*.parquet``
+    files (arrivals in time order), oldest first."""
+    first = sorted(_table_files(spark, folder, table))[0]
+    schema = spark.read.parquet(first).schema
+    reader = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{table}{{.parquet,-*.parquet}}")
+              .option("latestFirst", False))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def _table_files(spark: SparkSession, folder: str, table: str) -> list:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().toString() for st in fs.listStatus(path)]
+    return [n for n in names if n.rsplit("/", 1)[-1] == f"{table}.parquet"
+            or (n.rsplit("/", 1)[-1].startswith(f"{table}-") and n.endswith(".parquet"))]
 
 
 def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:

@@ -36,3 +36,27 @@ def test_compaction_keeps_the_table(spark, sf001):
     cs.compact(spark, root)
     after = sorted(r.id for r in cs.read_staging(spark, root).collect())
     assert before == after and len(after) > 0
+
+
+def test_alert_stream_over_many_arrivals_equals_the_batch_rules(spark, sf001, tmp_folder):
+    """Samples arrive file by file in stored order (late ones included), one
+    file per micro-batch, so ticks are emitted as the watermark passes."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf001}/node_samples.parquet")
+    folder = f"{tmp_folder}/arrivals"
+    os.makedirs(folder)
+    chunk = -(-table.num_rows // 12)
+    for i in range(12):
+        path = f"{folder}/node_samples-{i:04d}.parquet"
+        pq.write_table(table.slice(i * chunk, chunk), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    root = run_folder(spark, "test_alert_arrivals")
+    streamed = stream_jobs.alerts_stream(spark, folder, root, max_files_per_trigger=1)
+    batch = (alert_jobs.alert_memory(spark, sf001).unionByName(alert_jobs.alert_cpu(spark, sf001))
+             .unionByName(alert_jobs.alert_disk(spark, sf001)))
+    outputs = [v for v in os.listdir(f"{root}/out") if v.startswith("version=")]
+    assert len(outputs) > 2
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
