@@ -68,6 +68,12 @@ def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.orphan_files(rows, log)
 
 
+def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each table's latest commit added or removed."""
+    rows, log = _lake(spark, tables_dir)
+    return lake.snapshot_diff(rows, log)
+
+
 def file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per data file: row count and each column's min, max and null count."""
     rows, _ = _lake(spark, tables_dir)

@@ -85,6 +85,20 @@ def clean_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  keep_cols=("table_name",)).quarantine
 
 
+def unknown_token_share(spark: SparkSession, tables_dir: str, unk_id: int = 100) -> DataFrame:
+    """Per staging table: cleaned rows, their token ids, how many are the
+    unknown-token id, and that share -- a watch on vocabulary coverage."""
+    rows = clean_ops.clean_table(_staging(spark, tables_dir), PINNED_LOAD_TIME,
+                                 keep_cols=("table_name",)).rows
+    unk = F.size(F.filter("input_ids", lambda x: x == unk_id))
+    agg = rows.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.size("input_ids")).cast("bigint").alias("tokens"),
+        F.sum(unk).cast("bigint").alias("unknown"),
+    )
+    return agg.withColumn("share", F.when(F.col("tokens") > 0, F.col("unknown") / F.col("tokens")))
+
+
 def check_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared production columns against the cleaning model's columns."""
     report = clean_ops.contract_report(_production(spark, tables_dir).schema)

@@ -275,3 +275,27 @@ def file_stats(rows: DataFrame, text_col: str = "comment_text", label_col: str =
         F.max(label_col).alias("labels_max"),
         F.count_if(F.col(label_col).isNull()).alias("labels_nulls"),
     )
+
+
+def snapshot_diff(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Rows added and removed between each table's previous and latest
+    version, from the live-file sets of both snapshots.
+
+    Returns ``table_name, from_version, to_version, change, comment_text,
+    labels`` with ``change`` 'added' or 'removed'.  Tables with one version
+    compare against the empty table before it (version -1).
+    """
+    actions = parse_log(log, prefix)
+    latest = latest_versions(actions)
+    prev = latest.select("table_name", (F.col("latest_version") - 1).alias("version"))
+    now = live_files(actions, None, prefix).select("table_name", "file_key", "version")
+    before = live_files(actions, prev, prefix).select("table_name", "file_key")
+    added = now.join(before, ["table_name", "file_key"], "left_anti").withColumn("change", F.lit("added"))
+    removed = (before.join(now.select("table_name", "file_key"), ["table_name", "file_key"], "left_anti")
+               .join(latest.withColumnRenamed("latest_version", "version"), "table_name")
+               .withColumn("change", F.lit("removed")))
+    files = broadcast_if_small(added.unionByName(removed), BROADCAST_FILE_LIMIT)
+    data_cols = [c for c in rows.columns if c != "object_key"]
+    return (rows.join(files, rows["object_key"] == files["file_key"])
+            .select("table_name", (F.col("version") - 1).alias("from_version"),
+                    F.col("version").alias("to_version"), "change", *data_cols))

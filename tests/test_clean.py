@@ -59,3 +59,14 @@ def test_contract_refuses_a_different_schema(spark):
     assert report["labels"][3] is False and report["extra"][1] is None
     with pytest.raises(c.ContractError):
         c.enforce_contract(bad)
+
+
+def test_unknown_token_share(spark, sf001):
+    from commentflow.plans.staging_jobs import clean_table, unknown_token_share
+
+    got = {r.table_name: r for r in unknown_token_share(spark, sf001).collect()}
+    rows = clean_table(spark, sf001).collect()
+    tokens = sum(len(r.input_ids) for r in rows)
+    unknown = sum(r.input_ids.count(100) for r in rows)
+    assert sum(r.tokens for r in got.values()) == tokens
+    assert sum(r.unknown for r in got.values()) == unknown

@@ -63,3 +63,10 @@ def test_discovery_counts_stale_files(spark):
     rows, log = _rows(spark, [("A.parquet", 3), ("B.parquet", 2)]), _log(spark, COMMITS)
     (r,) = lake.discover_tables(rows, log).collect()
     assert (r.table_name, r.data_files, r.log_files) == ("t", 2, 2)
+
+
+def test_snapshot_diff_lists_rows_of_added_and_removed_files(spark):
+    rows, log = _rows(spark, [("A.parquet", 3), ("B.parquet", 2)]), _log(spark, COMMITS)
+    out = sorted((r.change, r.from_version, r.to_version, r.comment_text) for r in lake.snapshot_diff(rows, log).collect())
+    assert [c for c, *_ in out] == ["added", "added", "removed", "removed", "removed"]
+    assert all(r[1:3] == (0, 1) for r in out)
