@@ -11,7 +11,6 @@ longest row of each batch.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
