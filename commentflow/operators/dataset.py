@@ -44,7 +44,7 @@ def batches(df: DataFrame, seed: int = 0, epoch: int = 1, batch_size: int = BATC
     shuffle = F.xxhash64(F.lit(seed), F.lit(epoch), F.col("_h"))
     key = F.when(F.col("split") == "train", shuffle).otherwise(F.col("_h"))
     d = df.withColumn("_order", key)
-    ranked = exact_rank(d, ["_order", "_tb"], group=["split"])
+    ranked = exact_rank(d, ["_order", "_tb"], group=["split"], max_groups=2)
     return ranked.withColumn("batch_id", F.floor((F.col("_rank") - 1) / batch_size).cast("bigint")) \
         .withColumn("position", F.col("_rank") - 1).drop("_rank", "_order")
 

@@ -98,6 +98,24 @@ def _bce(z: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))
 
 
+def batch_loss_and_gradient(ids_lists, y: np.ndarray, index: dict, w: np.ndarray, b: float,
+                            keep: Optional[np.ndarray] = None):
+    """Mean cross-entropy of one batch and its gradient in ``w`` and ``b``.
+
+    ``keep`` scales each (row, evidence token) presence, as input dropout
+    does; by default every presence counts once.
+    """
+    r, c = _features(ids_lists, index, len(w))
+    keep = np.ones(len(c)) if keep is None else keep
+    z = np.full(len(ids_lists), float(b))
+    np.add.at(z, r, w[c] * keep)
+    loss = float(_bce(z, y).mean())
+    g = (1.0 / (1.0 + np.exp(-z)) - y) / len(ids_lists)
+    gw = np.zeros_like(w)
+    np.add.at(gw, c, g[r] * keep)
+    return loss, gw, float(g.sum())
+
+
 SHARD_RESULT = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("batches", T.LongType()),
@@ -107,8 +125,8 @@ SHARD_RESULT = T.StructType([
 ])
 
 
-def _train_shards(rows: DataFrame, model: EvidenceModel, lr: float, dropout: float,
-                  seed: int, shards: int) -> DataFrame:
+def _train_shards(rows: DataFrame, model: EvidenceModel, lr: float, lr_bias: float,
+                  dropout: float, seed: int, shards: int) -> DataFrame:
     spark = rows.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast((model.tokens, model.weights, model.bias))
@@ -131,22 +149,17 @@ def _train_shards(rows: DataFrame, model: EvidenceModel, lr: float, dropout: flo
                 rng = np.random.default_rng([seed, int(frame["batch_id"].iloc[0])])
             ids = frame["input_ids"].tolist()
             y = frame["labels"].to_numpy(dtype=np.float64)
-            r, c = _features(ids, index, len(w))
-            keep = (rng.random(len(c)) >= dropout) / (1.0 - dropout) if dropout > 0 else np.ones(len(c))
-            z = np.full(len(ids), b)
-            np.add.at(z, r, w[c] * keep)
-            loss_sum += float(_bce(z, y).mean())
-            g = (1.0 / (1.0 + np.exp(-z)) - y) / len(ids)
-            gw = np.zeros_like(w)
-            np.add.at(gw, c, g[r] * keep)
-            gb = float(g.sum())
+            n_pairs = sum(len({t for t in a if t in index}) for a in ids)
+            keep = (rng.random(n_pairs) >= dropout) / (1.0 - dropout) if dropout > 0 else None
+            loss, gw, gb = batch_loss_and_gradient(ids, y, index, w, b, keep)
+            loss_sum += loss
             step += 1
             m = 0.9 * m + 0.1 * gw
             v = 0.999 * v + 0.001 * gw * gw
             w = w - lr * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
             mb = 0.9 * mb + 0.1 * gb
             vb = 0.999 * vb + 0.001 * gb * gb
-            b = b - lr * (mb / (1 - 0.9 ** step)) / (math.sqrt(vb / (1 - 0.999 ** step)) + 1e-8)
+            b = b - lr_bias * (mb / (1 - 0.9 ** step)) / (math.sqrt(vb / (1 - 0.999 ** step)) + 1e-8)
             n_rows += len(ids)
             n_batches += 1
 
@@ -169,7 +182,8 @@ def _train_shards(rows: DataFrame, model: EvidenceModel, lr: float, dropout: flo
 
 
 def train_epoch(batched_train: DataFrame, model: EvidenceModel, lr: float = 5e-4,
-                dropout: float = 0.3, seed: int = 0, shards: Optional[int] = None):
+                dropout: float = 0.3, seed: int = 0, shards: Optional[int] = None,
+                lr_bias: float = 1e-5):
     """One epoch over ``batched_train`` (rows with ``batch_id``).
 
     Returns the averaged model and the epoch's mean of batch-mean losses.
@@ -177,7 +191,7 @@ def train_epoch(batched_train: DataFrame, model: EvidenceModel, lr: float = 5e-4
     spark = batched_train.sparkSession
     n_batches = batched_train.select("batch_id").distinct().count()
     shards = max(1, min(shards or spark.sparkContext.defaultParallelism, n_batches))
-    res = _train_shards(batched_train, model, lr, dropout, seed, shards)
+    res = _train_shards(batched_train, model, lr, lr_bias, dropout, seed, shards)
     res = res.persist()
     try:
         totals = res.agg(F.sum("rows").alias("rows"), F.sum("batches").alias("batches"),

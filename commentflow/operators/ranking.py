@@ -29,12 +29,14 @@ def with_tiebreak(df: DataFrame, name: str = "_tb") -> DataFrame:
 
 def exact_rank(df: DataFrame, order: list, group: list | None = None,
                rank_col: str = "_rank", partitions: int | None = None,
-               total_col: str | None = None) -> DataFrame:
+               total_col: str | None = None, max_groups: int | None = None) -> DataFrame:
     """Add ``rank_col`` (1-based) ranking rows by ``order`` within ``group``.
 
     ``order`` must end with a column that is unique per row (a tiebreak),
     so that the ranking is total.  With ``total_col``, each row also gets
-    its group's row count.  Returns the ranked rows.
+    its group's row count.  ``max_groups``, when the caller knows it, bounds
+    the offsets table (partitions x groups) without counting it.  Returns
+    the ranked rows.
     """
     spark = df.sparkSession
     workspace(spark)  # makes sure a checkpoint folder is set
@@ -60,7 +62,10 @@ def exact_rank(df: DataFrame, order: list, group: list | None = None,
     if total_col:
         offsets = offsets.withColumn(total_col, F.sum("_cnt").over(Window.partitionBy(*group)))
     offsets = offsets.drop("_cnt")
-    if offsets.count() <= BROADCAST_OFFSETS_LIMIT:
+    if not group:
+        max_groups = 1
+    bound = n_parts * max_groups if max_groups is not None else offsets.count()
+    if bound <= BROADCAST_OFFSETS_LIMIT:
         offsets = F.broadcast(offsets)
     ranked = ranged.join(offsets, ["_pid", *group]).withColumn(rank_col, F.col("_off") + F.col("_pos") - F.col("_first") + 1)
     return ranked.drop("_pid", "_pos", "_first", "_off")

@@ -81,7 +81,7 @@ def _fit(prod: DataFrame, params: dict, on_epoch=None):
     for epoch in range(1, params["epochs"] + 1):
         batched = ds.batches(train, params["seed"], epoch, params["batch_size"])
         model, loss = mdl.train_epoch(batched, model, params["lr_weights"], params["dropout"],
-                                      params["seed"] + epoch)
+                                      params["seed"] + epoch, lr_bias=params["lr_bias"])
         if on_epoch is not None:
             on_epoch(epoch, model, loss, sp)
     return model, sp

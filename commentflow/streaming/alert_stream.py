@@ -81,7 +81,12 @@ def run(stream: DataFrame, root: str, grid: ser.TickGrid = aj.DEFAULT_GRID) -> N
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _step(spark, root, vs.version_name(batch_id), batch, grid, final=False)
+        # The micro-batch feeds the watermark, the evaluation and the state.
+        batch = batch.persist()
+        try:
+            _step(spark, root, vs.version_name(batch_id), batch, grid, final=False)
+        finally:
+            batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/_checkpoint")

@@ -90,8 +90,12 @@ def run_source(stream: DataFrame, root: str) -> None:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = vs.version_name(batch_id)
-        new = _new_records(batch, records_root, name)
-        vs.write_version(new, records_root, name)
+        batch = batch.persist()
+        try:
+            new = _new_records(batch, records_root, name)
+            vs.write_version(new, records_root, name)
+        finally:
+            batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/_checkpoint_source")
@@ -125,6 +129,14 @@ def run_tokenize(stream: DataFrame, root: str, vocab: dict, max_length: int = 51
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = vs.version_name(batch_id)
+        # The micro-batch is read twice (changes, seen keys); keep it.
+        batch = batch.persist()
+        try:
+            _append_changes(batch, name)
+        finally:
+            batch.unpersist()
+
+    def _append_changes(batch: DataFrame, name: str) -> None:
         new = _new_records(batch, seen_root, name)
         changes = ch.decode(new)
         ids = F.when(F.col("change") == "insert",

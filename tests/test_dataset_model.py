@@ -62,3 +62,37 @@ def test_encoder_and_head_shapes(spark, sf001):
     assert out and all(r.logit == r.logit for r in out)
     feats = mj.encode_features(spark, sf001).first().features
     assert len(feats) == 768
+
+
+def test_gradient_matches_finite_differences():
+    import numpy as np
+
+    from commentflow.operators.model import batch_loss_and_gradient
+
+    rng = np.random.default_rng(3)
+    index = {t: i for i, t in enumerate([5, 9, 12, 40])}
+    ids = [[101, 5, 9, 102], [101, 12, 12, 7, 102], [101, 102], [101, 40, 5, 102]]
+    y = np.array([1.0, 0.0, 0.0, 1.0])
+    w, b = rng.normal(size=4), 0.3
+    keep = rng.uniform(0.5, 1.5, size=sum(len({t for t in a if t in index}) for a in ids))
+    loss, gw, gb = batch_loss_and_gradient(ids, y, index, w, b, keep)
+    eps = 1e-6
+    for j in range(4):
+        d = np.zeros(4)
+        d[j] = eps
+        up = batch_loss_and_gradient(ids, y, index, w + d, b, keep)[0]
+        down = batch_loss_and_gradient(ids, y, index, w - d, b, keep)[0]
+        assert abs((up - down) / (2 * eps) - gw[j]) < 1e-6
+    up = batch_loss_and_gradient(ids, y, index, w, b + eps, keep)[0]
+    down = batch_loss_and_gradient(ids, y, index, w, b - eps, keep)[0]
+    assert abs((up - down) / (2 * eps) - gb) < 1e-6
+
+
+def test_exact_auc_agrees_with_mllib_without_binning(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    lg = ev.dedupe_logged(spark.read.parquet(f"{sf01}/eval_logits.parquet")).where("split = 'val'")
+    mine = ev.exact_auc(lg.withColumn("g", F.lit(1)), ["g"], "logit").first().auc
+    ml = BinaryClassificationEvaluator(rawPredictionCol="logit", labelCol="label", numBins=0).evaluate(
+        lg.select(F.col("logit"), F.col("labels").cast("double").alias("label")))
+    assert abs(mine - ml) < 1e-12

@@ -60,3 +60,19 @@ def test_alert_stream_over_many_arrivals_equals_the_batch_rules(spark, sf001, tm
     outputs = [v for v in os.listdir(f"{root}/out") if v.startswith("version=")]
     assert len(outputs) > 2
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001):
+    """A crash after the sink wrote but before the commit was recorded makes
+    the stream run the same micro-batch again on restart."""
+    import os
+
+    root = run_folder(spark, "test_replay")
+    first = sorted(tuple(r) for r in stream_jobs.stream_tokenize(spark, sf001, root).collect())
+    commits = f"{root}/_checkpoint_tokenize/commits"
+    last = sorted(f for f in os.listdir(commits) if f.isdigit())[-1]
+    for name in (last, f".{last}.crc"):  # as if the commit had never been written
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    again = sorted(tuple(r) for r in stream_jobs.stream_tokenize(spark, sf001, root).collect())
+    assert first == again
