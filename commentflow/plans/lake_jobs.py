@@ -88,10 +88,14 @@ def lake_publish(spark: SparkSession, tables_dir: str, target: str | None = None
     snap = lake.snapshot_rows(rows, log).select("table_name", "comment_text", "labels")
     # One write, one folder per table (partition folders are the tables).
     snap.write.mode("overwrite").partitionBy("table_name").parquet(target)
-    back = spark.read.parquet(target).groupBy("table_name").agg(F.count(F.lit(1)).alias("target_rows"))
-    src = snap.groupBy("table_name").agg(F.count(F.lit(1)).alias("source_rows"))
+    back = (spark.read.schema("comment_text string, labels bigint, table_name string").parquet(target)
+            .groupBy("table_name").agg(F.count(F.lit(1)).alias("target_rows")))
+    counts = snap.groupBy("table_name").agg(F.count(F.lit(1)).alias("source_rows"))
+    # Every table with a log gets a row, an empty snapshot included.
+    tables = lake.latest_versions(lake.parse_log(log)).select("table_name")
+    src = tables.join(counts, "table_name", "left")
     return (
-        src.join(back, "table_name", "full")
+        src.join(back, "table_name", "left")
         .select("table_name",
                 F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
                 F.coalesce("target_rows", F.lit(0)).alias("target_rows"))
@@ -174,8 +178,10 @@ def load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lake table's snapshot row count against the batch staging table
     of the same name."""
     rows, log = _lake(spark, tables_dir)
-    lake_counts = lake.snapshot_rows(rows, log).groupBy("table_name").agg(
+    counts = lake.snapshot_rows(rows, log).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("lake_count"))
+    # Lake tables are those the listing shows, even with an empty snapshot.
+    lake_counts = lake.discover_tables(rows, log).select("table_name").join(counts, "table_name", "left")
     staging = read_table(spark, tables_dir, "staging_rows").where(F.col("table_name") != "streaming")
     staging_counts = staging.groupBy("table_name").agg(F.count(F.lit(1)).alias("staging_count"))
     return (

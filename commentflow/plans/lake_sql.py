@@ -40,10 +40,7 @@ FROM lake_rows r JOIN live ON r.object_key = live.file_key
 
 # Every row under each table folder, as a plain glob reads them.
 GLOB_ROWS_SQL = r"""
-SELECT regexp_extract(object_key, '^lake/([^/]+)/', 1) AS table_name, comment_text, labels
-FROM lake_rows
-WHERE starts_with(object_key, 'lake/') AND NOT contains(object_key, '/_delta_log/')
-  AND regexp_extract(object_key, '^lake/([^/]+)/', 1) <> ''
+SELECT split_part(object_key, '/', 2) AS table_name, comment_text, labels FROM lake_rows
 """
 
 # Tables under the prefix with data and log file counts.
@@ -112,9 +109,16 @@ FROM lake_rows GROUP BY object_key
 # Snapshot rows against batch staging rows per table name.
 LOAD_RECONCILE_SQL = f"""
 WITH {_LOG},
+names AS (
+  SELECT DISTINCT regexp_extract(object_key, '^lake/([^/]+)/', 1) AS table_name
+  FROM (SELECT object_key FROM lake_rows UNION SELECT object_key FROM lake_log)
+  WHERE regexp_extract(object_key, '^lake/([^/]+)/', 1) <> ''
+),
 lake AS (
-  SELECT live.table_name, count(*) AS n FROM lake_rows r JOIN live ON r.object_key = live.file_key
-  GROUP BY live.table_name
+  SELECT names.table_name, count(r.object_key) AS n
+  FROM names LEFT JOIN live ON live.table_name = names.table_name
+  LEFT JOIN lake_rows r ON r.object_key = live.file_key
+  GROUP BY names.table_name
 ),
 stg AS (SELECT table_name, count(*) AS n FROM staging_rows WHERE table_name <> 'streaming' GROUP BY table_name)
 SELECT coalesce(lake.table_name, stg.table_name) AS table_name,

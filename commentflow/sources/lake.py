@@ -189,16 +189,12 @@ def snapshot_rows(rows: DataFrame, log: DataFrame, versions: DataFrame | None =
     return rows.join(live, "object_key").select("table_name", "version", *data_cols)
 
 
-def glob_rows(rows: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def glob_rows(rows: DataFrame) -> DataFrame:
     """Rows of every data file under each table folder, as a plain glob reads
-    them: the commit log is ignored, so stale files are included."""
-    key = F.col("object_key")
+    them: the commit log is ignored, so stale files are included.  The table
+    is the key's second path segment."""
     data_cols = [c for c in rows.columns if c != "object_key"]
-    return (
-        rows.where(key.startswith(prefix) & ~key.contains("/_delta_log/"))
-        .select(table_of(key, prefix).alias("table_name"), *data_cols)
-        .where(F.col("table_name") != "")
-    )
+    return rows.select(F.element_at(F.split("object_key", "/"), 2).alias("table_name"), *data_cols)
 
 
 def orphan_files(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -70,3 +70,20 @@ def test_snapshot_diff_lists_rows_of_added_and_removed_files(spark):
     out = sorted((r.change, r.from_version, r.to_version, r.comment_text) for r in lake.snapshot_diff(rows, log).collect())
     assert [c for c, *_ in out] == ["added", "added", "removed", "removed", "removed"]
     assert all(r[1:3] == (0, 1) for r in out)
+
+
+def test_publish_and_reconcile_keep_tables_with_empty_snapshots(spark, tmp_folder):
+    from commentflow.plans import lake_jobs
+
+    commits = [[{"protocol": {"minReaderVersion": 1}}, {"add": {"path": "A.parquet", "size": 1}}],
+               [{"remove": {"path": "A.parquet"}}]]
+    folder = f"{tmp_folder}/empty_lake"
+    _rows(spark, [("A.parquet", 2)]).write.parquet(f"{folder}/lake_rows.parquet")
+    _log(spark, commits).write.parquet(f"{folder}/lake_log.parquet")
+    spark.createDataFrame([("t", None, 0, "{1}", "{1}")],
+                          "table_name string, id string, labels bigint, input_ids string, attention_mask string") \
+        .write.parquet(f"{folder}/staging_rows.parquet")
+    (pub,) = lake_jobs.lake_publish(spark, folder, target=f"{folder}/published").collect()
+    assert (pub.table_name, pub.source_rows, pub.target_rows, pub.ok) == ("t", 0, 0, True)
+    (rec,) = lake_jobs.load_reconcile(spark, folder).collect()
+    assert (rec.lake_count, rec.staging_count, rec.difference) == (0, 1, 1)
