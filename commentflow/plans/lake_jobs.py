@@ -170,7 +170,7 @@ def lake_to_production(spark: SparkSession, tables_dir: str, root: str | None =
     load = _batch_load(spark, tables_dir, f"{root}/staging")
     prod = clean_ops.clean_table(load.rows, loaded_at, keep_cols=("table_name",)).rows
     (prod.write.mode("overwrite").partitionBy("labels").parquet(f"{root}/production"))
-    return spark.read.parquet(f"{root}/production").select(
+    return spark.read.schema(prod.schema).parquet(f"{root}/production").select(
         "table_name", "labels", "input_ids", "attention_mask", "dbt_loaded_at")
 
 

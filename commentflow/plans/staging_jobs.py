@@ -339,14 +339,14 @@ def append_tables(df: DataFrame, target_root: str, columns: list,
     load_id = uuid.uuid4().hex
     names = [r[0] for r in df.select(table_col).distinct().collect()]
     before = _table_counts(spark, target_root, table_col)
-    (df.select(table_col, *columns).withColumn("load_id", F.lit(load_id))
-       .write.mode("append").partitionBy(table_col).parquet(target_root))
+    load = df.select(table_col, *columns).withColumn("load_id", F.lit(load_id))
+    load.write.mode("append").partitionBy(table_col).parquet(target_root)
     after = _table_counts(spark, target_root, table_col)
     report = spark.createDataFrame(
         [(n, before.get(n, 0), after.get(n, 0), after.get(n, 0) - before.get(n, 0)) for n in names],
         f"{table_col} string, rows_before bigint, rows_after bigint, inserted bigint",
     )
-    rows = (spark.read.parquet(target_root).where(F.col("load_id") == load_id)
+    rows = (spark.read.schema(load.schema).parquet(target_root).where(F.col("load_id") == load_id)
             .select(table_col, *columns))
     return AppendReport(rows, report)
 
