@@ -119,5 +119,13 @@ def json_kind(c: Column) -> Column:
 
 
 def json_length(c: Column) -> Column:
-    """Element count when the text is one JSON array, else null."""
-    return F.when(json_kind(c) == "array", F.json_array_length(c)).cast("int")
+    """Element count when the text is one JSON array, else null.
+
+    ``json_array_length`` is null for anything but an array; the strict
+    single-value check rules out trailing text it would ignore."""
+    return F.when(_single_json(c), F.json_array_length(c)).cast("int")
+
+
+def is_nonempty_json_array(c: Column) -> Column:
+    """True when the text is exactly one JSON array with an element or more."""
+    return F.coalesce(_single_json(c) & (F.json_array_length(c) >= 1), F.lit(False))

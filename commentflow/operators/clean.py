@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commentflow.functions.array_text import braces_to_brackets, element_count, parse_int_array
-from commentflow.operators.tokenize import spread_for_python
+from commentflow.operators.partitioning import spread
 
 # The production table's declared contract.
 PRODUCTION_SCHEMA = T.StructType([
@@ -60,7 +60,7 @@ def clean_table(staging: DataFrame, loaded_at, keep_cols: tuple = ()) -> CleanRe
     """
     ids = braces_to_brackets(F.col("input_ids"))
     mask = braces_to_brackets(F.col("attention_mask"))
-    kept = spread_for_python(staging).select(
+    kept = spread(staging).select(
         *keep_cols, "labels", ids.alias("_ids"), mask.alias("_mask")
     ).where(_wrapped(F.col("_ids")) & _wrapped(F.col("_mask"))
             & (element_count(F.col("_ids")) >= 1) & (element_count(F.col("_mask")) >= 1))

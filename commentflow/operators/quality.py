@@ -25,7 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentflow.functions import patterns
-from commentflow.functions.array_text import json_kind, json_length, braces_to_brackets_if_wrapped
+from commentflow.functions.array_text import (
+    braces_to_brackets_if_wrapped, is_nonempty_json_array, json_kind, json_length,
+)
+from commentflow.operators.partitioning import spread
 
 RESULT_COLUMNS = [
     "check", "column_name", "element_count", "missing_count",
@@ -148,7 +151,9 @@ def run_suite(
         aggs.append(F.count_if(F.col(r.column).isNull()).alias(f"_null_{i}"))
         if r.check in ("in_set", "match_regex"):
             aggs.append(F.count_if(_unexpected(r)).alias(f"_bad_{i}"))
-    main = df.groupBy(batch_col).agg(*aggs)
+    # Pattern rules are the costly part: evaluate them on every core.
+    costly = any(r.check == "match_regex" for r in rules)
+    main = (spread(df) if costly else df).groupBy(batch_col).agg(*aggs)
 
     unique_cols = sorted({r.column for r in rules if r.check == "unique"})
     for col_name in unique_cols:
@@ -221,10 +226,9 @@ def failing_json_arrays(staging: DataFrame, ids_col: str = "input_ids",
     text fail.  Zero rows is a pass.
     """
     def bad(c: Column) -> Column:
-        t = braces_to_brackets_if_wrapped(c)
-        return F.coalesce((json_kind(t) != "array") | (json_length(t) < 1), F.lit(True))
+        return ~is_nonempty_json_array(braces_to_brackets_if_wrapped(c))
 
-    return staging.where(bad(F.col(ids_col)) | bad(F.col(mask_col)))
+    return spread(staging).where(bad(F.col(ids_col)) | bad(F.col(mask_col)))
 
 
 def json_kinds(staging: DataFrame, ids_col: str = "input_ids",
@@ -232,7 +236,7 @@ def json_kinds(staging: DataFrame, ids_col: str = "input_ids",
     """JSON kind and array length of both array texts, as the array test sees them."""
     ids = braces_to_brackets_if_wrapped(F.col(ids_col))
     mask = braces_to_brackets_if_wrapped(F.col(mask_col))
-    return staging.select(
+    return spread(staging).select(
         "table_name",
         json_kind(ids).alias("ids_kind"), json_length(ids).alias("ids_length"),
         json_kind(mask).alias("mask_kind"), json_length(mask).alias("mask_length"),
