@@ -65,14 +65,19 @@ def _step(spark: SparkSession, root: str, name: str, batch: DataFrame | None,
         wm_us = max_us - LATENESS_S * 1_000_000
         # ticks strictly before the watermark are complete
         ready_k = min(grid.last_index, -(-(wm_us - grid.start_us) // grid.step_us) - 1)
-    if ready_k > emitted_k:
-        out = _evaluate(samples, grid, emitted_k + 1, ready_k)
-        emitted_k = ready_k
-    else:
-        out = spark.createDataFrame([], OUT_SCHEMA)
-    vs.write_version(out, out_root, name)
-    keep_from = grid.start_us + (emitted_k + 1) * grid.step_us - STATE_KEEP_S * 1_000_000
-    vs.write_version(samples.where(F.unix_micros("ts") >= F.lit(keep_from)), state_root, name)
+    # The samples feed three rule evaluations and the next state: keep them.
+    samples = samples.persist()
+    try:
+        if ready_k > emitted_k:
+            out = _evaluate(samples, grid, emitted_k + 1, ready_k)
+            emitted_k = ready_k
+        else:
+            out = spark.createDataFrame([], OUT_SCHEMA)
+        vs.write_version(out, out_root, name)
+        keep_from = grid.start_us + (emitted_k + 1) * grid.step_us - STATE_KEEP_S * 1_000_000
+        vs.write_version(samples.where(F.unix_micros("ts") >= F.lit(keep_from)), state_root, name)
+    finally:
+        samples.unpersist()
     vs.write_version(spark.createDataFrame([(max_us, emitted_k)], PROGRESS_SCHEMA), prog_root, name)
 
 
