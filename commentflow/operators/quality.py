@@ -218,6 +218,15 @@ def check_staging_tables(staging: DataFrame, table_col: str = "table_name",
     return res.select(table_col, *RESULT_COLUMNS)
 
 
+def json_array_failure(ids_col: str = "input_ids", mask_col: str = "attention_mask") -> Column:
+    """True for a row whose id or mask text is not a non-empty JSON array
+    (brace-wrapped text read as brackets; nulls and malformed text fail)."""
+    def bad(c: Column) -> Column:
+        return ~is_nonempty_json_array(braces_to_brackets_if_wrapped(c))
+
+    return bad(F.col(ids_col)) | bad(F.col(mask_col))
+
+
 def failing_json_arrays(staging: DataFrame, ids_col: str = "input_ids",
                         mask_col: str = "attention_mask") -> DataFrame:
     """Rows whose id or mask text is not a non-empty JSON array.
@@ -225,10 +234,7 @@ def failing_json_arrays(staging: DataFrame, ids_col: str = "input_ids",
     Brace-wrapped text is read as its bracket form first; nulls and malformed
     text fail.  Zero rows is a pass.
     """
-    def bad(c: Column) -> Column:
-        return ~is_nonempty_json_array(braces_to_brackets_if_wrapped(c))
-
-    return spread(staging).where(bad(F.col(ids_col)) | bad(F.col(mask_col)))
+    return spread(staging).where(json_array_failure(ids_col, mask_col))
 
 
 def json_kinds(staging: DataFrame, ids_col: str = "input_ids",

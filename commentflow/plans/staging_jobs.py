@@ -207,15 +207,17 @@ def gated_build(spark: SparkSession, tables_dir: str, source_table: str = "text_
     src_rel, model_rel = f"staging.{source_table}", "production.table_clean"
     source = _staging(spark, tables_dir).where(F.col("table_name") == source_table)
 
-    def row_tests(df: DataFrame) -> list:
-        r = df.agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in BATCH_COLUMNS],
-            F.count_if(F.col("labels").isNotNull() & ~F.col("labels").isin(0, 1)).alias("in_set"),
-        ).first()
-        return [("not_null", c, r[c]) for c in BATCH_COLUMNS] + [("in_set", "labels", r["in_set"])]
-
-    src = row_tests(source)
-    src.append(("json_arrays", "", q.failing_json_arrays(source).count()))
+    def row_tests(df: DataFrame, json_arrays: bool = False) -> list:
+        # Every test of a relation in one aggregation: one scan.
+        aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in BATCH_COLUMNS]
+        aggs.append(F.count_if(F.col("labels").isNotNull() & ~F.col("labels").isin(0, 1)).alias("in_set"))
+        if json_arrays:
+            aggs.append(F.count_if(q.json_array_failure()).alias("json_arrays"))
+        r = df.agg(*aggs).first()
+        out = [("not_null", c, r[c]) for c in BATCH_COLUMNS] + [("in_set", "labels", r["in_set"])]
+        return out + ([("json_arrays", "", r["json_arrays"])] if json_arrays else [])
+
+    src = row_tests(source, json_arrays=True)
     report = [(t, src_rel, c, int(n)) for t, c, n in src]
     model_tests = [("contract", "")] + [("not_null", c) for c in BATCH_COLUMNS] + [("in_set", "labels")]
     if all(n == 0 for *_, n in report):

@@ -70,3 +70,25 @@ def test_unknown_token_share(spark, sf001):
     unknown = sum(r.input_ids.count(100) for r in rows)
     assert sum(r.tokens for r in got.values()) == tokens
     assert sum(r.unknown for r in got.values()) == unknown
+
+
+def test_gated_build_builds_only_after_clean_source_tests(spark, tmp_folder):
+    from commentflow.plans.staging_jobs import gated_build
+
+    good = f"{tmp_folder}/gate_good"
+    rows = [("text_comment_1", None, 0, "{101,7,102}", "{1,1,1}"),
+            ("text_comment_1", None, 1, "{101,102}", "{1,1}"),
+            ("text_comment_2", None, 2, None, "{1}")]   # another table: not tested
+    schema = "table_name string, id string, labels bigint, input_ids string, attention_mask string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{good}/staging_rows.parquet")
+    report = {(r.test, r.relation, r.column_name): (r.failures, r.status) for r in gated_build(spark, good).collect()}
+    assert all(v == (0, "pass") for v in report.values()) and len(report) == 10
+    assert spark.table("production.table_clean").count() == 2
+
+    bad = f"{tmp_folder}/gate_bad"
+    spark.createDataFrame(rows + [("text_comment_1", None, 5, "{}", "{}")], schema) \
+        .write.parquet(f"{bad}/staging_rows.parquet")
+    report = {(r.test, r.relation, r.column_name): (r.failures, r.status) for r in gated_build(spark, bad).collect()}
+    assert report[("in_set", "staging.text_comment_1", "labels")] == (1, "fail")
+    assert report[("json_arrays", "staging.text_comment_1", "")] == (1, "fail")
+    assert report[("contract", "production.table_clean", "")] == (None, "skipped")
