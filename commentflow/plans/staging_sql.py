@@ -162,6 +162,6 @@ SELECT labels, input_ids, attention_mask FROM staging_rows WHERE table_name = 's
 """
 
 STAGING_APPEND_SQL = """
-SELECT table_name, 0 AS rows_before, count(*) AS rows_after, count(*) AS inserted
+SELECT table_name, CAST(0 AS BIGINT) AS rows_before, count(*) AS rows_after, count(*) AS inserted
 FROM staging_rows WHERE table_name <> 'streaming' GROUP BY table_name
 """
