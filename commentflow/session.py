@@ -10,7 +10,8 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SHIPPED_KEY = "commentflow.shipped"
+# Applications (SparkContexts) this process has already shipped the package to.
+_SHIPPED: set = set()
 
 
 def workspace(spark: SparkSession) -> str:
@@ -47,9 +48,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``commentflow`` importable in executor Python workers.
 
     The session may be created elsewhere (a notebook, a scheduler), so the
-    package is zipped once per session and added with ``addPyFile``.
+    package is zipped once per application and added with ``addPyFile``;
+    every session of that application then shares it.
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="commentflow-pkg-")
@@ -64,7 +67,7 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
     spark.sparkContext.addPyFile(zip_path)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    _SHIPPED.add(app)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
