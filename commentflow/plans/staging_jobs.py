@@ -124,11 +124,10 @@ def write_production(df: DataFrame, table: str = "production.table_clean") -> Da
     location = f"{workspace(spark)}/commentflow/warehouse/{db}.db/{name}"
     (df.write.mode("overwrite").format("parquet").partitionBy("labels")
        .option("path", location).saveAsTable(table))
-    # Column statistics exist for scalar columns only; arrays get table-level
-    # size and row count.
+    # Column statistics exist for scalar columns only; the same pass records
+    # the table's row count and size.
     scalar = [f.name for f in df.schema.fields
               if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(scalar)}")
     return spark.table(table).select("labels", "input_ids", "attention_mask", "dbt_loaded_at")
 
