@@ -334,3 +334,146 @@ def head_forward(df: DataFrame, weights: HeadWeights, dropout: float = 0.0, seed
             yield pd.Series(head_logits(x, h, dropout, rng).astype(np.float64))
 
     return df.withColumn("logit", forward.asNondeterministic()(F.col("features")))
+
+
+# ------------------------------------------------------------ head training
+
+HEAD_PARAMS = ("w1", "b1", "w2", "b2")
+# Weights are averaged in chunks of this many values: a chunk's group holds
+# one row per shard, so it stays small even with thousands of shards.
+WEIGHT_CHUNK = 8192
+
+
+def head_loss_and_gradients(x: np.ndarray, y: np.ndarray, h: HeadWeights,
+                            keep: Optional[np.ndarray] = None):
+    """Mean cross-entropy of the head on one batch and its gradients.
+
+    ``keep`` is the input dropout mask, already scaled by 1 / (1 - p)."""
+    xin = x if keep is None else x * keep
+    pre = xin @ h.w1 + h.b1
+    hidden = np.maximum(pre, 0.0)
+    z = (hidden @ h.w2 + h.b2).ravel()
+    loss = float(_bce(z, y).mean())
+    g = ((1.0 / (1.0 + np.exp(-z)) - y) / len(y))[:, None]
+    gw2 = hidden.T @ g
+    gb2 = g.sum(axis=0)
+    gpre = (g @ h.w2.T) * (pre > 0)
+    gw1 = xin.T @ gpre
+    gb1 = gpre.sum(axis=0)
+    return loss, {"w1": gw1, "b1": gb1, "w2": gw2, "b2": gb2}
+
+
+def _flat(h: HeadWeights) -> np.ndarray:
+    return np.concatenate([getattr(h, p).ravel().astype(np.float64) for p in HEAD_PARAMS])
+
+
+def _unflat(v: np.ndarray, like: HeadWeights) -> HeadWeights:
+    parts, pos = {}, 0
+    for p in HEAD_PARAMS:
+        ref = getattr(like, p)
+        parts[p] = v[pos:pos + ref.size].reshape(ref.shape).astype(np.float32)
+        pos += ref.size
+    return HeadWeights(**parts)
+
+
+HEAD_SHARD_RESULT = T.StructType([
+    T.StructField("chunk", T.IntegerType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("batches", T.LongType()),
+    T.StructField("loss_sum", T.DoubleType()),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
+
+def _average_chunk(g: pd.DataFrame) -> pd.DataFrame:
+    """Row-weighted mean of one weight chunk over the shards."""
+    vals = np.stack([np.asarray(a) for a in g["values"]])
+    w = g["rows"].to_numpy(dtype=np.float64)[:, None]
+    return pd.DataFrame({"chunk": [int(g["chunk"].iloc[0])],
+                         "values": [((vals * w).sum(0) / w.sum()).tolist()]})
+
+
+def train_head_epoch(batched: DataFrame, weights: HeadWeights, lr1: float = 5e-4, lr2: float = 1e-5,
+                     dropout: float = 0.3, seed: int = 0, shards: Optional[int] = None):
+    """One epoch of the head over ``batched`` rows (``batch_id, labels,
+    features``): Adam with ``lr1`` on the first layer and ``lr2`` on the
+    second, input dropout, batches dealt to shards and run in order inside
+    ``mapInPandas``.  Shard weights are averaged by rows on the executors,
+    chunk by chunk, so no task or driver holds more than one model copy per
+    chunk.  Returns the averaged weights and the mean of batch-mean losses.
+    """
+    spark = batched.sparkSession
+    ship_package(spark)
+    n_batches = batched.select("batch_id").distinct().count()
+    shards = max(1, min(shards or spark.sparkContext.defaultParallelism, n_batches))
+    bc = spark.sparkContext.broadcast(weights)
+
+    def train(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from commentflow.operators.model import (
+            HEAD_PARAMS, WEIGHT_CHUNK, HeadWeights, _flat, head_loss_and_gradients,
+        )
+
+        h0 = bc.value
+        h = HeadWeights(*(getattr(h0, p).copy() for p in HEAD_PARAMS))
+        m = {p: np.zeros_like(getattr(h, p)) for p in HEAD_PARAMS}
+        v = {p: np.zeros_like(getattr(h, p)) for p in HEAD_PARAMS}
+        rates = {"w1": lr1, "b1": lr1, "w2": lr2, "b2": lr2}
+        state = {"step": 0, "rows": 0, "batches": 0, "loss": 0.0, "rng": None}
+        pending = []
+
+        def run_batch(frame):
+            if state["rng"] is None:
+                state["rng"] = np.random.default_rng([seed, int(frame["batch_id"].iloc[0])])
+            x = np.stack([np.asarray(f, dtype=np.float32) for f in frame["features"]])
+            y = frame["labels"].to_numpy(dtype=np.float64)
+            keep = None
+            if dropout > 0:
+                keep = (state["rng"].random(x.shape) >= dropout) / (1.0 - dropout)
+            loss, grads = head_loss_and_gradients(x, y, h, keep)
+            state["step"] += 1
+            t = state["step"]
+            for p in HEAD_PARAMS:
+                g = grads[p].reshape(getattr(h, p).shape)
+                m[p] = 0.9 * m[p] + 0.1 * g
+                v[p] = 0.999 * v[p] + 0.001 * g * g
+                upd = rates[p] * (m[p] / (1 - 0.9 ** t)) / (np.sqrt(v[p] / (1 - 0.999 ** t)) + 1e-8)
+                setattr(h, p, (getattr(h, p) - upd).astype(np.float32))
+            state["rows"] += len(y)
+            state["batches"] += 1
+            state["loss"] += loss
+
+        for chunk in it:
+            for batch_id, frame in chunk.groupby("batch_id", sort=True):
+                if pending and pending[0]["batch_id"].iloc[0] != batch_id:
+                    run_batch(pd.concat(pending))
+                    pending = []
+                pending.append(frame)
+        if pending:
+            run_batch(pd.concat(pending))
+        if state["rows"]:
+            flat = _flat(h)
+            n = -(-len(flat) // WEIGHT_CHUNK)
+            yield pd.DataFrame({
+                "chunk": list(range(n)),
+                "rows": [state["rows"]] * n,
+                "batches": [state["batches"] if i == 0 else 0 for i in range(n)],
+                "loss_sum": [state["loss"] if i == 0 else 0.0 for i in range(n)],
+                "values": [flat[i * WEIGHT_CHUNK:(i + 1) * WEIGHT_CHUNK].tolist() for i in range(n)],
+            })
+
+    shard = F.pmod(F.col("batch_id"), F.lit(shards))
+    res = (batched.select("batch_id", "labels", "features")
+           .repartition(shards, shard).sortWithinPartitions("batch_id")
+           .mapInPandas(train, HEAD_SHARD_RESULT)).persist()
+    try:
+        totals = res.where(F.col("chunk") == 0).agg(
+            F.sum("rows").alias("rows"), F.sum("batches").alias("batches"),
+            F.sum("loss_sum").alias("loss")).first()
+
+        avg = (res.select("chunk", "rows", "values").groupBy("chunk")
+               .applyInPandas(_average_chunk, "chunk int, values array<double>")
+               .orderBy("chunk").collect())
+    finally:
+        res.unpersist()
+    flat = np.concatenate([np.asarray(r["values"]) for r in avg])
+    return _unflat(flat, weights), float(totals["loss"]) / float(totals["batches"])

@@ -70,6 +70,25 @@ def head_forward(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFra
         "split", "batch_id", "labels", "logit")
 
 
+def train_frozen_head(spark: SparkSession, tables_dir: str, epochs: int = 1, seed: int = 0) -> DataFrame:
+    """The frozen-encoder procedure: encode padded batches, train the head
+    (dropout, 768 -> 3072, ReLU, 3072 -> 1) with Adam at 5e-4 on the first
+    layer and 1e-5 on the second, and score the test split.  Returns
+    ``labels, score`` per test row.  With the seeded stand-in encoder the
+    scores carry little signal; a pretrained encoder's features plug in
+    through the ``features`` column."""
+    sp = ds.split(_labelled(_production(spark, tables_dir)), seed)
+    head = mdl.HeadWeights.init(seed)
+    for epoch in range(1, epochs + 1):
+        batched = ds.pad(ds.batches(sp, seed, epoch).select(*COLUMNS))
+        train = mdl.encode_features(batched.where(F.col("split") == "train"), seed)
+        head, _ = mdl.train_head_epoch(train, head, PARAMS["lr_weights"], PARAMS["lr_bias"],
+                                       PARAMS["dropout"], seed + epoch)
+    test = mdl.encode_features(ds.pad(ds.batches(sp, seed, 1).select(*COLUMNS))
+                               .where(F.col("split") == "test"), seed)
+    return mdl.head_forward(test, head).select("labels", ev.sigmoid(F.col("logit")).alias("score"))
+
+
 def _fit(prod: DataFrame, params: dict, on_epoch=None):
     """Split, select evidence tokens on the training rows, train epochs.
 

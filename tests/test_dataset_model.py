@@ -96,3 +96,48 @@ def test_exact_auc_agrees_with_mllib_without_binning(spark, sf01):
     ml = BinaryClassificationEvaluator(rawPredictionCol="logit", labelCol="label", numBins=0).evaluate(
         lg.select(F.col("logit"), F.col("labels").cast("double").alias("label")))
     assert abs(mine - ml) < 1e-12
+
+
+def test_head_gradients_match_finite_differences():
+    import numpy as np
+
+    from commentflow.operators.model import HeadWeights, head_loss_and_gradients
+
+    rng = np.random.default_rng(5)
+    h = HeadWeights.init(seed=1, dim=4, hidden=6)
+    for p in ("w1", "b1", "w2", "b2"):
+        setattr(h, p, getattr(h, p).astype(np.float64))
+    x, y = rng.normal(size=(5, 4)), np.array([1.0, 0.0, 1.0, 0.0, 0.0])
+    keep = (rng.random((5, 4)) > 0.3) / 0.7
+    _, grads = head_loss_and_gradients(x, y, h, keep)
+    eps = 1e-6
+    for p in ("w1", "b1", "w2", "b2"):
+        base = getattr(h, p)
+        for idx in list(np.ndindex(base.shape))[:6]:
+            up, down = base.copy(), base.copy()
+            up[idx] += eps
+            down[idx] -= eps
+            setattr(h, p, up)
+            lu = head_loss_and_gradients(x, y, h, keep)[0]
+            setattr(h, p, down)
+            ld = head_loss_and_gradients(x, y, h, keep)[0]
+            setattr(h, p, base)
+            assert abs((lu - ld) / (2 * eps) - grads[p][idx]) < 1e-6
+
+
+def test_distributed_head_training_lowers_the_loss(spark):
+    import numpy as np
+
+    from commentflow.operators.model import HeadWeights, head_loss_and_gradients, train_head_epoch
+
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(640, 8)).astype(np.float32)
+    y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int)
+    rows = [(i // 64, int(y[i]), x[i].tolist()) for i in range(len(y))]
+    df = spark.createDataFrame(rows, "batch_id bigint, labels bigint, features array<float>")
+    h = HeadWeights.init(seed=2, dim=8, hidden=16)
+    before = head_loss_and_gradients(x.astype(np.float64), y.astype(np.float64), h)[0]
+    for epoch in range(5):
+        h, _ = train_head_epoch(df, h, lr1=0.01, lr2=0.01, dropout=0.0, seed=epoch, shards=3)
+    after = head_loss_and_gradients(x.astype(np.float64), y.astype(np.float64), h)[0]
+    assert after < before
