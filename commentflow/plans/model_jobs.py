@@ -79,13 +79,14 @@ def train_frozen_head(spark: SparkSession, tables_dir: str, epochs: int = 1, see
     through the ``features`` column."""
     sp = ds.split(_labelled(_production(spark, tables_dir)), seed)
     head = mdl.HeadWeights.init(seed)
+    first = ds.pad(ds.batches(sp, seed, 1).select(*COLUMNS))
     for epoch in range(1, epochs + 1):
-        batched = ds.pad(ds.batches(sp, seed, epoch).select(*COLUMNS))
+        batched = first if epoch == 1 else ds.pad(ds.batches(sp, seed, epoch).select(*COLUMNS))
         train = mdl.encode_features(batched.where(F.col("split") == "train"), seed)
         head, _ = mdl.train_head_epoch(train, head, PARAMS["lr_weights"], PARAMS["lr_bias"],
                                        PARAMS["dropout"], seed + epoch)
-    test = mdl.encode_features(ds.pad(ds.batches(sp, seed, 1).select(*COLUMNS))
-                               .where(F.col("split") == "test"), seed)
+    # Test rows keep their split order in every epoch's numbering.
+    test = mdl.encode_features(first.where(F.col("split") == "test"), seed)
     return mdl.head_forward(test, head).select("labels", ev.sigmoid(F.col("logit")).alias("score"))
 
 
