@@ -332,16 +332,22 @@ def _table_counts(spark: SparkSession, target_root: str, table_col: str) -> dict
 
 
 def append_tables(df: DataFrame, target_root: str, columns: list,
-                  table_col: str = "table_name") -> AppendReport:
+                  table_col: str = "table_name", load_id: str | None = None) -> AppendReport:
     """Append ``df`` to one table per ``table_col`` value under
     ``target_root`` (columns matched by name, nothing deduplicated) and
-    report rows before, after and inserted per table."""
+    report rows before, after and inserted per table.
+
+    Each load is its own partition (``load_id``, fresh by default), written
+    by dynamic partition overwrite: a rerun with the same ``load_id``
+    replaces that load instead of appending it twice.
+    """
     spark = df.sparkSession
-    load_id = uuid.uuid4().hex
+    load_id = load_id or uuid.uuid4().hex
     names = [r[0] for r in df.select(table_col).distinct().collect()]
     before = _table_counts(spark, target_root, table_col)
     load = df.select(table_col, *columns).withColumn("load_id", F.lit(load_id))
-    load.write.mode("append").partitionBy(table_col).parquet(target_root)
+    (load.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(table_col, "load_id").parquet(target_root))
     after = _table_counts(spark, target_root, table_col)
     report = spark.createDataFrame(
         [(n, before.get(n, 0), after.get(n, 0), after.get(n, 0) - before.get(n, 0)) for n in names],

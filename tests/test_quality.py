@@ -89,3 +89,18 @@ def test_row_count_reports_asked_missing_tables(spark, sf001):
     rows = {r.table_name: (r.n_rows, r.n_columns) for r in row_count(spark, sf001, ("no_such_table",)).collect()}
     assert rows["no_such_table"] == (0, 0) and rows["streaming"][1] == 4
     assert all(v[1] == 3 for k, v in rows.items() if k.startswith("text_comment"))
+
+
+def test_appends_double_but_a_rerun_load_replaces(spark, tmp_folder):
+    from commentflow.plans.staging_jobs import BATCH_COLUMNS, append_tables
+
+    df = spark.createDataFrame([("t1", 0, "{1}", "{1}"), ("t1", 1, "{2}", "{1}"), ("t2", 0, "{3}", "{1}")],
+                               "table_name string, labels bigint, input_ids string, attention_mask string")
+    root = f"{tmp_folder}/append_target"
+    first = {r.table_name: (r.rows_before, r.rows_after, r.inserted) for r in append_tables(df, root, BATCH_COLUMNS).report.collect()}
+    assert first == {"t1": (0, 2, 2), "t2": (0, 1, 1)}
+    second = {r.table_name: r.rows_after for r in append_tables(df, root, BATCH_COLUMNS).report.collect()}
+    assert second == {"t1": 4, "t2": 2}
+    for _ in range(2):
+        again = {r.table_name: r.rows_after for r in append_tables(df, root, BATCH_COLUMNS, load_id="load-7").report.collect()}
+    assert again == {"t1": 6, "t2": 3}
