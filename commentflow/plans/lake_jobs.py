@@ -135,22 +135,24 @@ def label_token_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _batch_load(spark: SparkSession, tables_dir: str, staging_root: str):
+def _batch_load(spark: SparkSession, tables_dir: str, staging_root: str, load_id: str | None = None):
     from commentflow.plans.staging_jobs import BATCH_COLUMNS, append_tables
 
     staged = _staged_latest(spark, tables_dir)
-    return append_tables(staged, staging_root, BATCH_COLUMNS)
+    return append_tables(staged, staging_root, BATCH_COLUMNS, load_id=load_id)
 
 
-def batch_tokenize(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
+def batch_tokenize(spark: SparkSession, tables_dir: str, staging_root: str | None = None,
+                   load_id: str | None = None) -> DataFrame:
     """For every lake table, tokenize its latest snapshot and append it to
     the batch staging table of the same name (arrays as ``{1,2}`` text).
 
     Returns the rows appended by this load; ``batch_tokenize_report`` gives
-    the rows before, after and inserted per table.
+    the rows before, after and inserted per table.  Passing the ``load_id``
+    of an earlier load replaces that load instead of appending it again.
     """
     staging_root = staging_root or run_folder(spark, "batch_tokenize")
-    return _batch_load(spark, tables_dir, staging_root).rows
+    return _batch_load(spark, tables_dir, staging_root, load_id).rows
 
 
 def batch_tokenize_report(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
