@@ -10,6 +10,7 @@ T0 = dt.datetime(2026, 11, 3, 12, 0, tzinfo=dt.timezone.utc)
 
 
 def _staging(spark, rows):
+    """Made-up staging rows, dirty on purpose."""
     return spark.createDataFrame(
         [("t", None, lab, i, m) for lab, i, m in rows],
         "table_name string, id string, labels bigint, input_ids string, attention_mask string")

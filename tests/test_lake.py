@@ -7,6 +7,7 @@ from commentflow.sources import lake
 
 
 def _log(spark, commits, table="t"):
+    """A made-up commit log: one list of actions per version."""
     rows = []
     for version, actions in enumerate(commits):
         key = f"lake/{table}/_delta_log/{version:020d}.json"
@@ -16,6 +17,7 @@ def _log(spark, commits, table="t"):
 
 
 def _rows(spark, files):
+    """Made-up data files with numbered rows."""
     return spark.createDataFrame(
         [(f"lake/t/{f}", f"text {f} {i}", i % 2) for f, n in files for i in range(n)],
         "object_key string, comment_text string, labels bigint")
