@@ -35,3 +35,12 @@ def test_preview_limits_rows_before_the_shuffle(spark, sf001):
 def test_cleaning_has_no_shuffle_beyond_spreading(spark, sf001):
     plan = _explain(staging_jobs.clean_table(spark, sf001))
     assert "SortMergeJoin" not in plan and "HashAggregate" not in plan
+
+
+def test_no_row_at_a_time_udf_and_no_single_partition_exchange(spark, sf001):
+    from tests.test_sql_statements import CASES
+
+    for query, _ in CASES:
+        plan = _explain(query(spark, sf001))
+        assert "BatchEvalPython" not in plan, query.__name__
+        assert "SinglePartition" not in plan, query.__name__
