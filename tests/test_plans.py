@@ -44,3 +44,16 @@ def test_no_row_at_a_time_udf_and_no_single_partition_exchange(spark, sf001):
         plan = _explain(query(spark, sf001))
         assert "BatchEvalPython" not in plan, query.__name__
         assert "SinglePartition" not in plan, query.__name__
+
+
+def test_other_reading_queries_keep_the_same_shape(spark, sf001):
+    from commentflow.plans import cdc_jobs, csv_jobs, lake_jobs, staging_jobs
+
+    queries = [lake_jobs.tokenize, lake_jobs.label_token_summary, lake_jobs.snapshot_diff,
+               staging_jobs.json_kind_length, staging_jobs.check_json_arrays, staging_jobs.column_stats,
+               staging_jobs.clean_quarantine, staging_jobs.unknown_token_share,
+               csv_jobs.csv_scan, csv_jobs.file_batches, cdc_jobs.surrogate_id, cdc_jobs.keyed_upsert]
+    for query in queries:
+        plan = _explain(query(spark, sf001))
+        assert "BatchEvalPython" not in plan, query.__name__
+        assert "SinglePartition" not in plan, query.__name__
