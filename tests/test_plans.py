@@ -57,3 +57,13 @@ def test_other_reading_queries_keep_the_same_shape(spark, sf001):
         plan = _explain(query(spark, sf001))
         assert "BatchEvalPython" not in plan, query.__name__
         assert "SinglePartition" not in plan, query.__name__
+
+
+def test_spread_uses_only_the_size_estimate(spark, sf001, monkeypatch):
+    from commentflow.operators import partitioning
+
+    df = spark.read.parquet(f"{sf001}/staging_rows.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    assert partitioning.spread(df).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
+    assert partitioning.spread(df) is df
