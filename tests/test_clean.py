@@ -93,3 +93,15 @@ def test_gated_build_builds_only_after_clean_source_tests(spark, tmp_folder):
     assert report[("in_set", "staging.text_comment_1", "labels")] == (1, "fail")
     assert report[("json_arrays", "staging.text_comment_1", "")] == (1, "fail")
     assert report[("contract", "production.table_clean", "")] == (None, "skipped")
+
+
+def test_csv_export_reads_back_the_production_rows(spark, sf001, tmp_folder):
+    from commentflow.functions.array_text import array_to_json_text
+    from commentflow.plans.staging_jobs import clean_table, csv_export
+
+    back = csv_export(spark, sf001, out_dir=f"{tmp_folder}/export")
+    want = clean_table(spark, sf001).select(
+        array_to_json_text(F.col("input_ids")).alias("input_ids"),
+        array_to_json_text(F.col("attention_mask")).alias("attention_mask"), "labels")
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
