@@ -89,3 +89,16 @@ def test_publish_and_reconcile_keep_tables_with_empty_snapshots(spark, tmp_folde
     assert (pub.table_name, pub.source_rows, pub.target_rows, pub.ok) == ("t", 0, 0, True)
     (rec,) = lake_jobs.load_reconcile(spark, folder).collect()
     assert (rec.lake_count, rec.staging_count, rec.difference) == (0, 1, 1)
+
+
+def test_published_tables_equal_the_latest_snapshots(spark, sf001, tmp_folder):
+    from commentflow.plans import lake_jobs
+
+    target = f"{tmp_folder}/published_sf001"
+    status = lake_jobs.lake_publish(spark, sf001, target=target).collect()
+    assert status and all(r.ok for r in status)
+    snap = lake_jobs.snapshot_scan(spark, sf001).select("table_name", "comment_text", "labels")
+    back = spark.read.parquet(target).select("table_name", "comment_text", "labels")
+    assert back.exceptAll(snap).count() == 0 and snap.exceptAll(back).count() == 0
+    again = lake_jobs.lake_publish(spark, sf001, target=target).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in status)
