@@ -161,6 +161,17 @@ def spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + first[row]
 
 
+def _searching(index: ItemIndex):
+    """A column function that finds the items of ``index``."""
+    fields = [("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("similarity", pa.float64())]
+
+    @F.arrow_udf(_FOUND)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(index.search(texts), pa.list_(pa.struct(fields)))
+
+    return search.asNondeterministic()
+
+
 def with_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``passages``: the benchmark items that each text contains.
 
@@ -176,13 +187,7 @@ def with_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct().collect()
         index = ItemIndex([row["item_id"] for row in part], [row["text"] for row in part])
-
-        @F.arrow_udf(_FOUND)
-        def search(texts: pa.Array, index: ItemIndex = index) -> pa.Array:
-            fields = [("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("similarity", pa.float64())]
-            return pa.array(index.search(texts), pa.list_(pa.struct(fields)))
-
-        found.append(search.asNondeterministic()("text"))
+        found.append(_searching(index)("text"))
     return documents.withColumn("passages", reduce(F.concat, found))
 
 
