@@ -131,7 +131,8 @@ class ItemIndex:
             start, size = np.unique(np.stack([start, size])[:, size > 0], axis=1)
             for at in range(0, len(start), 4096):
                 self._verify(block, words, values, start[at : at + 4096], size[at : at + 4096], found)
-        return [[{"item_id": self.ids[item], **best} for item, best in sorted(text.items())] for text in found]
+        by_place = [sorted(text.items(), key=lambda entry: (entry[1]["start"], entry[0])) for text in found]
+        return [[{"item_id": self.ids[item], **best} for item, best in text] for text in by_place]
 
     def _verify(self, block, words, values, start, size, found) -> None:
         window, item = self.within_radius(simhashes(values, start, size))
