@@ -13,8 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer list body: zero or more integers (optional '-', ASCII digits)
-# separated by commas with optional spaces around them.
-_BODY = r"(?:-?[0-9]+(?: *, *-?[0-9]+)*)?"
+# separated by commas with optional spaces around them.  Possessive repeats
+# (``*+``) keep Java from recursing once per element, which would overflow the
+# stack on arrays of a thousand elements.
+_BODY = r"(?:-?[0-9]++(?: *+, *+-?[0-9]++)*+)?+"
 _SEP = r" *, *"
 
 
@@ -90,13 +92,20 @@ def array_to_json_text(arr: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(arr, ", "), F.lit("]"))
 
 
-def _single_json(c: Column) -> Column:
-    # try_parse_json stops after the first value and ignores trailing junk;
-    # wrapping the text as the only element of an array makes junk, empty
-    # text and several values fail or show as a length other than one.
+def is_single_json(c: Column) -> Column:
+    """True when the text is exactly one JSON value.
+
+    The JSON parser stops after the first value and ignores what follows.  As
+    the only element of an array, text with several values shows as a length
+    other than one; text that closes that array early (``[1]],[2``) cannot also
+    be the value of an object's only key.
+    """
     wrapped = F.concat(F.lit("["), c, F.lit("]"))
+    keyed = F.concat(F.lit('{"v":'), c, F.lit("}"))
     return F.coalesce(
-        F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1),
+        F.try_parse_json(wrapped).isNotNull()
+        & (F.json_array_length(wrapped) == 1)
+        & F.try_parse_json(keyed).isNotNull(),
         F.lit(False),
     )
 
@@ -115,7 +124,7 @@ def json_kind(c: Column) -> Column:
         .when(t == "VOID", "null")
         .otherwise("number")
     )
-    return F.when(_single_json(c), kind)
+    return F.when(is_single_json(c), kind)
 
 
 def json_length(c: Column) -> Column:
@@ -123,9 +132,9 @@ def json_length(c: Column) -> Column:
 
     ``json_array_length`` is null for anything but an array; the strict
     single-value check rules out trailing text it would ignore."""
-    return F.when(_single_json(c), F.json_array_length(c)).cast("int")
+    return F.when(is_single_json(c), F.json_array_length(c)).cast("int")
 
 
 def is_nonempty_json_array(c: Column) -> Column:
     """True when the text is exactly one JSON array with an element or more."""
-    return F.coalesce(_single_json(c) & (F.json_array_length(c) >= 1), F.lit(False))
+    return F.coalesce(is_single_json(c) & (F.json_array_length(c) >= 1), F.lit(False))

@@ -19,6 +19,10 @@ JSON_MASK_PATTERN = r"^\s*\[\s*[01](?:\s*,\s*[01])*\s*\]\s*$"
 DB_IDS_PATTERN = r"^\s*\{\s*\d+(?:\s*,\s*\d+)*\s*\}\s*$"
 DB_MASK_PATTERN = r"^\s*\{\s*[01](?:\s*,\s*[01])*\s*\}\s*$"
 
+# In these, a repeated element never has to give characters back, so the group
+# repeats possessively: Java then loops instead of recursing per element.
+_ARRAY_PATTERNS = (JSON_IDS_PATTERN, JSON_MASK_PATTERN, DB_IDS_PATTERN, DB_MASK_PATTERN)
+
 
 def _python_space_class() -> str:
     spaces = [ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace()]
@@ -37,6 +41,8 @@ def to_java_regex(pattern: str) -> str:
     global _SPACE_CLASS
     if _SPACE_CLASS is None:
         _SPACE_CLASS = _python_space_class()
+    if pattern in _ARRAY_PATTERNS:
+        pattern = pattern.replace(")*", ")*+")
     out = []
     i = 0
     in_class = False

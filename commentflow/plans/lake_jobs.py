@@ -86,10 +86,17 @@ def lake_publish(spark: SparkSession, tables_dir: str, target: str | None = None
     rows, log = _lake(spark, tables_dir)
     target = target or run_folder(spark, "lake_publish")
     snap = lake.snapshot_rows(rows, log).select("table_name", "comment_text", "labels")
-    # One write, one folder per table (partition folders are the tables).
-    snap.write.mode("overwrite").partitionBy("table_name").parquet(target)
-    back = (spark.read.schema("comment_text string, labels bigint, table_name string").parquet(target)
-            .groupBy("table_name").agg(F.count(F.lit(1)).alias("target_rows")))
+    # One pass over the lake sorts the rows by table; each table is then copied
+    # to its own folder, and nothing else under the target is touched.
+    staged = run_folder(spark, "lake_publish_staged")
+    snap.write.partitionBy("table_name").parquet(staged)
+    parts = spark.read.schema("comment_text string, labels bigint, table_name string").parquet(staged)
+    names = [r[0] for r in lake.latest_versions(lake.parse_log(log)).select("table_name").collect()]
+    published = []
+    for name in names:
+        parts.where(F.col("table_name") == name).drop("table_name").write.mode("overwrite").parquet(f"{target}/{name}")
+        published.append((name, spark.read.parquet(f"{target}/{name}").count()))
+    back = spark.createDataFrame(published, "table_name string, target_rows bigint")
     counts = snap.groupBy("table_name").agg(F.count(F.lit(1)).alias("source_rows"))
     # Every table with a log gets a row, an empty snapshot included.
     tables = lake.latest_versions(lake.parse_log(log)).select("table_name")

@@ -319,11 +319,12 @@ class AppendReport:
     report: DataFrame  # table_name, rows_before, rows_after, inserted
 
 
-def _table_counts(spark: SparkSession, target_root: str, table_col: str) -> dict:
+def _table_counts(spark: SparkSession, target_root: str, table_col: str, schema) -> dict:
     """Rows per table under ``target_root``; a missing target counts zero.
-    The result has one entry per table, so it is small."""
+    The result has one entry per table, so it is small.  The given schema
+    keeps table names text where they look like dates or numbers."""
     try:
-        existing = spark.read.parquet(target_root)
+        existing = spark.read.schema(schema).parquet(target_root)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return {}
@@ -344,11 +345,11 @@ def append_tables(df: DataFrame, target_root: str, columns: list,
     spark = df.sparkSession
     load_id = load_id or uuid.uuid4().hex
     names = [r[0] for r in df.select(table_col).distinct().collect()]
-    before = _table_counts(spark, target_root, table_col)
     load = df.select(table_col, *columns).withColumn("load_id", F.lit(load_id))
+    before = _table_counts(spark, target_root, table_col, load.schema)
     (load.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(table_col, "load_id").parquet(target_root))
-    after = _table_counts(spark, target_root, table_col)
+    after = _table_counts(spark, target_root, table_col, load.schema)
     report = spark.createDataFrame(
         [(n, before.get(n, 0), after.get(n, 0), after.get(n, 0) - before.get(n, 0)) for n in names],
         f"{table_col} string, rows_before bigint, rows_after bigint, inserted bigint",

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from commentflow.functions.array_text import is_single_json
 from pyspark.sql import types as T
 
 IMAGE = T.StructType([
@@ -54,13 +56,15 @@ def decode(records: DataFrame) -> DataFrame:
     """
     rec = F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     env = records.where(F.col("value").isNotNull()).select(
-        *RECORD_KEY, F.from_json("value", ENVELOPE, {"mode": "FAILFAST"}).alias("e"), rec.alias("_rec"))
+        *RECORD_KEY, F.from_json("value", ENVELOPE, {"mode": "FAILFAST"}).alias("e"), rec.alias("_rec"),
+        is_single_json(F.col("value")).alias("_single"))
     p = F.col("e.payload")
     op = p["op"]
     needs_after = op.isin("r", "c", "u")
     needs_before = op.isin("u", "d")
     check = (
-        F.when(p.isNull(), _fail("change envelope without payload", F.col("_rec")))
+        F.when(~F.col("_single"), _fail("text after the change envelope", F.col("_rec")))
+        .when(p.isNull(), _fail("change envelope without payload", F.col("_rec")))
         .when(op.isNull() | ~op.isin("r", "c", "u", "d"),
               _fail("unknown change op", F.col("_rec")))
         .when(needs_after & p["after"].isNull(), _fail("change without after image", F.col("_rec")))

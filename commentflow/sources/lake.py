@@ -96,7 +96,10 @@ def discover_tables(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFI
 
 
 def parse_log(log: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Parse commit-file lines into typed actions with table and version."""
+    """Parse commit-file lines into typed actions with table and version.
+
+    A damaged line fails the job: a lost ``remove`` would bring deleted rows
+    back."""
     pat = log_pattern(prefix)
     return (
         log.where(F.col("object_key").rlike(pat))
@@ -105,7 +108,7 @@ def parse_log(log: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
             F.regexp_extract("object_key", pat, 1).alias("table_name"),
             F.regexp_extract("object_key", pat, 2).cast("bigint").alias("version"),
             "object_key", "line_no",
-            F.from_json("action", ACTION_SCHEMA).alias("a"),
+            F.from_json("action", ACTION_SCHEMA, {"mode": "FAILFAST"}).alias("a"),
         )
     )
 

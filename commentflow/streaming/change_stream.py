@@ -32,15 +32,14 @@ LIVE_SCHEMA = ("partition int, offset bigint, id string, comment_text string, la
 def file_source(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over ``<folder>/<table>.parquet`` and ``<table>-*.parquet``
-    files (arrivals in time order), oldest first."""
+    (arrivals in time order), oldest first.  Each may be a file or a folder of
+    files, as Spark writes tables."""
     first = sorted(_table_files(spark, folder, table))[0]
     schema = spark.read.parquet(first).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}{{.parquet,-*.parquet}}")
-              .option("latestFirst", False))
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}{{.parquet,-*.parquet}}")
 
 
 def _table_files(spark: SparkSession, folder: str, table: str) -> list:

@@ -98,7 +98,10 @@ def test_published_tables_equal_the_latest_snapshots(spark, sf001, tmp_folder):
     status = lake_jobs.lake_publish(spark, sf001, target=target).collect()
     assert status and all(r.ok for r in status)
     snap = lake_jobs.snapshot_scan(spark, sf001).select("table_name", "comment_text", "labels")
-    back = spark.read.parquet(target).select("table_name", "comment_text", "labels")
+    back = snap.limit(0)
+    for row in status:
+        own = spark.read.parquet(f"{target}/{row['table_name']}")
+        back = back.union(own.select(F.lit(row["table_name"]), "comment_text", "labels"))
     assert back.exceptAll(snap).count() == 0 and snap.exceptAll(back).count() == 0
     again = lake_jobs.lake_publish(spark, sf001, target=target).collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in status)
