@@ -8,6 +8,7 @@ vocabulary as ``wordpiece_vocab``.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from commentflow.sources import lake
 
 # Build time stamped on production rows when the caller gives none: a fixed
 # instant, so that rebuilding from the same input gives the same rows.
+PUBLISH_AT_ONCE = 8
 PINNED_LOAD_TIME = _dt.datetime(2026, 11, 3, 12, 0, 0, tzinfo=_dt.timezone.utc)
 
 
@@ -92,10 +94,14 @@ def lake_publish(spark: SparkSession, tables_dir: str, target: str | None = None
     snap.write.partitionBy("table_name").parquet(staged)
     parts = spark.read.schema("comment_text string, labels bigint, table_name string").parquet(staged)
     names = [r[0] for r in lake.latest_versions(lake.parse_log(log)).select("table_name").collect()]
-    published = []
-    for name in names:
-        parts.where(F.col("table_name") == name).drop("table_name").write.mode("overwrite").parquet(f"{target}/{name}")
-        published.append((name, spark.read.parquet(f"{target}/{name}").count()))
+
+    def publish(name: str) -> tuple[str, int]:
+        folder = f"{target}/{name}"
+        parts.where(F.col("table_name") == name).drop("table_name").write.mode("overwrite").parquet(folder)
+        return name, spark.read.parquet(folder).count()
+
+    with ThreadPoolExecutor(PUBLISH_AT_ONCE) as pool:  # small jobs, so several share the cluster
+        published = list(pool.map(publish, names))
     back = spark.createDataFrame(published, "table_name string, target_rows bigint")
     counts = snap.groupBy("table_name").agg(F.count(F.lit(1)).alias("source_rows"))
     # Every table with a log gets a row, an empty snapshot included.
