@@ -8,7 +8,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Applications (SparkContexts) this process has already shipped the package to.
 _SHIPPED: set = set()
@@ -81,6 +82,13 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_below(spark: SparkSession, root: str, path: Column) -> Column:
+    """The part of a file's ``path`` below the folder ``root``."""
+    p, fs = _fs(spark, root)
+    folder = fs.makeQualified(p).toUri().getRawPath().rstrip("/") + "/"
+    return F.substring(path, F.locate(folder, path) + len(folder), F.length(path))
+
+
 def committed_versions(spark: SparkSession, root: str, name: str = "version") -> list:
     """Names ``<name>=<value>`` of sub-folders of ``root`` whose write
     committed (a ``_SUCCESS`` marker exists), sorted by value text."""

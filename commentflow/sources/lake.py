@@ -9,23 +9,21 @@ supported; anything newer is refused rather than misread.
 
 The lake is presented as two DataFrames: ``rows`` (``object_key`` plus the
 data columns, as when data files are read with their file path) and ``log``
-(``object_key, line_no, action``, one row per commit-file line).
+(``object_key, line_no, action``, one row per commit-file line).  ``read_lake``
+builds both from a folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commentflow.session import path_below
+
 DEFAULT_PREFIX = "lake/"
 SUPPORTED_READER_VERSION = 1
 
-# Log files per snapshot are metadata: bounded by the number of commits and
-# files, not rows.  Above this many live files a snapshot filter is joined
-# by shuffle instead of broadcast.
-BROADCAST_FILE_LIMIT = 1_000_000
-
 ACTION_SCHEMA = T.StructType([
     T.StructField("protocol", T.StructType([
         T.StructField("minReaderVersion", T.IntegerType()),
@@ -70,6 +68,18 @@ def log_pattern(prefix: str = DEFAULT_PREFIX) -> str:
     return "^" + _escape(prefix) + r"([^/]+)/_delta_log/([0-9]{20})\.json$"
 
 
+def read_lake(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """``rows`` and ``log`` of the lake tables stored as ``root/<table>/``."""
+    key = F.concat(F.lit(prefix), path_below(spark, root, F.col("_metadata.file_path")))
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .parquet(root))  # Spark skips folders that start with an underscore
+    commits = spark.read.text(f"{root.rstrip('/')}/*/_delta_log/*.json", wholetext=True)
+    lines = commits.select(key.alias("object_key"), F.posexplode(F.split("value", "\r?\n")).alias("i", "action"))
+    log = lines.where(F.trim("action") != "").select(
+        "object_key", (F.col("i") + 1).alias("line_no"), "action")
+    return files.select(key.alias("object_key"), "*"), log
+
+
 def discover_tables(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One row per table under ``prefix``: data files and log files seen.
 
@@ -128,7 +138,27 @@ def file_actions(actions: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 
 def latest_versions(actions: DataFrame) -> DataFrame:
-    return actions.groupBy("table_name").agg(F.max("version").alias("latest_version"))
+    """Each table's latest version.  A missing commit fails the job, since the
+    files that it added or removed are unknown."""
+    seen = actions.groupBy("table_name").agg(
+        F.max("version").alias("latest"), F.count_distinct("version").alias("commits"))
+    return seen.select("table_name", F.when(F.col("commits") == F.col("latest") + 1, F.col("latest")).otherwise(
+        F.raise_error(F.concat(F.lit("commits are missing in the log of table "), F.col("table_name")))
+    ).alias("latest_version"))
+
+
+def chosen_versions(actions: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """``table_name, version`` of every table: as in ``asked``, else its latest.
+
+    A table or version that the log does not hold fails the job."""
+    latest = latest_versions(actions)
+    if asked is None:
+        return latest.withColumnRenamed("latest_version", "version")
+    both = latest.join(asked.select("table_name", F.col("version").alias("asked")), "table_name", "full")
+    known = F.coalesce(F.coalesce("asked", "latest_version").between(0, F.col("latest_version")), F.lit(False))
+    return both.select("table_name", F.when(known, F.coalesce("asked", "latest_version")).otherwise(
+        F.raise_error(F.concat(F.lit("no version "), F.coalesce(F.col("asked").cast("string"), F.lit("")),
+                               F.lit(" of table "), F.col("table_name")))).alias("version"))
 
 
 def check_protocol(actions: DataFrame) -> DataFrame:
@@ -153,11 +183,9 @@ def live_files(actions: DataFrame, versions: DataFrame | None = None,
     ``table_name, version`` rows; by default each table's latest version.
     Returns ``table_name, version, file_key, size``.
     """
-    actions = check_protocol(actions)
     if versions is None:
-        versions = latest_versions(actions).withColumnRenamed("latest_version", "snap_version")
-    else:
-        versions = versions.select("table_name", F.col("version").alias("snap_version"))
+        versions = chosen_versions(actions)
+    versions = versions.select("table_name", F.col("version").alias("snap_version"))
     fa = file_actions(actions, prefix).join(versions, "table_name")
     fa = fa.where(F.col("version") <= F.col("snap_version"))
     return (
@@ -172,22 +200,17 @@ def live_files(actions: DataFrame, versions: DataFrame | None = None,
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def snapshot_rows(rows: DataFrame, log: DataFrame, versions: DataFrame | None = None,
                   prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Rows of each table as of its chosen snapshot (default: latest).
+    """Rows of each table as of its version in ``versions``, else its latest.
 
     Rows of files that are not live never appear.  Returns ``table_name,
     version`` plus the data columns of ``rows`` (without ``object_key``).
     """
-    live = live_files(parse_log(log, prefix), versions, prefix).select(
+    actions = check_protocol(parse_log(log, prefix))
+    live = live_files(actions, chosen_versions(actions, versions), prefix).select(
         F.col("file_key").alias("object_key"), "table_name", "version"
     )
-    live = broadcast_if_small(live, BROADCAST_FILE_LIMIT)
     data_cols = [c for c in rows.columns if c != "object_key"]
     return rows.join(live, "object_key").select("table_name", "version", *data_cols)
 
@@ -203,7 +226,7 @@ def glob_rows(rows: DataFrame) -> DataFrame:
 def orphan_files(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Data files a plain glob still reads but the latest snapshot does not
     reference: ``table_name, file_key, rows, removed_in``."""
-    actions = parse_log(log, prefix)
+    actions = check_protocol(parse_log(log, prefix))
     live = live_files(actions, None, prefix).select("file_key", F.lit(True).alias("live"))
     removed = (
         file_actions(actions, prefix).where(F.col("kind") == "remove")
@@ -284,7 +307,7 @@ def snapshot_diff(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFIX)
     labels`` with ``change`` 'added' or 'removed'.  Tables with one version
     compare against the empty table before it (version -1).
     """
-    actions = parse_log(log, prefix)
+    actions = check_protocol(parse_log(log, prefix))
     latest = latest_versions(actions)
     prev = latest.select("table_name", (F.col("latest_version") - 1).alias("version"))
     now = live_files(actions, None, prefix).select("table_name", "file_key", "version")
@@ -293,7 +316,7 @@ def snapshot_diff(rows: DataFrame, log: DataFrame, prefix: str = DEFAULT_PREFIX)
     removed = (before.join(now.select("table_name", "file_key"), ["table_name", "file_key"], "left_anti")
                .join(latest.withColumnRenamed("latest_version", "version"), "table_name")
                .withColumn("change", F.lit("removed")))
-    files = broadcast_if_small(added.unionByName(removed), BROADCAST_FILE_LIMIT)
+    files = added.unionByName(removed)
     data_cols = [c for c in rows.columns if c != "object_key"]
     return (rows.join(files, rows["object_key"] == files["file_key"])
             .select("table_name", (F.col("version") - 1).alias("from_version"),

@@ -105,3 +105,48 @@ def test_published_tables_equal_the_latest_snapshots(spark, sf001, tmp_folder):
     assert back.exceptAll(snap).count() == 0 and snap.exceptAll(back).count() == 0
     again = lake_jobs.lake_publish(spark, sf001, target=target).collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in status)
+
+
+def test_missing_commits_and_unknown_versions_fail(spark):
+    rows, log = _rows(spark, [("A.parquet", 3), ("B.parquet", 2)]), _log(spark, COMMITS)
+    later = log.where(~F.col("object_key").contains(f"{0:020d}"))
+    with pytest.raises(Exception, match="commits are missing"):
+        lake.snapshot_rows(rows, later).collect()
+    for name, version in (("t", 2), ("t", -1), ("other", 0)):
+        asked = spark.createDataFrame([(name, version)], "table_name string, version bigint")
+        with pytest.raises(Exception, match="no version"):
+            lake.snapshot_rows(rows, log, asked).collect()
+
+
+def test_tables_without_a_chosen_version_are_read_at_their_latest(spark):
+    log = _log(spark, COMMITS).union(_log(spark, COMMITS, "u"))
+    rows = _rows(spark, [("A.parquet", 3), ("B.parquet", 2)])
+    rows = rows.union(rows.withColumn("object_key", F.replace("object_key", F.lit("/t/"), F.lit("/u/"))))
+    asked = spark.createDataFrame([("t", 0)], "table_name string, version bigint")
+    counts = lake.snapshot_rows(rows, log, asked).groupBy("table_name", "version").count().collect()
+    assert {tuple(r) for r in counts} == {("t", 0, 3), ("u", 1, 2)}
+
+
+def test_details_include_tables_that_need_a_newer_reader(spark):
+    commits = [[{"protocol": {"minReaderVersion": 3}}, {"add": {"path": "A.parquet", "size": 1}}]]
+    log = _log(spark, COMMITS).union(_log(spark, commits, "new"))
+    assert {(r.table_name, r.min_reader_version) for r in lake.table_detail(log).collect()} == {("t", 1), ("new", 3)}
+
+
+def test_snapshots_of_tables_stored_in_folders(spark, tmp_folder):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    root = f"{tmp_folder}/stored lake"
+    os.makedirs(f"{root}/t/_delta_log")
+    for name, texts in (("A", ["old"]), ("B", ["new", "newer"])):
+        pq.write_table(pa.table({"comment_text": texts, "labels": [0] * len(texts)}), f"{root}/t/{name}.parquet")
+    for version, actions in enumerate(COMMITS):
+        with open(f"{root}/t/_delta_log/{version:020d}.json", "w") as out:
+            out.write("".join(json.dumps(a) + "\n" for a in actions))
+    rows, log = lake.read_lake(spark, root)
+    assert {r.comment_text for r in lake.snapshot_rows(rows, log).collect()} == {"new", "newer"}
+    (found,) = lake.discover_tables(rows, log).collect()
+    assert (found.table_name, found.data_files, found.log_files) == ("t", 2, 2)
