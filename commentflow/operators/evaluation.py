@@ -4,9 +4,9 @@ Loss is binary cross-entropy on logits, written in the overflow-free form
 ``max(z, 0) - z*y + log1p(exp(-|z|))``; an epoch's loss is the plain mean of
 its batch means.  AUC is exact: scores are grouped, and each distinct score
 adds ``pos * (neg_below + neg / 2)``, where ``neg_below`` comes from a
-running sum over the distinct scores.  Only the distinct scores of one
-(run, epoch) are ordered in a window, and they are deduplicated by a
-partial aggregation first, so a run with many tied scores stays cheap.
+running sum over the distinct scores.  Running sums go in two steps: within
+narrow ranges of scores, then over the totals of the ranges, whose number
+does not grow with the data.  So no task orders all scores of a run.
 """
 
 from __future__ import annotations
@@ -44,17 +44,32 @@ def batch_mean_loss(df: DataFrame, group: list, batch_col: str = "batch_no",
     )
 
 
+def score_range(score: Column) -> Column:
+    """The number of the narrow range that holds ``score``; it never falls as
+    the score rises.  Ranges widen with the distance from zero."""
+    size = F.floor(F.log1p(F.abs(score) * 1000) * 1000)
+    return F.when(F.isnan(score), F.lit(2**63 - 1)).when(score < 0, -size - 1).otherwise(size)
+
+
 def exact_auc(df: DataFrame, group: list, score_col: str, label_col: str = "labels") -> DataFrame:
     """Exact ROC AUC per ``group`` (ties count half); null with one class."""
     per_score = df.groupBy(*group, score_col).agg(
         F.count_if(F.col(label_col) == 1).alias("_pos"),
         F.count_if(F.col(label_col) != 1).alias("_neg"),
     )
-    w = (Window.partitionBy(*group).orderBy(score_col)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    agg = ranked.groupBy(*group).agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_area"),
+    per_score = per_score.withColumn("_range", score_range(F.col(score_col)))
+
+    def below(keys: list, order: str) -> Column:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_neg").over(w), F.lit(0))
+
+    ranges = per_score.withColumn("_below", below([*group, "_range"], score_col)).groupBy(*group, "_range").agg(
+        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_area"),
+        F.sum("_pos").alias("_pos"),
+        F.sum("_neg").alias("_neg"),
+    )
+    agg = ranges.withColumn("_below", below(group, "_range")).groupBy(*group).agg(
+        F.sum(F.col("_area") + F.col("_pos") * F.col("_below")).alias("_area"),
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
     )

@@ -1,10 +1,9 @@
 """The toxicity classifier and its pieces, as Spark jobs.
 
-Classifier (``train_classifier``): a linear model over the presence of
-*evidence tokens* -- tokens seen in at least ``min_df`` training rows whose
-smoothed log ratio of document frequency in positive versus negative rows
-is at least ``min_log_ratio`` (one partially aggregated count per token).
-Weights start at those log ratios and the bias at the class log-odds, then
+Classifier: a linear model over the presence of tokens.  Every token of the
+training rows has a weight, which starts at the smoothed log ratio of its
+document frequency in positive and negative rows (one partially aggregated
+count per token); the bias starts at the class log-odds.  Then
 mini-batch Adam (batches of 64, dropout on the inputs) refines them.
 Training is data-parallel: batches are dealt to shards, each shard runs
 Adam over its batches in order inside ``mapInPandas`` (rows stream through
@@ -12,18 +11,18 @@ in Arrow batches, never a whole shard in memory), and the shard weights
 are averaged by row count on the executors (iterative parameter mixing).
 Only the model -- bounded by the vocabulary -- ever reaches the driver.
 
-Frozen encoder and head (``encode_features``, ``head_forward``): a fixed,
-seeded bag-of-embeddings encoder that maps padded token batches to a
-768-wide first-position vector, and the head ``dropout -> linear(768,
-3072) -> ReLU -> linear(3072, 1)``, both in NumPy on executors.  They stand
-in for a pretrained encoder, which the caller can supply as weights.
+Frozen encoder and head (``encode_features``, ``head_forward``): an encoder
+that maps padded token batches to a first-position vector per row, and the
+head ``dropout -> linear(768, 3072) -> ReLU -> linear(3072, 1)``, in NumPy on
+executors.  The caller passes a pretrained encoder; ``SeededEncoder`` stands
+in for one.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from typing import Iterator, Optional, Tuple
+from typing import Callable, Iterator, Optional, Tuple
 
 import numpy as np
 import pandas as pd
@@ -34,8 +33,6 @@ from pyspark.sql import types as T
 from commentflow.session import ship_package
 
 SPECIAL_TOKENS = (0, 100, 101, 102, 103)
-# The model has one weight per evidence token: at most the vocabulary.
-MAX_FEATURES = 2_000_000
 
 
 @dataclass
@@ -49,9 +46,16 @@ class EvidenceModel:
         return {int(t): i for i, t in enumerate(self.tokens)}
 
 
-def evidence_tokens(train: DataFrame, min_df: int = 5, min_log_ratio: float = 2.0,
-                    ids_col: str = "input_ids", label_col: str = "labels") -> EvidenceModel:
-    """Select evidence tokens and the initial model from the training rows."""
+def initial_model(train: DataFrame, smoothing: float = 10.0, doubt: float = 30.0,
+                  ids_col: str = "input_ids", label_col: str = "labels") -> EvidenceModel:
+    """One weight per token of the training rows, from its document frequencies.
+
+    ``smoothing`` rows with the overall share of positives are added to each
+    token's counts.  The weight is then scaled by ``c / (c + doubt)``, where
+    ``c`` is the chi-square statistic of the token's positives against that
+    share, so tokens without clear evidence start near zero but none is left
+    out.  The vocabulary bounds the model.
+    """
     totals = train.agg(F.count_if(F.col(label_col) == 1).alias("p"),
                        F.count_if(F.col(label_col) == 0).alias("n")).first()
     p, n = int(totals["p"]), int(totals["n"])
@@ -62,18 +66,16 @@ def evidence_tokens(train: DataFrame, min_df: int = 5, min_log_ratio: float = 2.
         .agg(F.count_if(F.col(label_col) == 1).alias("pos"),
              F.count_if(F.col(label_col) == 0).alias("neg"))
     )
-    ratio = (F.log((F.col("pos") + 1) / F.lit(p + 2.0)) - F.log((F.col("neg") + 1) / F.lit(n + 2.0)))
-    chosen = per_token.where((F.col("pos") + F.col("neg") >= min_df) & (ratio >= min_log_ratio)) \
-        .select("token", ratio.alias("w"))
-    k = chosen.count()
-    if k > MAX_FEATURES:
-        raise ValueError(f"{k} evidence tokens exceed the model limit {MAX_FEATURES}")
-    rows = sorted((int(r["token"]), float(r["w"])) for r in chosen.collect())
+    bias = math.log((p + 1.0) / (n + 1.0))
+    share = (p + 1.0) / (p + n + 2.0)
+    ratio = F.log((F.col("pos") + smoothing * share) / (F.col("neg") + smoothing * (1 - share))) - bias
+    expected = share * (F.col("pos") + F.col("neg"))
+    clear = F.pow(F.col("pos") - expected, F.lit(2)) / (expected * (1 - share))
+    weighted = per_token.select("token", (ratio * clear / (clear + doubt)).alias("w"))
+    rows = sorted((int(r["token"]), float(r["w"])) for r in weighted.collect())
     tokens = np.array([t for t, _ in rows], dtype=np.int64)
     weights = np.array([w for _, w in rows], dtype=np.float64)
-    bias = math.log((p + 1.0) / (n + 1.0))
-    return EvidenceModel(tokens, weights, bias,
-                         {"min_df": min_df, "min_log_ratio": min_log_ratio, "positives": p, "negatives": n})
+    return EvidenceModel(tokens, weights, bias, {"smoothing": smoothing, "doubt": doubt, "positives": p, "negatives": n})
 
 
 def _features(ids_lists, index: dict, k: int):
@@ -102,7 +104,7 @@ def batch_loss_and_gradient(ids_lists, y: np.ndarray, index: dict, w: np.ndarray
                             keep: Optional[np.ndarray] = None):
     """Mean cross-entropy of one batch and its gradient in ``w`` and ``b``.
 
-    ``keep`` scales each (row, evidence token) presence, as input dropout
+    ``keep`` scales each (row, token) presence, as input dropout
     does; by default every presence counts once.
     """
     r, c = _features(ids_lists, index, len(w))
@@ -231,59 +233,67 @@ def logits(df: DataFrame, model: EvidenceModel, ids_col: str = "input_ids") -> D
 
 # ------------------------------------------------------------ encoder + head
 
-ENCODER_BUCKETS = 4096
 FEATURE_DIM = 768
 HIDDEN_DIM = 3072
 
 
-def _embedding_table(seed: int, buckets: int, dim: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return (rng.standard_normal((buckets, dim)) / math.sqrt(dim)).astype(np.float32)
+class SeededEncoder:
+    """Stands in for a pretrained encoder: its first position attends evenly
+    to all unmasked tokens, each of which has its own fixed random vector."""
 
+    def __init__(self, seed: int = 0, dim: int = FEATURE_DIM):
+        self.seed, self.dim = seed, dim
+        self.vectors: dict = {}  # of the tokens seen so far, at most the vocabulary
 
-def _encode_batch(ids_lists, mask_lists, table: np.ndarray, buckets: int, chunk: int = 256) -> np.ndarray:
-    """Masked mean of token embeddings, then tanh, for a batch of rows.
+    def vector(self, token: int) -> np.ndarray:
+        if token not in self.vectors:
+            rng = np.random.default_rng([self.seed, token % 2**32])
+            self.vectors[token] = (rng.standard_normal(self.dim) / math.sqrt(self.dim)).astype(np.float32)
+        return self.vectors[token]
 
-    For each ``chunk`` of rows the mask-weighted bucket counts form a
-    (rows x buckets) matrix, and one matrix product with the table gives
-    the sums.
-    """
-    out = np.zeros((len(ids_lists), table.shape[1]), dtype=np.float32)
-    for start in range(0, len(ids_lists), chunk):
-        ids = ids_lists[start:start + chunk]
-        masks = mask_lists[start:start + chunk]
-        lengths = np.array([len(a) for a in ids], dtype=np.int64)
-        if lengths.sum() == 0:
-            continue
-        rows = np.repeat(np.arange(len(ids)), lengths)
-        flat = np.concatenate([np.asarray(a, dtype=np.int64) for a in ids if len(a)]) % buckets
-        weight = np.concatenate([np.asarray(m, dtype=np.float32) for m in masks if len(m)])
-        counts = np.zeros((len(ids), buckets), dtype=np.float32)
-        np.add.at(counts, (rows, flat), weight)
-        denom = np.maximum(counts.sum(axis=1, keepdims=True), 1.0)
-        out[start:start + len(ids)] = (counts @ table) / denom
-    return np.tanh(out)
-
-
-def encode_features(df: DataFrame, seed: int = 0, dim: int = FEATURE_DIM,
-                    buckets: int = ENCODER_BUCKETS) -> DataFrame:
-    """Add ``features`` (``array<float>``, ``dim`` wide) for padded rows.
-
-    The frozen encoder embeds each token id (hashed into ``buckets`` rows of
-    a seeded table), averages over the attention mask and squashes with
-    tanh: one first-position vector per row.  Works per Arrow batch.
+    def __call__(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        tokens, place = np.unique(ids, return_inverse=True)
+        if not len(tokens):
+            return np.zeros((len(ids), self.dim), dtype=np.float32)
+        counts = np.zeros((len(ids), len(tokens)), dtype=np.float32)
+        np.add.at(counts, (np.arange(len(ids))[:, None], place.reshape(ids.shape)), mask)
+        table = np.stack([self.vector(int(t)) for t in tokens])
+        return np.tanh(counts @ table / np.maximum(counts.sum(axis=1, keepdims=True), 1.0))
+
+
+def padded(lists: list, width: int) -> np.ndarray:
+    """``lists`` as rows of ``width`` values, cut or filled with zeros."""
+    out = np.zeros((len(lists), width), dtype=np.int64)
+    for row, values in zip(out, lists):
+        row[:len(values)] = values[:width]
+    return out
+
+
+def encode_features(df: DataFrame, encoder: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+                    chunk: int = 256) -> DataFrame:
+    """Add ``features`` (``array<float>``), the first-position vector of each row.
+
+    ``encoder`` takes the token ids and masks of up to ``chunk`` rows, as two
+    equal-sized matrices padded with zeros, and returns one vector per row.
+    A mask is cut or filled to the length of the ids.
     """
     from pyspark.sql.functions import pandas_udf
 
     ship_package(df.sparkSession)
+    encoder = encoder or SeededEncoder()  # travels with the function, which Spark broadcasts when it is large
 
     @pandas_udf(T.ArrayType(T.FloatType()))
     def encode(it: Iterator[Tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        from commentflow.operators.model import _embedding_table, _encode_batch
-
-        table = _embedding_table(seed, buckets, dim)
-        for ids_s, mask_s in it:
-            yield pd.Series(list(_encode_batch(ids_s.tolist(), mask_s.tolist(), table, buckets)))
+        from commentflow.operators.model import padded
+
+        for ids, masks in it:
+            vectors: list = []
+            for start in range(0, len(ids), chunk):
+                some = ids.iloc[start:start + chunk].tolist()
+                width = max(len(a) for a in some)
+                seen = [m[:len(a)] for a, m in zip(some, masks.iloc[start:start + chunk].tolist())]
+                vectors.extend(encoder(padded(some, width), padded(seen, width)))
+            yield pd.Series(vectors, dtype=object)
 
     return df.withColumn("features", encode(F.col("input_ids"), F.col("attention_mask")))
 

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from commentflow.session import workspace
 
-# Offsets have one row per (partition, group); above this many they are
-# joined by shuffle instead of broadcast.
-BROADCAST_OFFSETS_LIMIT = 1_000_000
-
 
 def with_tiebreak(df: DataFrame, name: str = "_tb") -> DataFrame:
     """A per-row id, unique within one evaluation of ``df``; it only orders
@@ -35,8 +31,8 @@ def exact_rank(df: DataFrame, order: list, group: list | None = None,
     ``order`` must end with a column that is unique per row (a tiebreak),
     so that the ranking is total.  With ``total_col``, each row also gets
     its group's row count.  ``max_groups``, when the caller knows it, bounds
-    the offsets table (partitions x groups) without counting it.  Returns
-    the ranked rows.
+    the offsets table (partitions x groups), which is then broadcast; without
+    it Spark chooses the join.  Returns the ranked rows.
     """
     spark = df.sparkSession
     workspace(spark)  # makes sure a checkpoint folder is set
@@ -64,8 +60,7 @@ def exact_rank(df: DataFrame, order: list, group: list | None = None,
     offsets = offsets.drop("_cnt")
     if not group:
         max_groups = 1
-    bound = n_parts * max_groups if max_groups is not None else offsets.count()
-    if bound <= BROADCAST_OFFSETS_LIMIT:
+    if max_groups is not None:
         offsets = F.broadcast(offsets)
     ranked = ranged.join(offsets, ["_pid", *group]).withColumn(rank_col, F.col("_off") + F.col("_pos") - F.col("_first") + 1)
     return ranked.drop("_pid", "_pos", "_first", "_off")

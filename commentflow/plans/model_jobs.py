@@ -26,7 +26,7 @@ from commentflow.session import workspace
 PARAMS = {
     "batch_size": 64, "max_length": 512, "test_share": 0.3, "epochs": 1,
     "threshold": 0.45, "lr_weights": 5e-4, "lr_bias": 1e-5, "dropout": 0.3,
-    "min_df": 5, "min_log_ratio": 2.0, "seed": 0,
+    "smoothing": 10.0, "doubt": 30.0, "seed": 0,
 }
 COLUMNS = ["split", "batch_id", "labels", "input_ids", "attention_mask"]
 
@@ -57,10 +57,10 @@ def pad_batches(spark: SparkSession, tables_dir: str, seed: int = 0, epoch: int
     return ds.pad(ds.batches(sp, seed, epoch).select(*COLUMNS)).select(*COLUMNS)
 
 
-def encode_features(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+def encode_features(spark: SparkSession, tables_dir: str, seed: int = 0, encoder=None) -> DataFrame:
     """The frozen encoder's first-position vector for each padded row."""
     padded = pad_batches(spark, tables_dir, seed)
-    return mdl.encode_features(padded, seed).select("split", "batch_id", "labels", "features")
+    return mdl.encode_features(padded, encoder or mdl.SeededEncoder(seed)).select("split", "batch_id", "labels", "features")
 
 
 def head_forward(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -70,34 +70,35 @@ def head_forward(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFra
         "split", "batch_id", "labels", "logit")
 
 
-def train_frozen_head(spark: SparkSession, tables_dir: str, epochs: int = 1, seed: int = 0) -> DataFrame:
+def train_frozen_head(spark: SparkSession, tables_dir: str, epochs: int = 1, seed: int = 0,
+                      encoder=None) -> DataFrame:
     """The frozen-encoder procedure: encode padded batches, train the head
     (dropout, 768 -> 3072, ReLU, 3072 -> 1) with Adam at 5e-4 on the first
     layer and 1e-5 on the second, and score the test split.  Returns
     ``labels, score`` per test row.  With the seeded stand-in encoder the
-    scores carry little signal; a pretrained encoder's features plug in
-    through the ``features`` column."""
+    scores carry little signal; pass a pretrained one as ``encoder``."""
+    encoder = encoder or mdl.SeededEncoder(seed)
     sp = ds.split(_labelled(_production(spark, tables_dir)), seed)
     head = mdl.HeadWeights.init(seed)
     first = ds.pad(ds.batches(sp, seed, 1).select(*COLUMNS))
     for epoch in range(1, epochs + 1):
         batched = first if epoch == 1 else ds.pad(ds.batches(sp, seed, epoch).select(*COLUMNS))
-        train = mdl.encode_features(batched.where(F.col("split") == "train"), seed)
+        train = mdl.encode_features(batched.where(F.col("split") == "train"), encoder)
         head, _ = mdl.train_head_epoch(train, head, PARAMS["lr_weights"], PARAMS["lr_bias"],
                                        PARAMS["dropout"], seed + epoch)
     # Test rows keep their split order in every epoch's numbering.
-    test = mdl.encode_features(first.where(F.col("split") == "test"), seed)
+    test = mdl.encode_features(first.where(F.col("split") == "test"), encoder)
     return mdl.head_forward(test, head).select("labels", ev.sigmoid(F.col("logit")).alias("score"))
 
 
 def _fit(prod: DataFrame, params: dict, on_epoch=None):
-    """Split, select evidence tokens on the training rows, train epochs.
+    """Split, start the model from the training rows' counts, train epochs.
 
     Returns the model and the split rows; ``on_epoch(epoch, model,
     train_loss)`` is called after each epoch."""
     sp = ds.split(_labelled(prod), params["seed"], params["test_share"])
     train = sp.where(F.col("split") == "train")
-    model = mdl.evidence_tokens(train, params["min_df"], params["min_log_ratio"])
+    model = mdl.initial_model(train, params["smoothing"], params["doubt"])
     for epoch in range(1, params["epochs"] + 1):
         batched = ds.batches(train, params["seed"], epoch, params["batch_size"])
         model, loss = mdl.train_epoch(batched, model, params["lr_weights"], params["dropout"],
@@ -117,17 +118,18 @@ def train_head(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFra
 
 
 def training_run(spark: SparkSession, tables_dir: str, runs_root: str | None = None,
-                 epochs: int = 1) -> DataFrame:
+                 epochs: int = 1, production: str | None = None) -> DataFrame:
     """Extract, split, batch, train and evaluate; record the run.
 
-    Reads the current production table (rebuilt from staging first), appends
-    the run's parameters, one metrics row per epoch and the weights of each
-    epoch under ``runs_root``, and returns this run's metrics rows.
+    Reads the table named ``production``, or without one the rows that cleaning
+    the staging tables gives; writes neither.  Appends the run's parameters, one
+    metrics row per epoch and the weights of each epoch under ``runs_root``, and
+    returns this run's metrics rows.
     """
     runs_root = runs_root or f"{workspace(spark)}/commentflow/runs"
     run_id = uuid.uuid4().hex
     params = dict(PARAMS, epochs=epochs)
-    prod = sj.write_production(_production(spark, tables_dir))
+    prod = spark.table(production) if production else _production(spark, tables_dir)
     started = _dt.datetime.now(_dt.timezone.utc)
     spark.createDataFrame(
         [(run_id, k, str(v), started) for k, v in sorted(params.items())],

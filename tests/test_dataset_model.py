@@ -141,3 +141,48 @@ def test_distributed_head_training_lowers_the_loss(spark):
         h, _ = train_head_epoch(df, h, lr1=0.01, lr2=0.01, dropout=0.0, seed=epoch, shards=3)
     after = head_loss_and_gradients(x.astype(np.float64), y.astype(np.float64), h)[0]
     assert after < before
+
+
+def test_exact_auc_equals_counting_pairs(spark):
+    scores = [-1e300, -7.5, -7.4999, -1e-9, 0.0, -0.0, 1e-9, 0.25, 0.2500001, 3.0, 3.0, 40.0, 1e300,
+              float("inf"), float("-inf")]
+    rows = [(g, s, (i * 7 + g) % 3 % 2) for g in (0, 1) for i, s in enumerate(scores * 2)]
+    found = {r.g: r.auc for r in ev.exact_auc(
+        spark.createDataFrame(rows, "g int, s double, labels int"), ["g"], "s").collect()}
+    for g in (0, 1):
+        good = [s for k, s, y in rows if k == g and y == 1]
+        bad = [s for k, s, y in rows if k == g and y == 0]
+        wins = sum((a > b) + (a == b) / 2 for a in good for b in bad)
+        assert abs(found[g] - wins / (len(good) * len(bad))) < 1e-12
+
+
+def test_every_training_token_has_a_weight(spark):
+    from commentflow.operators.model import initial_model
+
+    rows = [(1, [101, 7, 8, 102])] * 20 + [(0, [101, 8, 9, 102])] * 20 + [(0, [101, 30, 102])]
+    model = initial_model(spark.createDataFrame(rows, "labels int, input_ids array<int>"))
+    weight = dict(zip(model.tokens.tolist(), model.weights))
+    assert sorted(weight) == [7, 8, 9, 30]
+    assert weight[7] > 0.5 and weight[9] < -0.5 and -0.2 < weight[30] < 0
+
+
+def test_a_given_encoder_supplies_the_features(spark):
+    import numpy as np
+
+    from commentflow.operators.model import encode_features
+
+    def first_position(ids, mask):
+        return np.stack([ids[:, 0], mask.sum(axis=1)], axis=1)
+
+    rows = spark.createDataFrame([([5, 6], [1, 1, 1]), ([7, 8, 9], [1])], "input_ids array<int>, attention_mask array<int>")
+    assert {tuple(r.features) for r in encode_features(rows, first_position).collect()} == {(5.0, 2.0), (7.0, 1.0)}
+    assert all(len(r.features) == 768 for r in encode_features(rows).collect())
+
+
+def test_training_leaves_the_production_table_as_it_is(spark, sf001, tmp_folder):
+    from commentflow.plans import staging_jobs
+
+    rows = staging_jobs.clean_table(spark, sf001).where(F.col("labels") == 1)
+    before = staging_jobs.write_production(rows).count()
+    mj.training_run(spark, sf001, runs_root=f"{tmp_folder}/runs_apart")
+    assert spark.table("production.table_clean").count() == before
