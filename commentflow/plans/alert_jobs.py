@@ -31,6 +31,7 @@ MEM_AVAILABLE, MEM_TOTAL = "node_memory_MemAvailable_bytes", "node_memory_MemTot
 FS_AVAILABLE, FS_SIZE = "node_filesystem_avail_bytes", "node_filesystem_size_bytes"
 RATIO_PAIRS = {"memory": (MEM_AVAILABLE, MEM_TOTAL), "disk": (FS_AVAILABLE, FS_SIZE)}
 LOOKBACK_S, RATE_RANGE_S = 300, 120
+LONGEST_HOLD_S = 120
 # File systems the disk rule ignores (a fully matched pattern).
 IGNORED_FSTYPE_PATTERN = "tmpfs|overlay"
 

@@ -32,8 +32,11 @@ def stream_tokenize(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The three alert rules evaluated continuously over streamed samples."""
+                  max_files_per_trigger: int | None = None, complete: bool = True) -> DataFrame:
+    """The three alert rules evaluated continuously over streamed samples.
+
+    While more samples are to come, pass ``complete=False``: then only ticks whose
+    samples have all arrived are emitted, and the next run goes on from there."""
     root = root or run_folder(spark, "alerts_stream")
-    ast.run(cs.file_source(spark, tables_dir, "node_samples", max_files_per_trigger), root)
+    ast.run(cs.file_source(spark, tables_dir, "node_samples", max_files_per_trigger), root, complete=complete)
     return ast.read_alerts(spark, root)

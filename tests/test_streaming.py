@@ -62,6 +62,30 @@ def test_alert_stream_over_many_arrivals_equals_the_batch_rules(spark, sf001, tm
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_alerts_go_on_where_an_earlier_run_stopped(spark, sf001, tmp_folder):
+    """Half of the samples arrive after the first run has ended."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from commentflow.streaming import alert_stream
+
+    table = pq.read_table(f"{sf001}/node_samples.parquet")
+    folder = f"{tmp_folder}/halves"
+    os.makedirs(f"{folder}/node_samples.parquet")
+    half = table.num_rows // 2
+    root = run_folder(spark, "test_alert_halves")
+    pq.write_table(table.slice(0, half), f"{folder}/node_samples.parquet/part-0.parquet")
+    first = stream_jobs.alerts_stream(spark, folder, root, complete=False).collect()
+    pq.write_table(table.slice(half), f"{folder}/node_samples.parquet/part-1.parquet")
+    streamed = stream_jobs.alerts_stream(spark, folder, root)
+    batch = (alert_jobs.alert_memory(spark, sf001).unionByName(alert_jobs.alert_cpu(spark, sf001))
+             .unionByName(alert_jobs.alert_disk(spark, sf001)))
+    assert 0 < len(first) < batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert alert_stream.late_samples(spark, root) == 0
+
+
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     """A crash after the sink wrote but before the commit was recorded makes
     the stream run the same micro-batch again on restart."""
