@@ -79,6 +79,38 @@ def exact_auc(df: DataFrame, group: list, score_col: str, label_col: str = "labe
                       F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"))
 
 
+def threshold_curve(df: DataFrame, group: list, logit_col: str = "logit", label_col: str = "labels") -> DataFrame:
+    """How each distinct logit of a ``group`` divides its examples when only
+    logits strictly above it count as positive.
+
+    Returns ``threshold`` (the logit's sigmoid), ``tp, fp, fn, tn, precision,
+    recall``; a ratio over nothing is null.  Rows without a logit are left out.
+    """
+    positive = F.coalesce(F.col(label_col) == 1, F.lit(False))
+    per_logit = (df.where(F.col(logit_col).isNotNull())
+                 .groupBy(*group, (F.col(logit_col) + F.lit(0.0)).alias(logit_col))  # -0.0 becomes 0.0
+                 .agg(F.count_if(positive).alias("_pos"), F.count_if(~positive).alias("_neg"))
+                 .withColumn("_range", score_range(F.col(logit_col))))
+
+    def above(keys: list, order: str, count: str) -> Column:
+        w = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(count).over(w), F.lit(0))
+
+    whole = Window.partitionBy(*group)
+    ranges = per_logit.groupBy(*group, "_range").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")).select(
+        *group, "_range", above(group, "_range", "_pos").alias("_tp"), above(group, "_range", "_neg").alias("_fp"),
+        F.sum("_pos").over(whole).alias("_positives"), F.sum("_neg").over(whole).alias("_negatives"))
+    inside = [*group, "_range"]
+    counts = per_logit.select(*inside, logit_col, above(inside, logit_col, "_pos").alias("_tp_inside"),
+                              above(inside, logit_col, "_neg").alias("_fp_inside")).join(ranges, inside)
+    tp, fp = F.col("_tp") + F.col("_tp_inside"), F.col("_fp") + F.col("_fp_inside")
+    return counts.select(
+        *group, logit_col, sigmoid(F.col(logit_col)).alias("threshold"), tp.alias("tp"), fp.alias("fp"),
+        (F.col("_positives") - tp).alias("fn"), (F.col("_negatives") - fp).alias("tn"),
+        F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
+        F.when(F.col("_positives") > 0, tp / F.col("_positives")).alias("recall"))
+
+
 def scored(df: DataFrame, logit_col: str = "logit", threshold: float = THRESHOLD) -> DataFrame:
     """Sigmoid score and a prediction positive when the score is strictly above ``threshold``."""
     s = sigmoid(F.col(logit_col))

@@ -35,8 +35,19 @@ ON l.table_name = s.table_name
 """
 
 
-def _view_name(prefix: str, table: str) -> str:
-    return prefix + re.sub(r"[^0-9A-Za-z_]", "_", table)
+def _view_names(prefix: str, tables: list) -> dict:
+    """A view name per table; names that would be equal get a number."""
+    names: dict = {}
+    taken = {"lake_tables", "staging_tables"}
+    for table in sorted(tables):
+        plain = name = prefix + re.sub(r"[^0-9A-Za-z_]", "_", table)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{plain}_{number}"
+        taken.add(name.lower())
+        names[table] = name
+    return names
 
 
 def register(spark: SparkSession, tables_dir: str) -> list:
@@ -49,14 +60,11 @@ def register(spark: SparkSession, tables_dir: str) -> list:
     staging.createOrReplaceTempView("staging_tables")
     names = ["lake_tables", "staging_tables"]
     # Table names are metadata: one per table, never per row.
-    for (t,) in snap.select("table_name").distinct().collect():
-        v = _view_name("lake_", t)
-        snap.where(F.col("table_name") == t).drop("table_name").createOrReplaceTempView(v)
-        names.append(v)
-    for (t,) in staging.select("table_name").distinct().collect():
-        v = _view_name("staging_", t)
-        staging.where(F.col("table_name") == t).drop("table_name").createOrReplaceTempView(v)
-        names.append(v)
+    for prefix, rows in (("lake_", snap), ("staging_", staging)):
+        tables = [t for (t,) in rows.select("table_name").distinct().collect() if t is not None]
+        for table, view in _view_names(prefix, tables).items():
+            rows.where(F.col("table_name") == table).drop("table_name").createOrReplaceTempView(view)
+            names.append(view)
     return names
 
 

@@ -33,6 +33,13 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.exact_auc(val, ["run_id", "epoch"], "logit")
 
 
+def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each run and epoch classifies its validation examples at every
+    possible threshold, to choose one."""
+    val = _logits(spark, tables_dir).where(F.col("split") == "val")
+    return ev.threshold_curve(val, ["run_id", "epoch"])
+
+
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and epoch: training loss, validation loss and AUC, and the
     distinct examples of each split."""

@@ -65,3 +65,21 @@ SELECT e.run_id, e.epoch,
 FROM loss e LEFT JOIN auc a ON e.run_id = a.run_id AND e.epoch = a.epoch
 GROUP BY e.run_id, e.epoch
 """
+
+THRESHOLD_CURVE_SQL = """
+WITH val AS (
+    SELECT DISTINCT ON (run_id, epoch, example_id) run_id, epoch, split, logit + 0.0 AS logit, labels FROM eval_logits
+), cuts AS (SELECT DISTINCT run_id, epoch, logit FROM val WHERE split = 'val' AND logit IS NOT NULL),
+counts AS (
+    SELECT c.run_id, c.epoch, c.logit,
+           count(*) FILTER (WHERE v.logit > c.logit AND v.labels = 1) AS tp,
+           count(*) FILTER (WHERE v.logit > c.logit AND v.labels IS DISTINCT FROM 1) AS fp,
+           count(*) FILTER (WHERE v.logit <= c.logit AND v.labels = 1) AS fn,
+           count(*) FILTER (WHERE v.logit <= c.logit AND v.labels IS DISTINCT FROM 1) AS tn
+    FROM cuts c JOIN val v ON v.run_id = c.run_id AND v.epoch = c.epoch AND v.split = 'val'
+    GROUP BY c.run_id, c.epoch, c.logit
+)
+SELECT run_id, epoch, logit, 1 / (1 + exp(-logit)) AS threshold, tp, fp, fn, tn,
+       tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall
+FROM counts
+"""

@@ -179,10 +179,12 @@ def lake_to_production(spark: SparkSession, tables_dir: str, root: str | None =
     """The main batch path: latest snapshots tokenized, appended to batch
     staging, cleaned, and written as the production table (by label).
 
-    Returns the production rows read back, with the source table name.
+    Returns the production rows read back, with the source table name.  The rows
+    per table before and after the load are kept as ``root/report``.
     """
     root = root or run_folder(spark, "lake_to_production")
     load = _batch_load(spark, tables_dir, f"{root}/staging")
+    load.report.write.mode("overwrite").parquet(f"{root}/report")
     prod = clean_ops.clean_table(load.rows, loaded_at, keep_cols=("table_name",)).rows
     (prod.write.mode("overwrite").partitionBy("labels").parquet(f"{root}/production"))
     return spark.read.schema(prod.schema).parquet(f"{root}/production").select(

@@ -150,3 +150,22 @@ def test_snapshots_of_tables_stored_in_folders(spark, tmp_folder):
     assert {r.comment_text for r in lake.snapshot_rows(rows, log).collect()} == {"new", "newer"}
     (found,) = lake.discover_tables(rows, log).collect()
     assert (found.table_name, found.data_files, found.log_files) == ("t", 2, 2)
+
+
+def test_production_rows_and_report_of_a_load(spark, sf001, tmp_folder):
+    from commentflow.plans import lake_jobs
+
+    root = f"{tmp_folder}/to_production"
+    made = {r["table_name"]: r["count"] for r in
+            lake_jobs.lake_to_production(spark, sf001, root).groupBy("table_name").count().collect()}
+    snapshot = {r["table_name"]: r["count"] for r in
+                lake_jobs.snapshot_scan(spark, sf001).groupBy("table_name").count().collect()}
+    report = spark.read.parquet(f"{root}/report").collect()
+    assert made == snapshot == {r["table_name"]: r["inserted"] for r in report if r["inserted"]}
+
+
+def test_views_of_tables_with_similar_names_stay_apart():
+    from commentflow.plans.catalog import _view_names
+
+    assert _view_names("lake_", ["a_b", "a-b", "A_B", "tables"]) == {
+        "A_B": "lake_A_B", "a-b": "lake_a_b_2", "a_b": "lake_a_b_3", "tables": "lake_tables_2"}

@@ -43,6 +43,7 @@ CASES = [
     (eval_jobs.bce_loss, eval_sql.BATCH_MEAN_LOSS_SQL),
     (eval_jobs.score_threshold, eval_sql.SCORES_SQL),
     (eval_jobs.roc_auc, eval_sql.EXACT_AUC_SQL),
+    (eval_jobs.threshold_curve, eval_sql.THRESHOLD_CURVE_SQL),
     (eval_jobs.run_metrics, eval_sql.RUN_METRICS_SQL),
     (cdc_jobs.cdc_decode, cdc_sql.DECODED_CHANGES_SQL),
 ]
