@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,56 +57,103 @@ TEMPLATES = {
 }
 LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([.-].*)?$"
 
-_CUE = re.compile(rb"licen[cs]e|permission|redistribut|public domain|spdx", re.IGNORECASE)
+_CUE = re.compile(rb"licen[cs]e|permission|redistribut|public\W+domain|spdx", re.IGNORECASE)
+_CUE_WORD = re.compile("licen|permission|redistribut|domain|spdx")
 _TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
 
-def terms(text: str) -> Counter:
-    """Words and version numbers, and pairs of neighbours."""
-    found = _TERM.findall(text.lower())
-    return Counter(found) + Counter(map(" ".join, zip(found, found[1:])))
+def words_of(text: str) -> list[str]:
+    """Words and version numbers."""
+    return _TERM.findall(text.lower())
 
 
-def notices(text: bytes | None) -> list[str]:
+def cues(words: list[str]) -> list[tuple[int, str]]:
+    """Place and kind of every word that could belong to a notice."""
+    return [(at, cue[0]) for at, word in enumerate(words) if (cue := _CUE_WORD.search(word))]
+
+
+def notices(text: bytes) -> list[str]:
     """Lines that could state a licence, and all text from the first to the
     last of them when there are several."""
-    text, lines = text or b"", []
+    lines = []
     for cue in _CUE.finditer(text):
         if not lines or cue.start() >= lines[-1][1]:
-            end = text.find(b"\n", cue.start())
+            end = text.find(b"\n", cue.end())
             lines.append((text.rfind(b"\n", 0, cue.start()) + 1, len(text) if end < 0 else end))
     if len(lines) > 1:
         lines.append((lines[0][0], lines[-1][1]))
     return [text[a:b].decode("utf-8", "replace") for a, b in lines]
 
 
+@dataclass(frozen=True)
+class Template:
+    """A notice.  ``marks`` are words that no other licence's notice has."""
+
+    name: str
+    size: int
+    cues: list[tuple[int, str]]
+    marks: set[str]
+    vector: dict
+
+    def cosine(self, own: dict) -> float:
+        """Zero without any of the marks: "released under the license" names none."""
+        if self.marks and self.marks.isdisjoint(own):
+            return 0.0
+        return round(sum(w * own.get(term, 0.0) for term, w in self.vector.items()), 9)
+
+
 class Templates:
     """TF-IDF vectors of the templates.  ``rarity`` holds each word's weight."""
 
     def __init__(self, rarity: dict[str, float]):
         self.rarity = rarity
-        self.vectors = [(name, self.vector(text)) for name, texts in TEMPLATES.items() for text in texts]
-
-    def vector(self, text: str) -> dict[str, float]:
-        """Unit vector; a pair of words weighs as much as its two words."""
-        usual = max(self.rarity.values(), default=1.0)
-        weights = {term: (1 + math.log(n)) * sum(self.rarity.get(word, usual) for word in term.split()) for term, n in terms(text).items()}
+        self.usual = max(rarity.values(), default=1.0)
+        licences = Counter(word for texts in TEMPLATES.values() for word in set(words_of(" ".join(texts))))
+        self.once = {word for word, n in licences.items() if n == 1}
+        self.templates = [self.template(name, words_of(text)) for name, texts in TEMPLATES.items() for text in texts]
+
+    def template(self, name: str, words: list[str]) -> Template:
+        return Template(name, len(words), cues(words), self.once.intersection(words), self.vector(words))
+
+    def vector(self, words: list[str]) -> dict:
+        """Unit vector of the words and of the pairs of neighbours; a pair
+        weighs as much as its two words."""
+        weight = {word: self.rarity.get(word, self.usual) for word in words}
+        weights = {word: (1 + math.log(n)) * weight[word] for word, n in Counter(words).items()}
+        weights |= {pair: (1 + math.log(n)) * (weight[pair[0]] + weight[pair[1]]) for pair, n in Counter(zip(words, words[1:])).items()}
         size = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {term: w / size for term, w in weights.items()}
 
     def best(self, text: bytes | None) -> tuple[float, str | None]:
-        """Highest cosine between a notice and a template, and its licence."""
-        found = (0.0, "")
+        """Highest cosine between a notice and a template, and its licence.
+
+        Compared are lines with a cue, and all runs of words as long as the
+        template in which a cue stands where the template has it.  Of equal
+        cosines, the longest template's counts.
+        """
+        if not _CUE.search(text or b""):
+            return 0.0, None
+        found = (0.0, 0, "")
         for notice in notices(text):
-            own = self.vector(notice)
-            for name, other in self.vectors:
-                found = max(found, (sum(w * own.get(term, 0.0) for term, w in other.items()), name))
-        return found[0], found[1] or None
+            own = self.vector(words_of(notice))
+            found = max(found, *((t.cosine(own), t.size, t.name) for t in self.templates))
+        words = words_of(text.decode("utf-8", "replace"))
+        places, held = cues(words), {*words, *zip(words, words[1:])}
+        # No run of words comes nearer to a template than all words together.
+        reach = [(math.sqrt(sum(w * w for term, w in t.vector.items() if term in held)) + 1e-9, i) for i, t in enumerate(self.templates)]
+        for most, i in sorted(reach, reverse=True):
+            template = self.templates[i]
+            if most < found[0]:
+                break
+            for start in sorted({max(at - place, 0) for at, kind in places for place, same in template.cues if kind == same}):
+                own = self.vector(words[start : start + template.size])
+                found = max(found, (template.cosine(own), template.size, template.name))
+        return found[0], found[2] or None
 
 
 def word_rarity(files: DataFrame) -> dict[str, float]:
     """Inverse document frequency, over all texts, of the templates' words."""
-    words = sorted({word for texts in TEMPLATES.values() for text in texts for word in _TERM.findall(text.lower()) if word.isalpha()})
+    words = sorted({word for texts in TEMPLATES.values() for text in texts for word in words_of(text) if word.isalpha()})
     wanted = tb.blocks(pa.array([" ".join(words)]))
     block = next(wanted)
     hashes = tb.words(block, block.data, tb.IS_LETTER).hashes()
