@@ -21,6 +21,10 @@ from commentflow.llm import text_blocks as tb
 from commentflow.session import read_table, ship_package
 
 SIMILARITY = 0.6
+# Most that a word can weigh, and the weight of words outside the templates: as
+# much as a word in one text of a thousand.  It is fixed, so that a notice scores
+# the same in small and large collections.
+RAREST = math.log(1000)
 
 # Notices as licence authors word them, by SPDX identifier.
 TEMPLATES = {
@@ -107,7 +111,6 @@ class Templates:
 
     def __init__(self, rarity: dict[str, float]):
         self.rarity = rarity
-        self.usual = max(rarity.values(), default=1.0)
         licences = Counter(word for texts in TEMPLATES.values() for word in set(words_of(" ".join(texts))))
         self.once = {word for word, n in licences.items() if n == 1}
         self.templates = [self.template(name, words_of(text)) for name, texts in TEMPLATES.items() for text in texts]
@@ -118,7 +121,7 @@ class Templates:
     def vector(self, words: list[str]) -> dict:
         """Unit vector of the words and of the pairs of neighbours; a pair
         weighs as much as its two words."""
-        weight = {word: self.rarity.get(word, self.usual) for word in words}
+        weight = {word: min(self.rarity.get(word, RAREST), RAREST) for word in words}
         weights = {word: (1 + math.log(n)) * weight[word] for word, n in Counter(words).items()}
         weights |= {pair: (1 + math.log(n)) * (weight[pair[0]] + weight[pair[1]]) for pair, n in Counter(zip(words, words[1:])).items()}
         size = math.sqrt(sum(w * w for w in weights.values())) or 1.0
