@@ -11,6 +11,8 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ SIMILARITY = 0.6
 # much as a word in one text of a thousand.  It is fixed, so that a notice scores
 # the same in small and large collections.
 RAREST = math.log(1000)
+# Templates with more words are compared only with texts that can be similar.
+LONG = 100
 
 # Notices as licence authors word them, by SPDX identifier.
 TEMPLATES = {
@@ -44,8 +48,15 @@ TEMPLATES = {
         "Licensed under the GNU General Public License, version 2",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     ],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3"],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
@@ -53,15 +64,30 @@ TEMPLATES = {
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
     "ISC": ["Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    ],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([.-].*)?$"
 
 _CUE = re.compile(rb"licen[cs]e|permission|redistribut|public\W+domain|spdx", re.IGNORECASE)
+_ID = rb"\(*[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?\)*"
+_TAG = re.compile(rb"spdx-license-identifier:[ \t]*(" + _ID + rb"(?:[ \t]+(?:and|or|with)[ \t]+" + _ID + rb")*)", re.IGNORECASE)
+_GNU_SUFFIX = re.compile(r"\b([AL]?GPL-\d\.\d)(?:-only|-or-later|\+)", re.IGNORECASE)
 _CUE_WORD = re.compile("licen|permission|redistribut|domain|spdx")
 _TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
@@ -71,6 +97,25 @@ def words_of(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
+@cache
+def whole_licences() -> dict[str, list[str]]:
+    """Words of the full texts in ``licences``, a file for each identifier."""
+    files = (resources.files("commentflow.llm") / "licences").iterdir()
+    return {file.name.removesuffix(".txt"): words_of(file.read_text("utf-8")) for file in files if file.name.endswith(".txt")}
+
+
+def tagged(text: bytes) -> str | None:
+    """Licence in the text's first SPDX tag: an identifier, or an expression of
+    several.  GNU licences are named without "only" and "or later"."""
+    tag = _TAG.search(text)
+    if not tag:
+        return None
+    stated = _GNU_SUFFIX.sub(r"\1", tag[1].decode())
+    if stated.count("(") != stated.count(")"):
+        stated = stated.strip("()")
+    return {name.lower(): name for name in TEMPLATES}.get(stated.strip("()").lower(), stated)
+
+
 def cues(words: list[str]) -> list[tuple[int, str]]:
     """Place and kind of every word that could belong to a notice."""
     return [(at, cue[0]) for at, word in enumerate(words) if (cue := _CUE_WORD.search(word))]
@@ -113,10 +158,13 @@ class Templates:
         self.rarity = rarity
         licences = Counter(word for texts in TEMPLATES.values() for word in set(words_of(" ".join(texts))))
         self.once = {word for word, n in licences.items() if n == 1}
-        self.templates = [self.template(name, words_of(text)) for name, texts in TEMPLATES.items() for text in texts]
-
-    def template(self, name: str, words: list[str]) -> Template:
-        return Template(name, len(words), cues(words), self.once.intersection(words), self.vector(words))
+        notices = [(name, words_of(text)) for name, texts in TEMPLATES.items() for text in texts]
+        self.notices = [Template(name, len(words), cues(words), self.once.intersection(words), self.vector(words)) for name, words in notices]
+        # The first cue of each kind is enough to lay a whole licence over a text.
+        self.wholes = [
+            Template(name, len(words), [(at, kind) for kind, at in {kind: at for at, kind in reversed(cues(words))}.items()], set(), self.vector(words))
+            for name, words in whole_licences().items()
+        ]
 
     def vector(self, words: list[str]) -> dict:
         """Unit vector of the words and of the pairs of neighbours; a pair
@@ -132,22 +180,25 @@ class Templates:
 
         Compared are lines with a cue, and all runs of words as long as the
         template in which a cue stands where the template has it.  Of equal
-        cosines, the longest template's counts.
+        cosines, the longest template's counts.  An SPDX tag decides alone.
         """
         if not _CUE.search(text or b""):
             return 0.0, None
+        if stated := tagged(text):
+            return 1.0, stated
         found = (0.0, 0, "")
         for notice in notices(text):
             own = self.vector(words_of(notice))
-            found = max(found, *((t.cosine(own), t.size, t.name) for t in self.templates))
+            found = max(found, *((t.cosine(own), t.size, t.name) for t in self.notices))
         words = words_of(text.decode("utf-8", "replace"))
         places, held = cues(words), {*words, *zip(words, words[1:])}
         # No run of words comes nearer to a template than all words together.
-        reach = [(math.sqrt(sum(w * w for term, w in t.vector.items() if term in held)) + 1e-9, i) for i, t in enumerate(self.templates)]
-        for most, i in sorted(reach, reverse=True):
-            template = self.templates[i]
+        reach = [(math.sqrt(sum(w * w for term, w in t.vector.items() if term in held)) + 1e-9, t) for t in self.notices + self.wholes]
+        for most, template in sorted(reach, key=lambda entry: entry[0], reverse=True):
             if most < found[0]:
                 break
+            if template.size > LONG and most < SIMILARITY:
+                continue
             for start in sorted({max(at - place, 0) for at, kind in places for place, same in template.cues if kind == same}):
                 own = self.vector(words[start : start + template.size])
                 found = max(found, (template.cosine(own), template.size, template.name))
@@ -156,7 +207,7 @@ class Templates:
 
 def word_rarity(files: DataFrame) -> dict[str, float]:
     """Inverse document frequency, over all texts, of the templates' words."""
-    words = sorted({word for texts in TEMPLATES.values() for text in texts for word in words_of(text) if word.isalpha()})
+    words = sorted({word for known in [*(words_of(" ".join(texts)) for texts in TEMPLATES.values()), *whole_licences().values()] for word in known if word.isalpha()})
     wanted = tb.blocks(pa.array([" ".join(words)]))
     block = next(wanted)
     hashes = tb.words(block, block.data, tb.IS_LETTER).hashes()
@@ -182,7 +233,8 @@ def word_rarity(files: DataFrame) -> dict[str, float]:
 def with_licence(files: DataFrame) -> DataFrame:
     """Add the licence of every file, from ``path`` and ``text``.
 
-    ``license`` is an SPDX identifier or null, ``similarity`` the cosine (0 to
+    ``license`` is an SPDX identifier (an expression where a tag in the file
+    states one) or null, ``similarity`` the cosine (0 to
     1) of the file's best notice, and ``inherited_from`` the folder whose
     licence file decided, or null when the file's own notice did.  A file with
     a null path inherits nothing.  Where a folder has several licence files,
