@@ -8,6 +8,7 @@ where the match begins, and the run is followed to its end.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cache, cached_property
 from operator import length_hint
@@ -26,15 +27,21 @@ _FOUND = "array<struct<kind:string,start:int,end:int,secret:int>>"
 @dataclass(frozen=True)
 class Rule:
     """``head`` then one or more bytes of class ``run``; matches with fewer than
-    ``least`` run bytes are dropped, but nothing inside them matches again."""
+    ``least`` run bytes are dropped, but nothing inside them matches again.
+    Text that the regular expression ``between`` matches may precede the run."""
 
     kind: str
     head: str
     run: str
     least: int
     ignore_case: bool = False
+    between: str = ""
 
 
+# Lines such as "Proc-Type: 4,ENCRYPTED" above a key.  Line ends may be escaped,
+# as in JSON strings.
+_KEY_HEADERS = r"(?:\s|\\+[nrt])*+(?:[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+(?:\\+r)?(?:\n|\\+n)[ \t]*+)++"
+
 # Formats of credentials as their issuers document them.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 8, True),
@@ -45,7 +52,7 @@ RULES = (
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10),
     Rule("stripe", "[rs]k_live_", "[A-Za-z0-9]", 24),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]", 32),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----", r"[A-Za-z0-9+/=\s\\]", 32, between=_KEY_HEADERS),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -127,6 +134,9 @@ class Scanner:
             if start is None:
                 return None
         end, run = at + 1, self.runs[rule]
+        between = self.rules[rule].between
+        if between and (skipped := re.compile(between.encode()).match(data, at)):
+            secret = end = skipped.end()
         while end < len(data):
             piece = data[end : end + 1024]
             more = len(piece) - len(piece.lstrip(run))
