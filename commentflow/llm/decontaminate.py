@@ -31,6 +31,41 @@ TABLE_BITS = 20
 _FOUND = "array<struct<item_id:long,start:int,end:int,similarity:double>>"
 
 
+# Code points from first to last.  Scripts written without spaces: Thai, Lao,
+# Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3100, 0x312F), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+# General, Chinese and full-width punctuation, and full-width spaces.
+PUNCTUATION = ((0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x303F), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
+
+def _within(codes: np.ndarray, ranges: tuple) -> np.ndarray:
+    return reduce(np.logical_or, [(codes >= first) & (codes <= last) for first, last in ranges])
+
+
+def text_words(block: tb.Block) -> tb.Words:
+    """Words of a block in lower case.  In scripts written without spaces every
+    character is a word."""
+    data = tb.lower(block.data)
+    words = tb.words(block, data, tb.IS_WORD)
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return words
+    size = 3 + (data[lead] >= 0xF0)
+    codes = data[lead].astype(np.int64) & np.where(size == 3, 0x0F, 0x07)
+    for i in (1, 2, 3):
+        more = data[np.minimum(lead + i, len(data) - 1)] & 0x3F
+        codes = np.where(i < size, codes << 6 | more, codes)
+    gap = _within(codes, PUNCTUATION)
+    cut = gap | _within(codes, UNSPACED)
+    if not cut.any():
+        return words
+    edges = np.unique(np.concatenate([words.start, words.end, lead[cut], lead[cut] + size[cut]]))
+    start, end = edges[:-1], edges[1:]
+    word = np.searchsorted(words.start, start, "right") - 1
+    kept = (start < words.end[word]) & ~np.isin(start, lead[gap])
+    return tb.Words(words.doc[word[kept]], start[kept], end[kept], words.sums)
+
+
 def shingles(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Hash of every run of ``size`` word hashes."""
     total = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
@@ -57,14 +92,17 @@ class ItemIndex:
 
     def __init__(self, ids: list[int | None], texts: list[str | None]):
         self.ids, self.shingles = [], []
+        brief: dict[int, list[tuple[int, int | None]]] = {}
         for block in tb.blocks(pa.array(texts, pa.string())):
-            words = tb.words(block, tb.lower(block.data), tb.IS_WORD)
+            words = text_words(block)
             cuts = np.searchsorted(words.doc, np.arange(len(block.starts) + 1))
             hashes = words.hashes()
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b - a >= SHINGLE_WORDS:
                     self.ids.append(ids[block.first + i])
                     self.shingles.append(shingles(hashes[a:b]))
+                elif b > a:
+                    brief.setdefault(int(b - a), []).append((int(shingles(hashes[a:b], b - a)[0]), ids[block.first + i]))
         self.sizes = np.array([len(x) for x in self.shingles], np.int64)
         self.weights = [Counter(x.tolist()) for x in self.shingles]
         values = np.concatenate([*self.shingles, np.zeros(0, np.uint64)])
@@ -78,6 +116,12 @@ class ItemIndex:
         self.table[self.values & np.uint64((1 << TABLE_BITS) - 1)] = True
         self.prints = simhashes(values, np.cumsum(self.sizes) - self.sizes, self.sizes)
         self.near = [self._neighbours(shift, bits) for shift, bits in self._blocks()]
+        # Items shorter than a shingle: by number of words, each one's hash and number.
+        self.brief = {}
+        for size, entries in brief.items():
+            entries.sort(key=lambda entry: entry[0])
+            self.brief[size] = np.array([value for value, _ in entries], np.uint64), len(self.ids)
+            self.ids += [item for _, item in entries]
 
     @staticmethod
     def _blocks():
@@ -113,8 +157,12 @@ class ItemIndex:
         """Per text, the best window of each item found in it."""
         found: list[dict] = [{} for _ in range(len(texts))]
         for block in tb.blocks(texts) if self.ids else ():
-            words = tb.words(block, tb.lower(block.data), tb.IS_WORD)
-            values = shingles(words.hashes())
+            words = text_words(block)
+            hashes = words.hashes()
+            self._find_brief(block, words, hashes, found)
+            values = shingles(hashes)
+            if not len(self.values):
+                continue
             hit = np.flatnonzero(self.table[values & np.uint64((1 << TABLE_BITS) - 1)])
             place = np.minimum(np.searchsorted(self.values, values[hit]), len(self.values) - 1)
             same = self.values[place] == values[hit]
@@ -134,6 +182,21 @@ class ItemIndex:
         by_place = [sorted(text.items(), key=lambda entry: (entry[1]["start"], entry[0])) for text in found]
         return [[{"item_id": self.ids[item], **best} for item, best in text] for text in by_place]
 
+    def _find_brief(self, block, words, hashes, found) -> None:
+        """Add the first place of every item that is shorter than a shingle."""
+        for size, (known, number) in self.brief.items():
+            values = shingles(hashes, size)
+            low = np.searchsorted(known, values)
+            at = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == values)
+            at = at[words.doc[at] == words.doc[at + size - 1]]
+            _, first = np.unique(words.doc[at] * len(known) + low[at], return_index=True)
+            for place in at[first].tolist():
+                doc, begin, end = int(words.doc[place]), words.start[place], words.end[place + size - 1]
+                before = _characters(block.data[block.starts[doc] : begin])
+                span = {"start": before, "end": before + _characters(block.data[begin:end]), "similarity": 1.0}
+                for item in range(int(low[place]), int(np.searchsorted(known, values[place], "right"))):
+                    found[block.first + doc][number + item] = span
+
     def _verify(self, block, words, values, start, size, found) -> None:
         window, item = self.within_radius(simhashes(values, start, size))
         for w, i in zip(window.tolist(), item.tolist()):
@@ -178,8 +241,8 @@ def with_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     An entry holds item_id, the code points start to end (exclusive) of the
     most similar window, and its similarity, 0.8 or more.  Null and empty texts
-    hold none.  Items under five words have no shingle and are never found.
-    An old ``passages`` column is replaced.  Large benchmarks are searched in
+    hold none.  Items under five words are found where all their words follow
+    each other.  An old ``passages`` column is replaced.  Large benchmarks are searched in
     several passes, each with ``PASS_CHARS`` characters of items or about that.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").isNotNull())

@@ -99,3 +99,18 @@ def test_benchmark_passages(spark):
     span = found[0]["passages"][0]
     assert rows[0][1][span["start"] : span["end"]].lower() == " ".join(item[0]) and span["similarity"] == 1
     assert decontaminate.with_passages(docs, items.limit(0)).where("size(passages) > 0").count() == 0
+
+
+def test_short_items_and_items_written_without_spaces(spark):
+    chinese = "下列哪一项不是可再生能源？请选择最合适的答案，并说明理由。"
+    thai = "ข้อใดต่อไปนี้ไม่ใช่พลังงานหมุนเวียน"
+    items = spark.createDataFrame([(1, "Capital of France?"), (2, chinese), (3, thai), (4, "氷点下"), (5, "capital of france"), (6, "?!")], "item_id long, text string")
+    rows = [
+        (1, "Name the capital\nof France, please"), (2, "今天我们做练习。" + chinese.replace("，", " ") + "谢谢大家"), (3, "é " + thai + " ครับ"), (4, "昨日は氷点下だった"),
+        (5, "the capital"), (6, "of France"), (7, "今天天气很好，我们去公园散步。"), (8, None), (9, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: row["passages"] for row in decontaminate.with_passages(docs, items).collect()}
+    assert {i: sorted(p["item_id"] for p in passages) for i, passages in found.items() if passages} == {1: [1, 5], 2: [2], 3: [3], 4: [4]}
+    assert (found[1][0]["start"], found[1][0]["end"]) == (9, 26) and (found[4][0]["start"], found[4][0]["end"]) == (3, 6)
+    assert (found[3][0]["start"], found[3][0]["end"], found[3][0]["similarity"]) == (2, 2 + len(thai), 1.0)
