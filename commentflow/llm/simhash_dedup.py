@@ -123,6 +123,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     return signed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of every group of near duplicates: the one with the smallest
+    ``doc_id``, or any where no row has an id.
+
+    Rows are told apart even if they share an id or are equal.
+    """
+    workspace(documents.sparkSession)
+    rows = with_fingerprint(documents.select(F.struct(*documents.columns).alias("row"), "text"), shingle_words).drop("text")
+    rows = rows.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "number")
+    groups = rows.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    components = smallest_reachable(linked_fingerprints(groups.select("fingerprint", F.col("fingerprint").alias("id")), max_bits), "id_a", "id_b")
+    named = groups.join(components, groups["fingerprint"] == components["node"], "left")
+    kept = named.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles and four
     bits.  Columns: doc_id, fingerprint (16 hex digits), component_id."""

@@ -14,3 +14,11 @@ def test_stages_keep_the_columns_and_only_shrink(spark, sf001):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == before
     assert corpus_pipeline.run(spark, sf001).count() == packed.count()
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark, sf001):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(300)) for name in ("a", "b", "c"))
+    rows = [(1, first), (1, first), (2, first + " end"), (None, second), (None, second), (2, third), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_copy(spark, docs, sf001).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (None, second), (2, third)], key=str)
