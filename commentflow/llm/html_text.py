@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -34,15 +35,24 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-SIDE_TAGS = frozenset("nav footer aside form menu dialog button select fieldset".split())
+SIDE_TAGS = frozenset("nav footer aside menu dialog button select fieldset".split())
 SIDE_NAMES = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer
     disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notification popup promo promotion
     related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Parts whose articles are other people's or other pages'.
+FOREIGN_NAMES = frozenset("comment comments disqus replies respond related".split())
+# Last parts of a name that say nothing about the content ("comments-area").
+NEUTRAL_PARTS = frozenset(
+    """area articles author bar block body box button buttons container content form group header icons inner item items left links list
+    main outer panel posts right section text title top bottom thread wrap wrapper""".split()
+)
+# First parts of names that describe the page ("has-sidebar").
+STATE_PARTS = frozenset("has with no without is show hide".split())
 ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
 
-SIDE, PLAIN, ARTICLE = -1, 0, 1
+FOREIGN, SIDE, PLAIN, ARTICLE = -2, -1, 0, 1
 
 # Blocks of example pages in page order; a page per line, a block as
 # place/words/linked words, with + for article text.  Places: s side parts,
@@ -67,14 +77,33 @@ p/2/2 p/3/3 p/2/2 p/1/1
 """
 
 
+def _subject(name: str) -> str:
+    """What a class name or id is about: "comments" for "post-comments-area"."""
+    parts = re.findall("[a-z]+", name)
+    while len(parts) > 1 and parts[-1] in NEUTRAL_PARTS:
+        parts.pop()
+    return parts[-1] if parts and parts[0] not in STATE_PARTS else ""
+
+
 def _place(tag: str, attributes: str, outer: int) -> int:
-    """Part of the page that an element opens, given the part around it."""
-    names = set(re.split(r"[^a-z]+", " ".join(_ATTRIBUTE.findall(attributes)).lower())) if attributes else set()
+    """Part of the page that an element opens, given the part around it.
+
+    An article element inside a side part is article text again, unless the
+    part holds comments or related pages.
+    """
+    names, subjects = set(), set()
+    if attributes:
+        given = " ".join(_ATTRIBUTE.findall(attributes)).lower()
+        names, subjects = set(re.split(r"[^a-z]+", given)), set(map(_subject, re.split(r"[\s\"']+", given)))
     if tag == "main":
         return ARTICLE
     if tag in ("html", "body"):
         return outer
-    if tag in SIDE_TAGS or names & SIDE_NAMES or outer == SIDE or (tag == "header" and outer != ARTICLE):
+    if outer == FOREIGN or subjects & FOREIGN_NAMES:
+        return FOREIGN
+    if tag == "article" and not subjects & SIDE_NAMES:
+        return ARTICLE
+    if tag in SIDE_TAGS or subjects & SIDE_NAMES or outer == SIDE or (tag == "header" and outer != ARTICLE):
         return SIDE
     return ARTICLE if tag in ARTICLE_TAGS or names & ARTICLE_NAMES else outer
 
@@ -84,16 +113,19 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 
     Character references are decoded and white space within a block becomes
     one space.  A line break counts as white space, other inline markup as
-    nothing.  Markup left open at the end of a page ends there.
+    nothing.  Markup left open at the end of a page ends there.  A form is a
+    side part unless it holds an article or most of the page's words.
     """
     blocks, parts, at, link, linked = [], [], 0, False, 0
     stack, place = [], PLAIN
+    forms, opened, around = [], None, set()
 
     def close() -> None:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), place))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), max(place, SIDE)))
+            forms.append(opened)
         parts.clear()
         linked = 0
 
@@ -112,6 +144,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             close()
             link = False
             if mark[2]:
+                if tag == "form":
+                    opened = None
                 if any(name == tag for name, _ in stack):
                     while stack:
                         name, place = stack.pop()
@@ -120,9 +154,17 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             elif tag not in VOID and tag not in ("p", "li", "tr", "td", "th", "dt", "dd", "option") or "=" in mark[4] and tag not in VOID:
                 stack.append((tag, place))
                 place = _place(tag, mark[4], place)
+                if tag == "form" and opened is None:
+                    opened = mark.start()
+                elif tag in ARTICLE_TAGS and place == ARTICLE:
+                    around.add(opened)
     parts.append(page[at:])
     close()
-    return blocks
+    inside = Counter()
+    for form, block in zip(forms, blocks):
+        inside[form] += block[1]
+    side = {form for form, words in inside.items() if form is not None and form not in around and 2 * words <= inside.total()}
+    return [(*block[:3], SIDE) if form in side else block for form, block in zip(forms, blocks)]
 
 
 def block_features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
