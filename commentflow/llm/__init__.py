@@ -14,4 +14,7 @@ models are trained here from labelled rows.
 * ``embedding_dedup``  near-equal vectors
 * ``license_scan``     licences of files and the folders above them
 * ``simhash_dedup``    documents with nearly equal fingerprints
+* ``exact_dedup``      equal documents, told apart step by step
+* ``whitening``        uncorrelated vector components of variance one
+* ``vector_codes``     vectors as a few bytes
 """
