@@ -26,3 +26,15 @@ def spread(df: DataFrame) -> DataFrame:
     if estimated_bytes(df) < cores * SMALL_BYTES_PER_CORE:
         return df.repartition(cores)
     return df
+
+
+def dealt_out(df: DataFrame) -> DataFrame:
+    """Rows dealt evenly to all tasks, before a step that costs far more per
+    row than a shuffle does.
+
+    How many partitions arrive is not known: Spark merges the small output of a
+    join, for instance, into one.  The number is therefore set here, at every
+    size: ``spark.sql.shuffle.partitions``, and one for each core at least.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))

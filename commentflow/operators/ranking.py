@@ -23,6 +23,23 @@ def with_tiebreak(df: DataFrame, name: str = "_tb") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def range_sorted(df: DataFrame, keys: list, partitions: int) -> DataFrame:
+    """``df`` sorted over all tasks by ``keys`` and checkpointed, with the task of
+    each row as ``_pid`` and an ascending position as ``_pos``."""
+    # The range bounds come from a sample of the input, so the input is
+    # kept for the two passes (sample, then partition) instead of computed twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return (
+            source.repartitionByRange(partitions, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id())
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
+
+
 def exact_rank(df: DataFrame, order: list, group: list | None = None,
                rank_col: str = "_rank", partitions: int | None = None,
                total_col: str | None = None, max_groups: int | None = None) -> DataFrame:
@@ -39,18 +56,7 @@ def exact_rank(df: DataFrame, order: list, group: list | None = None,
     group = list(group or [])
     keys = [F.col(g) for g in group] + [c if isinstance(c, Column) else F.col(c) for c in order]
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range bounds come from a sample of the input, so the input is
-    # kept for the two passes (sample, then partition) instead of computed twice.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = (
-            source.repartitionByRange(n_parts, *keys)
-            .sortWithinPartitions(*keys)
-            .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_pos", F.monotonically_increasing_id())
-        ).checkpoint(eager=True)
-    finally:
-        source.unpersist()
+    ranged = range_sorted(df, keys, n_parts)
     counts = ranged.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

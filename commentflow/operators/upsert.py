@@ -6,69 +6,56 @@ surrogate id; a retraction removes the earliest-inserted live row whose
 ``(comment_text, labels)`` equals the image, nulls equal -- an error when
 none is live.
 
-Per image, removals are first-in first-out, so after ``R`` retractions the
-removed rows are exactly the first ``R`` inserts, and the changes are valid
-when the k-th retraction comes after the k-th insert, for every k.  Both
-need only the rank of each insert and each retraction among its image's
-changes of the same kind.  Those ranks come from ``exact_rank``, which
-range-partitions on (image, log order): even an image copied millions of
-times is spread over many tasks.  The validity check is then a one-to-one
-join on (image, k), and liveness a comparison with a per-image count, so no
-step gathers one image's changes into one task.
+Per image, removals are first-in first-out, so the k-th retraction removes the
+k-th insert.  Both are numbered by ``exact_rank``, which range-partitions on
+(image, log order), and then meet in a join on (image, k).  No two rows of a
+side share that key, so even an image copied millions of times is spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentflow.operators.ranking import exact_rank
 
+NO_MATCH = "a retraction matches no live row with its image"
 
-def image_key(text_col: str = "comment_text", label_col: str = "labels"):
-    """Columns identifying an image, nulls equal: a text digest plus flags.
 
-    SHA-256 keeps long texts out of the shuffle keys."""
-    return [
-        F.col(text_col).isNull().alias("_tnull"),
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("_tkey"),
-        F.col(label_col).isNull().alias("_lnull"),
-        F.coalesce(F.col(label_col), F.lit(0)).alias("_lkey"),
-    ]
+def image_digest(text_col: str = "comment_text", label_col: str = "labels") -> Column:
+    """A digest of an image: equal images, nulls included, have equal ones."""
+    text = F.coalesce(F.concat(F.lit("="), text_col), F.lit(""))
+    return F.sha2(F.concat(F.coalesce(F.col(label_col).cast("string"), F.lit("null")), F.lit(":"), text), 256)
 
 
-# Never null, so equi-joins on the key keep rows with null texts or labels.
-KEY = ["_tnull", "_tkey", "_lnull", "_lkey"]
+def paired(changes: DataFrame) -> DataFrame:
+    """Inserts beside the retractions of the same rank within their image.
+
+    ``changes`` has ``image``, ``change`` ('insert'/'retract'), ``lsn``, ``seq``
+    (order within a record) and, where records have them, ``partition`` and
+    ``offset``.  Returns the structs ``insert`` and ``retract``, each null where
+    the other has no partner, and ``ended``: whether the retraction comes after
+    the insert and so removes it.
+    """
+    tie = [c for c in ("partition", "offset") if c in changes.columns]
+    rows = changes.select("image", "change", F.struct("lsn", "seq", *tie).alias("order"), F.struct(*changes.columns).alias("row"))
+    ranked = exact_rank(rows, ["order"], group=["image", "change"], rank_col="k")
+    inserts, retracts = (
+        ranked.where(F.col("change") == kind).select("image", "k", "order", F.col("row").alias(kind)) for kind in ("insert", "retract"))
+    both = inserts.alias("i").join(retracts.alias("r"), ["image", "k"], "full")
+    return both.select("insert", "retract", F.coalesce(F.col("i.order") < F.col("r.order"), F.lit(False)).alias("ended"))
 
 
 def apply_changes(changes: DataFrame) -> DataFrame:
     """Live rows after all changes.
 
-    ``changes`` has ``change`` ('insert'/'retract'), ``lsn``, ``seq`` (order
-    within a record) and, for inserts, the columns to keep: everything else
-    is carried through.  Returns the live insert rows (without helper
-    columns).  Fails the job when a retraction matches no live row.
+    ``changes`` has ``change``, ``lsn``, ``seq``, ``comment_text`` and ``labels``;
+    everything else is carried through.  Returns the live insert rows without
+    ``change`` and ``seq``.  Fails the job when a retraction matches no live row.
     """
-    carried = [c for c in changes.columns if c not in ("change", "seq")]
-    tie = [c for c in ("partition", "offset") if c in carried]
-    ev = changes.select(*carried, "change", "seq", *image_key(),
-                        F.struct("lsn", "seq", *tie).alias("_order"))
-    ranked = exact_rank(ev, ["_order"], group=KEY + ["change"], rank_col="_k", total_col="_n")
-    inserts = ranked.where(F.col("change") == "insert")
-    retracts = ranked.where(F.col("change") == "retract")
-
-    # k-th retraction pairs with the k-th insert, which must precede it.
-    pairs = retracts.select(*KEY, "_k", F.col("_order").alias("_ret_order")).join(
-        inserts.select(*KEY, "_k", F.col("_order").alias("_ins_order")), KEY + ["_k"], "left")
-    valid = F.col("_ins_order").isNotNull() & (F.col("_ins_order") < F.col("_ret_order"))
-    checked = pairs.where(
-        F.when(valid, F.lit(False)).otherwise(
-            F.raise_error(F.lit("a retraction matches no live row with its image"))))
-    retracted = retracts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_r"))
-    live = (inserts.join(retracted, KEY, "left")
-            .where(F.col("_k") > F.coalesce(F.col("_r"), F.lit(0))))
-    # The check yields no rows, or fails the job.  It is a branch of the
-    # result so that it always runs, even when no insert is live.
-    types = {f.name: f.dataType for f in changes.schema.fields}
-    never = checked.select(*[F.lit(None).cast(types[c]).alias(c) for c in carried])
-    return live.select(*carried).unionByName(never)
+    pairs = paired(changes.withColumn("image", image_digest()))
+    # One condition checks and selects, so the check can't be optimized away.
+    unmatched = F.col("retract").isNotNull() & ~F.col("ended")
+    live = pairs.where(F.when(unmatched, F.raise_error(F.lit(NO_MATCH)).cast("boolean")).otherwise(F.col("retract").isNull()))
+    return live.select(*[F.col("insert")[c].alias(c) for c in changes.columns if c not in ("change", "seq")])

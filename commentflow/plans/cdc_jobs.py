@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.functions.ids import record_id
+from commentflow.operators.history import versions
 from commentflow.operators.upsert import apply_changes
-from commentflow.session import read_table
+from commentflow.session import read_table, run_folder
 from commentflow.sources import changes as ch
+from commentflow.streaming import change_stream as cs
+from commentflow.streaming.keyed_table import KeyedTable
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +39,17 @@ def mirrored_rows(records: DataFrame) -> DataFrame:
                                   "lsn", "change", "seq"))
 
 
-def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table keyed by id that mirrors the source after every change."""
-    return mirrored_rows(_records(spark, tables_dir)).select(
-        "partition", "offset", "id", "comment_text", "labels")
+def comment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each source comment, with the time it was valid."""
+    return versions(ch.decode(_records(spark, tables_dir))).drop("topic", "first_topic")
+
+
+def keyed_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The table keyed by id that mirrors the source after every change.
+
+    The table is stored under ``root``; a rerun applies only new records to it.
+    """
+    root = root or run_folder(spark, "keyed_upsert")
+    table = KeyedTable(spark, f"{root}/table", cs.MIRROR_COLUMNS)
+    cs.start_table(cs.file_source(spark, tables_dir, "comment_changes"), table, root).awaitTermination()
+    return table.live().select("partition", "offset", "id", "comment_text", "labels")

@@ -16,18 +16,20 @@ from commentflow.streaming import alert_stream as ast
 from commentflow.streaming import change_stream as cs
 
 
-def stream_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, tables_dir: str, root: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Every distinct record of the change topic, read as a stream."""
     root = root or run_folder(spark, "stream_source")
-    cs.run_source(cs.file_source(spark, tables_dir, "comment_changes"), root)
+    cs.start_source(cs.file_source(spark, tables_dir, "comment_changes", max_files_per_trigger), root).awaitTermination()
     return cs.read_records(spark, root)
 
 
-def stream_tokenize(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_tokenize(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The stream staging table kept from the change topic."""
     root = root or run_folder(spark, "stream_tokenize")
     vocab = load_vocab(read_table(spark, tables_dir, "wordpiece_vocab"))
-    cs.run_tokenize(cs.file_source(spark, tables_dir, "comment_changes"), root, vocab)
+    cs.start_tokenize(cs.file_source(spark, tables_dir, "comment_changes", max_files_per_trigger), root, vocab).awaitTermination()
     return cs.read_staging(spark, root)
 
 

@@ -108,3 +108,9 @@ def committed_versions(spark: SparkSession, root: str, name: str = "version") ->
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

@@ -1,32 +1,34 @@
 """The continuous change-stream jobs.
 
-``stream_source`` keeps every distinct raw record of the change topic.
-``stream_tokenize`` keeps the stream staging table as a change log: each
-micro-batch is decoded, its inserted comments tokenized, and its changes
-appended; the keyed table applies inserts and retractions by image (see
-``operators.upsert``) over the latest compacted base plus the later log.
-Both run as ``foreachBatch`` sinks over versioned folders, so a replayed
-micro-batch changes nothing and a restart resumes from the checkpoint.
-The source here is the topic's records in Parquet (the same columns a Kafka
-source gives); with the Kafka connector, ``kafka_source`` reads the topic
-from its earliest offsets.
+``start_source`` keeps every distinct raw record of the change topic.
+``start_tokenize`` keeps the stream staging table: each micro-batch is decoded,
+its inserted comments tokenized, and its changes applied to the stored table
+(see ``streaming.keyed_table``).  Both are ``foreachBatch`` sinks over versioned
+folders, so a replayed micro-batch changes nothing and a restart resumes from
+the checkpoint.  The source here is the topic's records in Parquet (the same
+columns a Kafka source gives); with the Kafka connector, ``kafka_source`` reads
+the topic from its earliest offsets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from commentflow.functions.array_text import array_to_json_text
 from commentflow.functions.ids import record_id
+from commentflow.operators.partitioning import dealt_out
 from commentflow.operators.tokenize import ones_like, token_ids_column
-from commentflow.operators.upsert import apply_changes
+from commentflow.operators.upsert import image_digest
 from commentflow.sources import changes as ch
+from commentflow.streaming import offsets as of
 from commentflow.streaming import versioned as vs
+from commentflow.streaming.keyed_table import KeyedTable
 
 RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value string"
-LIVE_SCHEMA = ("partition int, offset bigint, id string, comment_text string, labels bigint, "
-               "lsn bigint, input_ids array<int>")
 
 
 def file_source(spark: SparkSession, folder: str, table: str,
@@ -62,44 +64,46 @@ def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
                     F.col("value").cast("string").alias("value")))
 
 
-def _new_records(batch: DataFrame, seen_root: str, name: str) -> DataFrame:
-    """Records of this micro-batch not applied by an earlier one.
-
-    A topic partition is replayed from some offset on, so only earlier
-    records at or after this batch's lowest offset per partition can repeat
-    it; the seen keys are filtered to those (one bound per partition,
-    broadcast) before the anti-join, instead of joining all history.
-    """
+def _unapplied(batch: DataFrame, applied_root: str, name: str) -> DataFrame:
+    """Each record of this micro-batch once, without those of earlier ones."""
     spark = batch.sparkSession
-    new = batch.select("topic", "partition", "offset", "timestamp", "value").dropDuplicates(ch.RECORD_KEY)
-    earlier = [v for v in vs.committed_versions(spark, seen_root) if v < name]
-    if earlier:
-        lows = new.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
-        seen = spark.read.schema("topic string, partition int, offset bigint").parquet(
-            *[f"{seen_root}/version={v}" for v in earlier])
-        seen = (seen.join(F.broadcast(lows), ["topic", "partition"])
-                .where(F.col("offset") >= F.col("_low")).drop("_low"))
-        new = new.join(seen, ch.RECORD_KEY, "left_anti")
-    return new
-
-
-def run_source(stream: DataFrame, root: str) -> None:
-    """Keep every distinct record under ``root/records`` (availableNow run)."""
-    records_root = f"{root}/records"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        name = vs.version_name(batch_id)
-        batch = batch.persist()
+    applied = vs.read_version(spark, applied_root, vs.latest_before(spark, applied_root, name), of.RANGES)
+    return of.unapplied(ch.distinct_records(batch), applied)
+
+
+def _note_applied(records: DataFrame, ranges: vs.Written, name: str) -> None:
+    spark = records.sparkSession
+    before = vs.read_version(spark, ranges.root, vs.latest_before(spark, ranges.root, name), of.RANGES)
+    ranges.write(of.joined_up(before.unionByName(of.ranges_of(records))).coalesce(1), name)
+    ranges.remove_except(set())
+
+
+def _start(stream: DataFrame, sink: Callable[[DataFrame, str], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # it is read for the result and for its offsets
         try:
-            new = _new_records(batch, records_root, name)
-            vs.write_version(new, records_root, name)
+            sink(batch, vs.version_name(batch_id))
         finally:
             batch.unpersist()
 
-    q = (stream.writeStream.foreachBatch(sink)
-         .option("checkpointLocation", f"{root}/_checkpoint_source")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    return (stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_source(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every distinct record under ``root/records``.
+
+    The query ends when all available records are read; with a trigger like
+    ``{"processingTime": "1 minute"}`` it runs until stopped.
+    """
+    ranges = vs.Written(stream.sparkSession, f"{root}/applied")
+
+    def sink(batch: DataFrame, name: str) -> None:
+        new = _unapplied(batch, ranges.root, name).select("topic", "partition", "offset", "timestamp", "value")
+        vs.write_version(new, f"{root}/records", name)
+        _note_applied(batch, ranges, name)
+
+    return _start(stream, sink, f"{root}/_checkpoint_source", trigger)
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -110,80 +114,50 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
         *[f"{root}/records/version={v}" for v in versions])
 
 
-CHANGE_SCHEMA = ("partition int, offset bigint, id string, comment_text string, labels bigint, "
-                 "lsn bigint, input_ids array<int>, change string, seq int")
+POSITION_COLUMNS = ("image string, change string, seq int, lsn bigint, partition int, offset bigint, "
+                    "source_ts timestamp, id string, labels bigint")
+STAGING_COLUMNS = POSITION_COLUMNS + ", input_ids string, attention_mask string"
+MIRROR_COLUMNS = POSITION_COLUMNS + ", comment_text string"
 
 
-def run_tokenize(stream: DataFrame, root: str, vocab: dict, max_length: int = 512) -> None:
-    """Keep the tokenized change log of the source table under ``root``.
+def keyed_changes(records: DataFrame) -> DataFrame:
+    """Decoded changes with the digest of their image and, for inserts, an id."""
+    return ch.decode(records).withColumns({
+        "image": image_digest(),
+        "id": F.when(F.col("change") == "insert", record_id(F.col("topic"), F.col("partition"), F.col("offset"))),
+    })
 
-    Each micro-batch appends only its own decoded changes, with inserted
-    comments tokenized and their ids assigned, as version ``N`` of the log;
-    its cost does not grow with the table.  ``read_staging`` derives the
-    keyed table from the log, and ``compact`` folds the log into a base.
-    """
-    spark = stream.sparkSession
-    log_root, seen_root = f"{root}/changes", f"{root}/seen"
-    token_ids = token_ids_column(spark, vocab, max_length)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        name = vs.version_name(batch_id)
-        # The micro-batch is read twice (changes, seen keys); keep it.
-        batch = batch.persist()
-        try:
-            _append_changes(batch, name)
-        finally:
-            batch.unpersist()
 
-    def _append_changes(batch: DataFrame, name: str) -> None:
-        new = _new_records(batch, seen_root, name)
-        changes = ch.decode(new)
-        ids = F.when(F.col("change") == "insert",
-                     token_ids(F.coalesce(F.col("comment_text"), F.lit(""))))
-        out = changes.withColumn("input_ids", ids).withColumn(
-            "id", F.when(F.col("change") == "insert",
-                         record_id(F.col("topic"), F.col("partition"), F.col("offset"))))
-        cols = [c.split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
-        vs.write_version(out.select(*cols), log_root, name)
-        vs.write_version(new.select(*ch.RECORD_KEY).sortWithinPartitions(*ch.RECORD_KEY),
-                         seen_root, name)
-
-    q = (stream.writeStream.foreachBatch(sink)
-         .option("checkpointLocation", f"{root}/_checkpoint_tokenize")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def _live(spark: SparkSession, root: str) -> DataFrame:
-    """Live rows: the latest base plus every logged change after it."""
-    base_root, log_root = f"{root}/base", f"{root}/changes"
-    base_name = vs.latest(spark, base_root)
-    base = vs.read_version(spark, base_root, base_name, LIVE_SCHEMA)
-    later = [v for v in vs.committed_versions(spark, log_root) if base_name is None or v > base_name]
-    if later:
-        changes = spark.read.schema(CHANGE_SCHEMA).parquet(*[f"{log_root}/version={v}" for v in later])
-    else:
-        changes = spark.createDataFrame([], CHANGE_SCHEMA)
-    cols = [c.split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
-    rows = base.withColumn("change", F.lit("insert")).withColumn("seq", F.lit(1)).select(*cols)
-    return apply_changes(rows.unionByName(changes.select(*cols))).select(
-        *[c.split(" ")[0] for c in LIVE_SCHEMA.split(", ")])
-
-
-def compact(spark: SparkSession, root: str) -> None:
-    """Fold the change log into a new base version (a separate batch job);
-    later reads start from it.  Rerunning it rewrites the same version."""
-    log_versions = vs.committed_versions(spark, f"{root}/changes")
-    if not log_versions:
-        return
-    vs.write_version(_live(spark, root), f"{root}/base", log_versions[-1])
+def start_table(stream: DataFrame, table: KeyedTable, root: str, as_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``table`` equal to the source table; ``as_rows`` gives changes the
+    table's own columns.  Ends or runs on as ``start_source`` does."""
+    ranges = vs.Written(stream.sparkSession, f"{root}/applied")
+
+    def sink(batch: DataFrame, name: str) -> None:
+        table.apply(as_rows(keyed_changes(_unapplied(batch, ranges.root, name))), name)
+        _note_applied(batch, ranges, name)
+
+    return _start(stream, sink, f"{root}/_checkpoint", trigger)
+
+
+def staging_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stream staging table; ``live`` gives its rows."""
+    return KeyedTable(spark, f"{root}/streaming", STAGING_COLUMNS)
+
+
+def start_tokenize(stream: DataFrame, root: str, vocab: dict, max_length: int = 512, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the tokenized stream staging table under ``root``."""
+    token_ids = token_ids_column(stream.sparkSession, vocab, max_length)
+
+    def tokenized(changes: DataFrame) -> DataFrame:
+        ids = F.when(F.col("change") == "insert", token_ids(F.coalesce(F.col("comment_text"), F.lit(""))))
+        return dealt_out(changes).withColumn("ids", ids).withColumns({
+            "input_ids": array_to_json_text(F.col("ids")), "attention_mask": array_to_json_text(ones_like(F.col("ids")))})
+
+    return start_table(stream, staging_table(stream.sparkSession, root), root, tokenized, trigger)
 
 
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
     """The stream staging table: ``id, labels, input_ids, attention_mask`` as JSON text."""
-    live = _live(spark, root)
-    return live.select(
-        "id", "labels",
-        array_to_json_text(F.col("input_ids")).alias("input_ids"),
-        array_to_json_text(ones_like(F.col("input_ids"))).alias("attention_mask"),
-    )
+    return staging_table(spark, root).live().select("id", "labels", "input_ids", "attention_mask")

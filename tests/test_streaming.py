@@ -1,5 +1,8 @@
+import pytest
+
 from commentflow.plans import alert_jobs, cdc_jobs, stream_jobs
 from commentflow.session import run_folder
+from commentflow.streaming import change_stream
 
 
 def test_stream_mirror_equals_batch_and_survives_rerun(spark, sf001):
@@ -27,15 +30,101 @@ def test_alert_stream_equals_the_batch_rules(spark, sf001):
     assert stream_jobs.alerts_stream(spark, sf001, root).count() == streamed.count()
 
 
-def test_compaction_keeps_the_table(spark, sf001):
-    from commentflow.streaming import change_stream as cs
+def _arrivals(sf001, folder, order):
+    """The change topic as one file for each list of rows that ``order`` gives."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf001}/comment_changes.parquet")
+    os.makedirs(folder)
+    for i, rows in enumerate(order(table)):
+        path = f"{folder}/comment_changes-{i:04d}.parquet"
+        pq.write_table(table.take(rows), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    pq.write_table(pq.read_table(f"{sf001}/wordpiece_vocab.parquet"), f"{folder}/wordpiece_vocab.parquet")
+
+
+def _by_time_with_repeats(table):
+    rows = sorted(range(table.num_rows), key=lambda i: table["timestamp"][i].as_py())
+    chunk = -(-len(rows) // 5)
+    return [rows[max(0, i * chunk - 20):(i + 1) * chunk] for i in range(5)]
+
+
+def _by_partition(table):
+    """Partitions one after the other, so most retractions come before their rows."""
+    parts = table["partition"].to_pylist()
+    return [[i for i, p in enumerate(parts) if p == part] for part in sorted(set(parts), reverse=True)]
+
+
+@pytest.mark.parametrize("order, per_bucket", [(_by_time_with_repeats, 1_000_000), (_by_time_with_repeats, 40), (_by_partition, 40)])
+def test_stored_table_equals_the_batch_whatever_arrives_when(spark, sf001, tmp_folder, monkeypatch, order, per_bucket):
+    from commentflow.streaming import keyed_table
+
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", per_bucket)
+    folder = f"{tmp_folder}/changes-{order.__name__}-{per_bucket}"
+    _arrivals(sf001, folder, order)
+    # Partitions that follow each other are hours apart in source time.
+    monkeypatch.setattr(keyed_table, "LATENESS", "1 day")
+    streamed = stream_jobs.stream_tokenize(spark, folder, run_folder(spark, "test_arrivals"), max_files_per_trigger=1)
+    whole = stream_jobs.stream_tokenize(spark, sf001)
+    batch = cdc_jobs.keyed_upsert(spark, sf001)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
+    assert sorted(r.id for r in streamed.collect()) == sorted(r.id for r in batch.collect())
+
+
+def test_only_touched_buckets_are_rewritten(spark, monkeypatch):
+    import datetime as dt
+
+    from commentflow.streaming import keyed_table, versioned
+
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 10)
+    columns = change_stream.MIRROR_COLUMNS
+    table = keyed_table.KeyedTable(spark, run_folder(spark, "test_buckets"), columns)
+
+    def change(n, kind, text, hour):
+        return (text, kind, 1, n, 0, n, dt.datetime(2026, 1, 1, hour), f"id{n}", 0, text)
+
+    def apply(version, *changes):
+        table.apply(spark.createDataFrame(changes, columns), versioned.version_name(version))
+        index = versioned.read_version(spark, table.index.root, versioned.version_name(version), keyed_table.INDEX)
+        return sorted(r.id for r in table.live().collect()), {r.version for r in index.collect()}, sum(r.rows for r in index.collect())
+
+    everything = [f"id{n}" for n in range(100)]
+    ids, versions, _ = apply(0, *[change(n, "insert", f"text {n}", 1) for n in range(100)])
+    assert ids == sorted(everything) and len(versions) == 1
+    ids, versions, rows = apply(1, change(100, "retract", "text 7", 1))
+    assert ids == sorted(set(everything) - {"id7"}) and len(versions) == 2 and rows == 101
+    # Two hours later the pair is settled and leaves the table.
+    ids, versions, rows = apply(2, change(101, "insert", "text 7", 3))
+    assert ids == sorted(set(everything) - {"id7"} | {"id101"}) and rows == 100
+    assert apply(3) == (ids, versions, rows)
+    with pytest.raises(Exception, match="matches no live row"):
+        apply(4, change(102, "retract", "never inserted", 3))
+
+
+def test_offset_ranges(spark):
+    from commentflow.streaming import offsets
+
+    points = [("t", 0, o) for o in [*range(0, 5000), *range(5002, 9000), 9001]] + [("t", 1, 3), ("t", 1, 3)]
+    records = spark.createDataFrame(points, "topic string, partition int, offset bigint")
+    earlier = spark.createDataFrame([("t", 0, 9002, 9010), ("t", 1, 0, 1)], offsets.RANGES)
+    applied = offsets.joined_up(offsets.ranges_of(records).unionByName(earlier))
+    assert sorted(map(tuple, applied.collect())) == [
+        ("t", 0, 0, 4999), ("t", 0, 5002, 8999), ("t", 0, 9001, 9010), ("t", 1, 0, 1), ("t", 1, 3, 3)]
+    new = spark.createDataFrame([("t", 0, o) for o in range(4990, 9015)] + [("t", 1, 2), ("u", 0, 1)], records.schema)
+    left = sorted(map(tuple, offsets.unapplied(new, applied).collect()))
+    assert left == [("t", 0, o) for o in (5000, 5001, 9000, 9011, 9012, 9013, 9014)] + [("t", 1, 2), ("u", 0, 1)]
+
 
-    root = run_folder(spark, "test_compact")
-    before = sorted(r.id for r in stream_jobs.stream_tokenize(spark, sf001, root).collect())
-    cs.compact(spark, root)
-    cs.compact(spark, root)
-    after = sorted(r.id for r in cs.read_staging(spark, root).collect())
-    assert before == after and len(after) > 0
+def test_a_stream_runs_until_stopped(spark, sf001):
+    root = run_folder(spark, "test_running")
+    query = change_stream.start_source(change_stream.file_source(spark, sf001, "comment_changes"), root, {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive and change_stream.read_records(spark, root).count() > 0
+    finally:
+        query.stop()
 
 
 def test_alert_stream_over_many_arrivals_equals_the_batch_rules(spark, sf001, tmp_folder):
@@ -93,7 +182,7 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
 
     root = run_folder(spark, "test_replay")
     first = sorted(tuple(r) for r in stream_jobs.stream_tokenize(spark, sf001, root).collect())
-    commits = f"{root}/_checkpoint_tokenize/commits"
+    commits = f"{root}/_checkpoint/commits"
     last = sorted(f for f in os.listdir(commits) if f.isdigit())[-1]
     for name in (last, f".{last}.crc"):  # as if the commit had never been written
         if os.path.exists(f"{commits}/{name}"):
