@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from commentflow.functions.labels import label_matches, label_set, label_value
 from commentflow.operators import alerts as al
 from commentflow.operators import series as ser
+from commentflow.operators.notifications import notifications
 from commentflow.session import read_table
 
 UTC = _dt.timezone.utc
@@ -123,3 +124,11 @@ def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run of alert ticks that reached firing: start, fire and end."""
     rows = all_alerts(_samples(spark, tables_dir))
     return al.episodes(rows, {MEMORY_ALERT: True, DISK_ALERT: True, CPU_ALERT: False})
+
+
+def alert_notifications(spark: SparkSession, tables_dir: str, receiver: str = "discord",
+                        grid: ser.TickGrid = DEFAULT_GRID) -> DataFrame:
+    """Each firing episode with the messages that the receiver gets about it."""
+    rows = all_alerts(_samples(spark, tables_dir), grid)
+    episodes = al.episodes(rows, {MEMORY_ALERT: True, DISK_ALERT: True, CPU_ALERT: False})
+    return notifications(episodes, grid.end, grid.step_s, receiver)

@@ -9,9 +9,13 @@ resumes instead of starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commentflow.operators.tokenize import load_vocab
-from commentflow.session import read_table, run_folder
+from commentflow.operators import classifier
+from commentflow.operators.tokenize import load_vocab, tokenize
+from commentflow.plans.model_jobs import PARAMS
+from commentflow.session import path_exists, read_table, run_folder
+from commentflow.sources import lake
 from commentflow.streaming import alert_stream as ast
 from commentflow.streaming import change_stream as cs
 
@@ -33,6 +37,32 @@ def stream_tokenize(spark: SparkSession, tables_dir: str, root: str | None = Non
     return cs.read_staging(spark, root)
 
 
+def comment_classifier(spark: SparkSession, lake_root: str, vocab: dict, path: str, encoder=None) -> classifier.Classifier:
+    """The classifier saved at ``path``; if there is none, one is trained on the
+    labelled comments of the lake's latest snapshots and saved there."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        comments = lake.snapshot_rows(*lake.read_lake(spark, lake_root)).where(F.col("labels").isin(0, 1))
+        learned = classifier.train(tokenize(comments.select("labels", "comment_text"), vocab), PARAMS, encoder)
+        classifier.save(spark, learned, path)
+    return classifier.load(spark, path, encoder)
+
+
+def stream_scores(spark: SparkSession, lake_root: str, tables_dir: str, root: str | None = None, encoder=None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A toxicity score for each comment of the change topic, as it arrives.
+
+    ``lake_root`` holds the lake tables as folders.  The model is kept in
+    ``root/model``: a restart scores with it and learns nothing anew.
+    ``encoder`` is an optional pretrained encoder (see ``model.encode_features``).
+    """
+    root = root or run_folder(spark, "stream_scores")
+    vocab = load_vocab(read_table(spark, tables_dir, "wordpiece_vocab"))
+    model = comment_classifier(spark, lake_root, vocab, f"{root}/model", encoder)
+    stream = cs.file_source(spark, tables_dir, "comment_changes", max_files_per_trigger)
+    cs.start_scores(stream, root, vocab, model).awaitTermination()
+    return cs.read_scores(spark, root)
+
+
 def alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                   max_files_per_trigger: int | None = None, complete: bool = True) -> DataFrame:
     """The three alert rules evaluated continuously over streamed samples.

@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commentflow.functions.array_text import array_to_json_text
 from commentflow.functions.ids import record_id
+from commentflow.operators.classifier import Classifier, with_score
 from commentflow.operators.partitioning import dealt_out
-from commentflow.operators.tokenize import ones_like, token_ids_column
+from commentflow.operators.tokenize import ones_like, token_ids_column, tokenize
 from commentflow.operators.upsert import image_digest
 from commentflow.sources import changes as ch
 from commentflow.streaming import offsets as of
@@ -106,12 +107,38 @@ def start_source(stream: DataFrame, root: str, trigger: dict | None = None) -> S
     return _start(stream, sink, f"{root}/_checkpoint_source", trigger)
 
 
-def read_records(spark: SparkSession, root: str) -> DataFrame:
-    versions = vs.committed_versions(spark, f"{root}/records")
+def _read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    versions = vs.committed_versions(spark, root)
     if not versions:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).parquet(
-        *[f"{root}/records/version={v}" for v in versions])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/version={v}" for v in versions])
+
+
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    return _read_all(spark, f"{root}/records", RECORD_SCHEMA)
+
+
+SCORES = "topic string, partition int, offset bigint, labels bigint, score double, prediction int"
+
+
+def start_scores(stream: DataFrame, root: str, vocab: dict, classifier: Classifier, threshold: float = 0.45,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Score each inserted comment once, under ``root/scores``.  Ends or runs on
+    as ``start_source`` does."""
+    ranges = vs.Written(stream.sparkSession, f"{root}/applied")
+
+    def sink(batch: DataFrame, name: str) -> None:
+        comments = ch.decode(_unapplied(batch, ranges.root, name)).where(F.col("change") == "insert")
+        scored = with_score(tokenize(comments.select(*ch.RECORD_KEY, "labels", "comment_text"), vocab), classifier)
+        prediction = (F.col("score") > threshold).cast("int").alias("prediction")
+        vs.write_version(scored.select(*ch.RECORD_KEY, "labels", "score", prediction), f"{root}/scores", name)
+        _note_applied(batch, ranges, name)
+
+    return _start(stream, sink, f"{root}/_checkpoint_scores", trigger)
+
+
+def read_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _read_all(spark, f"{root}/scores", SCORES)
 
 
 POSITION_COLUMNS = ("image string, change string, seq int, lsn bigint, partition int, offset bigint, "
