@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from commentflow.operators import dataset as ds
 from commentflow.operators import model as mdl
 from commentflow.operators.evaluation import sigmoid
-from commentflow.operators.ranking import with_tiebreak
 
 Encoder = Callable[[np.ndarray, np.ndarray], np.ndarray]
 SAVED = "name string, shape array<bigint>, start bigint, values array<double>"
@@ -35,21 +34,17 @@ def train(rows: DataFrame, params: dict, encoder: Encoder | None = None) -> Clas
     ``attention_mask``).  ``params`` has epochs, batch_size, seed, dropout and the
     rates and priors of the model."""
     seed = params["seed"]
-    keyed = with_tiebreak(rows.withColumn("_h", ds.content_hash(seed, ["labels", "input_ids"])).withColumn("split", F.lit("train")))
-    keyed = keyed.persist()
-    try:
-        model = mdl.HeadWeights.init(seed) if encoder else mdl.initial_model(keyed, params["smoothing"], params["doubt"])
-        if keyed.isEmpty():
-            return Classifier(model, encoder)
-        for epoch in range(1, params["epochs"] + 1):
-            batched = ds.batches(keyed, seed, epoch, params["batch_size"])
-            if encoder:
-                model, _ = mdl.train_head_epoch(mdl.encode_features(batched, encoder), model, params["lr_weights"],
-                                                params["lr_bias"], params["dropout"], seed + epoch)
-            else:
-                model, _ = mdl.train_epoch(batched, model, params["lr_weights"], params["dropout"], seed + epoch, lr_bias=params["lr_bias"])
-    finally:
-        keyed.unpersist()
+    numbered = ds.split(rows, seed, test_share=0)
+    model = mdl.HeadWeights.init(seed) if encoder else mdl.initial_model(numbered, params["smoothing"], params["doubt"])
+    if numbered.isEmpty():
+        return Classifier(model, encoder)
+    for epoch in range(1, params["epochs"] + 1):
+        batched = ds.batches(numbered, seed, epoch, params["batch_size"])
+        if encoder:
+            model, _ = mdl.train_head_epoch(mdl.encode_features(batched, encoder), model, params["lr_weights"],
+                                            params["lr_bias"], params["dropout"], seed + epoch)
+        else:
+            model, _ = mdl.train_epoch(batched, model, params["lr_weights"], params["dropout"], seed + epoch, lr_bias=params["lr_bias"])
     return Classifier(model, encoder)
 
 

@@ -27,10 +27,8 @@ def test_split_sizes_and_independence_of_partitioning(spark):
 
 
 def test_batches_of_64_keep_the_short_last_one(spark):
-    rows = _rows(spark, 130).withColumn("split", F.lit("train"))
-    d = rows.withColumn("_h", ds.content_hash(0, ["labels", "input_ids"]))
-    d = d.withColumn("_tb", F.monotonically_increasing_id())
-    sizes = sorted(r[1] for r in ds.batches(d).groupBy("batch_id").count().collect())
+    rows = ds.split(_rows(spark, 130), test_share=0)
+    sizes = sorted(r[1] for r in ds.batches(rows).groupBy("batch_id").count().collect())
     assert sizes == [2, 64, 64]
 
 
@@ -186,3 +184,30 @@ def test_training_leaves_the_production_table_as_it_is(spark, sf001, tmp_folder)
     before = staging_jobs.write_production(rows).count()
     mj.training_run(spark, sf001, runs_root=f"{tmp_folder}/runs_apart")
     assert spark.table("production.table_clean").count() == before
+
+
+def test_permutations_are_one_to_one_and_differ_by_seed():
+    import numpy as np
+
+    from commentflow.operators.dataset import permuted
+
+    for size in (1, 2, 3, 64, 65, 1000, 4097):
+        places = permuted(np.arange(size), size, (0, 1))
+        assert sorted(places) == list(range(size))
+        assert np.array_equal(permuted(np.array([size - 1]), size, (0, 1)), places[-1:])
+    # Neighbours end up in unrelated batches, and each epoch has its own order.
+    first, second = permuted(np.arange(4096), 4096, (0, 1)), permuted(np.arange(4096), 4096, (0, 2))
+    for places in (first, second):
+        counts = np.histogram2d(np.arange(4096) // 512, places // 512, bins=8)[0]
+        assert ((counts - 64) ** 2 / 64).sum() < 100
+        assert np.mean(places[1:] // 64 == places[:-1] // 64) < 0.05
+    assert np.mean(first == second) < 0.01
+
+
+def test_batches_sort_nothing_anew(spark, sf001):
+    from commentflow.operators import dataset as ds
+    from commentflow.plans import staging_jobs
+
+    numbered = ds.split(staging_jobs.clean_table(spark, sf001))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (numbered, ds.batches(numbered))]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange") and plans[0].count("Sort ") == plans[1].count("Sort ")
