@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from commentflow.session import read_table, ship_package
 
-# Comments and elements whose content is not text, then tags.
+# Comments and elements whose content is not text, then tags.  A quote opens a
+# value only after an equals sign.  What is left open ends with the page, so no
+# mark is looked for twice.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|svg|iframe|object|canvas|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -53,6 +56,8 @@ STATE_PARTS = frozenset("has with no without is show hide".split())
 ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
 
 FOREIGN, SIDE, PLAIN, ARTICLE = -2, -1, 0, 1
+# Words from which on a block's length says nothing more.
+LONG = 4
 
 # Blocks of example pages in page order; a page per line, a block as
 # place/words/linked words, with + for article text.  Places: s side parts,
@@ -60,20 +65,31 @@ FOREIGN, SIDE, PLAIN, ARTICLE = -2, -1, 0, 1
 LABELLED_PAGES = """
 s/1/1 s/1/1 s/2/2 s/1/1 s/12/0 +a/9/0 +a/80/0 +a/45/2 +a/3/0 +a/60/0 s/9/0
 s/2/2 s/2/2 +a/6/0 +a/1/0 +a/2/0 +a/25/1 +a/120/6 s/30/0 s/25/3 s/8/2
-s/14/0 s/1/1 +a/10/0 +a/55/0 s/18/1 +a/70/3 +a/40/0 a/4/4 a/5/5 a/6/6 s/40/0 s/35/0
+s/14/0 s/1/1 +a/10/0 +a/55/0 +a/70/3 +a/40/0 a/4/4 a/5/5 a/6/6 s/40/0 s/35/0
++a/4/4 +a/60/0 +a/5/5 +a/45/2 +a/3/3 +a/2/0 +a/1/1
++a/50/0 +a/1/1 +a/6/0
++a/1/0 +a/1/1 +a/90/0 +a/2/2 +a/1/0 +a/12/12 +a/2/0
++a/2/0 +a/1/1 +a/3/0 +a/1/1 +a/2/0 +a/1/1
++a/3/3 +a/50/0
++a/1/1 +a/40/0 +a/2/2
++a/2/2 +a/9/0
+a/1/1 a/2/2 +a/9/0 +a/40/0 a/7/7 a/9/8
+a/4/4 a/6/6 a/5/5 +a/1/0 +a/30/0 a/3/3 a/10/9 +a/2/0
 p/1/1 p/1/1 p/2/2 p/1/1 +p/8/0 +p/60/1 +p/75/4 +p/12/0 +p/50/0 p/2/2 p/3/3 p/6/1
 p/3/3 p/2/2 p/4/4 +p/40/0 +p/9/0 +p/90/2 p/5/5 p/4/4 p/7/0
-p/4/0 p/1/1 p/1/1 p/1/1 +p/30/0 +p/22/1 +p/35/0 p/2/2 p/2/2 p/5/3
+p/4/0 p/1/1 p/1/1 p/1/1 +p/30/0 +p/22/1 +p/35/0 p/2/2 p/2/2 p/5/1
+p/2/0 p/1/1 p/2/2 +p/3/0 +p/60/0 +p/3/0 +p/1/0 +p/50/0 +p/5/0
+p/3/3 p/2/2 +p/7/0 +p/4/0 +p/2/0 +p/80/4 +p/6/6 +p/2/0 +p/12/3 +p/4/0 +p/3/0
 +p/35/0 +p/4/0 +p/28/0 +p/60/5
-+p/12/0 +p/15/0 +p/11/0
-s/90/2 s/60/0 s/75/1 +a/5/0 +a/30/0 s/55/0
-s/3/3 +a/200/12 s/6/6 s/20/20
-s/5/0 +a/7/0 +a/4/0 +a/2/0 s/11/0
-s/2/2 +a/10/3 +a/6/2 +a/30/12 +a/4/2 +a/8/4 +a/12/1 a/7/7 a/9/8 s/3/3
-+a/20/9 +a/5/2 +a/3/1 a/3/3 a/10/9
-p/2/2 p/3/3 +p/50/8 +p/9/1 +p/40/10 +p/25/6 +p/45/15 p/5/3 p/4/3
++p/12/0 +p/1/1 +p/11/0 +p/2/2 +p/1/0 +p/20/0
++p/1/0 +p/2/0 +p/5/5 +p/50/8 +p/1/0 +p/1/1 +p/40/10
 p/2/2 p/3/3 p/2/2 p/1/1
-+a/1/0 +a/1/0
+p/3/3
+p/1/1
+p/1/1 p/3/3 +p/1/0 +p/15/4
++p/3/0 +p/1/0 +p/30/0 +p/1/0
++p/9/0 +p/1/0 +p/8/0 +p/2/0 +p/1/0 +p/1/0
++p/1/0 +p/1/0
 """
 
 
@@ -117,7 +133,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     side part unless it holds an article or most of the page's words.
     """
     blocks, parts, at, link, linked = [], [], 0, False, 0
-    stack, place = [], PLAIN
+    stack, open_tags, place = [], Counter(), PLAIN
     forms, opened, around = [], None, set()
 
     def close() -> None:
@@ -146,13 +162,13 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             if mark[2]:
                 if tag == "form":
                     opened = None
-                if any(name == tag for name, _ in stack):
-                    while stack:
-                        name, place = stack.pop()
-                        if name == tag:
-                            break
+                name = "" if open_tags[tag] else tag
+                while name != tag:
+                    name, place = stack.pop()
+                    open_tags[name] -= 1
             elif tag not in VOID and tag not in ("p", "li", "tr", "td", "th", "dt", "dd", "option") or "=" in mark[4] and tag not in VOID:
                 stack.append((tag, place))
+                open_tags[tag] += 1
                 place = _place(tag, mark[4], place)
                 if tag == "form" and opened is None:
                     opened = mark.start()
@@ -168,12 +184,18 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 
 
 def block_features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
-    """Words, linked share and place of each block, then words and linked share
-    of the blocks before and after it."""
-    words = np.array([0, *[block[0] for block in blocks], 0], float)
-    share = np.array([0, *[block[1] for block in blocks], 0]) / np.maximum(words, 1)
-    place = np.array([block[2] for block in blocks], float)
-    return np.column_stack([words[1:-1], share[1:-1], place, words[:-2], share[:-2], words[2:], share[2:]])
+    """Words and linked share of each block and of those before and after it,
+    and its place.
+
+    Lengths above ``LONG`` count as that, and a share as all or nothing: a rule
+    about a menu entry of three words must not depend on whether a paragraph
+    beside it has 40 words or 60.
+    """
+    words = np.array([0, *[block[0] for block in blocks], 0])
+    share = 2 * np.array([0, *[block[1] for block in blocks], 0]) > words
+    place = np.array([block[2] for block in blocks])
+    words = np.minimum(words, LONG)
+    return np.column_stack([words[1:-1], share[1:-1], place, words[:-2], share[:-2], words[2:], share[2:]]).astype(float)
 
 
 def grow(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | bool:
@@ -200,6 +222,7 @@ def article_tree() -> tuple | bool:
     """The tree learned from ``LABELLED_PAGES``."""
     x, y = [], []
     for line in LABELLED_PAGES.strip().splitlines():
+        line = " ".join(block for block in line.split() if block[0] != "s")
         blocks = [block.lstrip("+").split("/") for block in line.split()]
         x.append(block_features([(int(n), int(k), {"s": SIDE, "p": PLAIN, "a": ARTICLE}[p]) for p, n, k in blocks]))
         y += [block.startswith("+") for block in line.split()]
@@ -208,9 +231,11 @@ def article_tree() -> tuple | bool:
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by one space."""
-    blocks = text_blocks(page or "")
+    # A block's neighbours are those in its own part of the page.
+    blocks = [block for block in text_blocks(page or "") if block[3] != SIDE]
+    parts = [block_features([block[1:] for block in part]) for _, part in groupby(blocks, key=lambda block: block[3])]
     kept = []
-    for block, features in zip(blocks, block_features([block[1:] for block in blocks]).tolist()):
+    for block, features in zip(blocks, np.concatenate(parts).tolist() if parts else []):
         node = article_tree()
         while not isinstance(node, bool):
             node = node[2] if features[node[0]] <= node[1] else node[3]
