@@ -236,13 +236,13 @@ def _searching(index: ItemIndex):
     return search.asNondeterministic()
 
 
-def with_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
+def with_passages(documents: DataFrame, items: DataFrame, brief: bool = True) -> DataFrame:
     """Add ``passages``: the benchmark items that each text contains.
 
     An entry holds item_id, the code points start to end (exclusive) of the
     most similar window, and its similarity, 0.8 or more.  Null and empty texts
     hold none.  Items under five words are found where all their words follow
-    each other.  An old ``passages`` column is replaced.  Large benchmarks are searched in
+    each other, or not at all if ``brief`` is false.  An old ``passages`` column is replaced.  Large benchmarks are searched in
     several passes, each with ``PASS_CHARS`` characters of items or about that.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").isNotNull())
@@ -251,6 +251,8 @@ def with_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct().collect()
         index = ItemIndex([row["item_id"] for row in part], [row["text"] for row in part])
+        if not brief:
+            index.brief = {}
         found.append(_searching(index)("text"))
     return documents.withColumn("passages", reduce(F.concat, found))
 

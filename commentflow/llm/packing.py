@@ -37,9 +37,11 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 @cache
-def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Text to token ids for a ``tokenizers`` file; special tokens' names in a
-    text are ordinary text.
+def encoder(path: str, special_names: bool = True) -> Callable[[str], np.ndarray]:
+    """Text to token ids for a ``tokenizers`` file.
+
+    The name of a special token in a text gives that token, as the library does
+    by default, or is ordinary text if ``special_names`` is false.
 
     Byte-level BPE files whose ids follow the merge order give the same ids in
     ``tiktoken``, which is several times faster.
@@ -50,14 +52,22 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     merges = [pair if isinstance(pair, str) else " ".join(pair) for pair in model.get("merges", [])]
     places = [model["vocab"].get(pair.replace(" ", "")) for pair in merges]
     plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+    added = config.get("added_tokens", [])
+    plain &= not any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
     if plain and not config.get("normalizer") and places == sorted(set(places) - {None}) and places and places[0] == 256:
-        special = {token["content"] for token in config.get("added_tokens", [])}
+        special = {token["content"]: token["id"] for token in added}
         byte_of = _byte_letters()
         ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-        coding = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: np.array(coding.encode_ordinary(text), np.uint32)
+        coding = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        names = tuple(special) if special_names else ()
+
+        def encode(text: str) -> np.ndarray:
+            named = any(name in text for name in names)
+            return np.array(coding.encode(text, allowed_special="all") if named else coding.encode_ordinary(text), np.uint32)
+
+        return encode
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_names
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
@@ -143,12 +153,14 @@ def step_groups(lengths: list[int], step_tokens: int = STEP_TOKENS) -> list[int]
     return out
 
 
-def pack(documents: DataFrame, tokenizer: str | None = None, tiers: tuple[int, ...] = TIERS, end_id: int = END_ID) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str | None = None, tiers: tuple[int, ...] = TIERS, end_id: int = END_ID,
+         special_names: bool = True) -> DataFrame:
     """Cut all documents into pieces and place them in sequences.
 
     ``tokenizer`` is a ``tokenizers`` file that every executor can open; by
     default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.  ``end_id``
-    ends each document; a null or empty text is that id alone.
+    ends each document; a null or empty text is that id alone.  If
+    ``special_names`` is false, a text can't hold special tokens by their names.
 
     Returns a row per piece: doc_id, start and length in the document, tokens
     (little-endian 32-bit ids), doc_tokens, sequence_id, offset in it, the
@@ -158,7 +170,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, tiers: tuple[int, .
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special_names)
         packer, base = Packer(tiers), TaskContext.get().partitionId() << 33
         held: dict[int, tuple] = {}  # documents with waiting pieces
         number, sequences, steps, added, size = 0, 0, 0, [], 0

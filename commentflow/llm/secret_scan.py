@@ -8,7 +8,6 @@ where the match begins, and the run is followed to its end.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import cache, cached_property
 from operator import length_hint
@@ -28,19 +27,23 @@ _FOUND = "array<struct<kind:string,start:int,end:int,secret:int>>"
 class Rule:
     """``head`` then one or more bytes of class ``run``; matches with fewer than
     ``least`` run bytes are dropped, but nothing inside them matches again.
-    Text that the regular expression ``between`` matches may precede the run."""
+    With ``tail``, what follows the head must begin with that expression, and its
+    longest match is the secret; ``run`` then has the bytes that it may start with."""
 
     kind: str
     head: str
     run: str
     least: int
     ignore_case: bool = False
-    between: str = ""
+    tail: str = ""
 
 
-# Lines such as "Proc-Type: 4,ENCRYPTED" above a key.  Line ends may be escaped,
-# as in JSON strings.
-_KEY_HEADERS = r"(?:\s|\\+[nrt])*+(?:[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+(?:\\+r)?(?:\n|\\+n)[ \t]*+)++"
+# The inside of a private key: lines such as "Proc-Type: 4,ENCRYPTED", then lines
+# of base64 without blanks, of which the last and a checksum may be short.  Line
+# ends may be escaped, as in JSON strings.
+_BREAK, _BASE64 = r"(\s|\\+[nrt])", "[A-Za-z0-9+/=]"
+_KEY_HEADER = rf"{_BREAK}+[A-Za-z][A-Za-z0-9-]*:[^\n\\]*"
+_KEY = rf"({_KEY_HEADER})*({_BREAK}+{_BASE64}{{32,}})+({_BREAK}+{_BASE64}+){{0,2}}"
 
 # Formats of credentials as their issuers document them.
 RULES = (
@@ -52,7 +55,7 @@ RULES = (
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10),
     Rule("stripe", "[rs]k_live_", "[A-Za-z0-9]", 24),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----", r"[A-Za-z0-9+/=\s\\]", 32, between=_KEY_HEADERS),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----", r"[\s\\]", 32, tail=_KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -82,6 +85,10 @@ class Scanner:
     def heads(self) -> list[automaton.Automaton | None]:
         return [automaton.build([automaton.backwards(automaton.parse(r.head, r.ignore_case))], anywhere=False) if r.head else None for r in self.rules]
 
+    @cached_property
+    def tails(self) -> list[automaton.Automaton | None]:
+        return [automaton.build([automaton.parse(r.tail)], anywhere=False) if r.tail else None for r in self.rules]
+
     @cached_property
     def runs(self) -> list[bytes]:
         return [bytes(sorted(automaton.parse(rule.run)[1][0][1])) for rule in self.rules]
@@ -133,10 +140,16 @@ class Scanner:
                     start = back
             if start is None:
                 return None
-        end, run = at + 1, self.runs[rule]
-        between = self.rules[rule].between
-        if between and (skipped := re.compile(between.encode()).match(data, at)):
-            secret = end = skipped.end()
+        end, run, tail = at + 1, self.runs[rule], self.tails[rule]
+        if tail is not None:
+            state, end = tail.start, None
+            for i in range(at, len(data)):
+                state = tail.table[state + data[i]]
+                if state == tail.dead:
+                    break
+                if state >= tail.accepting:
+                    end = i + 1
+            return None if end is None else (start, rule, end, secret)
         while end < len(data):
             piece = data[end : end + 1024]
             more = len(piece) - len(piece.lstrip(run))

@@ -13,7 +13,7 @@ from commentflow.llm import packing
 def test_pieces_restore_the_documents(spark):
     rng = random.Random(11)
     rows = [(i, " ".join(rng.choice(["house", "Straße", "naïve", "42", "\n\n", "🙂"]) for _ in range(rng.choice([1, 30, 300, 3000])))) for i in range(60)]
-    rows += [(100, None), (101, ""), (None, "no id")]
+    rows += [(100, None), (101, ""), (None, "no id"), (102, "a <|endoftext|> b<|endoftext|><|endoftext")]
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, length int").repartition(2)
     pieces = packing.pack(docs).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -44,3 +44,12 @@ def test_step_groups_are_balanced():
     for length, group in zip(lengths, packing.step_groups(lengths)):
         held[group] += length
     assert max(held.values()) - min(held.values()) <= 2048
+
+
+def test_names_of_special_tokens_as_plain_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    text = "one <|endoftext|> two"
+    assert packing.encoder(path)(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.encode_special_tokens = True
+    assert packing.encoder(path, special_names=False)(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
