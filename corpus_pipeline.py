@@ -35,10 +35,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return simhash_dedup.one_of_each_group(docs)
 
 
-def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of ``benchmark``."""
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str, brief: bool = False) -> DataFrame:
+    """Documents without any passage of ``benchmark``.
+
+    Items of fewer than five words, such as "true", stand in many clean texts;
+    they drop a document only if ``brief`` is true.
+    """
     ship_package(spark)
-    found = decontaminate.with_passages(_rows(docs), read_table(spark, sf_dir, "benchmark"))
+    found = decontaminate.with_passages(_rows(docs), read_table(spark, sf_dir, "benchmark"), brief)
     return found.where(F.size("passages") == 0).select("row.*")
 
 
@@ -46,7 +50,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """All documents, their secrets replaced by a mark."""
     ship_package(spark)
     clean = secret_scan.redact(docs)
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
