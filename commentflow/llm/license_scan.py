@@ -11,7 +11,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from importlib import resources
 
 import numpy as np
@@ -29,6 +29,11 @@ SIMILARITY = 0.6
 RAREST = math.log(1000)
 # Templates with more words are compared only with texts that can be similar.
 LONG = 100
+# Runs of words that are compared without first ruling out those that can't be
+# similar.
+FEW_STARTS = 32
+# Tasks that the files of one folder are dealt to when they look for its licence.
+DEALS = 64
 
 # Notices as licence authors word them, by SPDX identifier.
 TEMPLATES = {
@@ -181,29 +186,61 @@ class Templates:
         Compared are lines with a cue, and all runs of words as long as the
         template in which a cue stands where the template has it.  Of equal
         cosines, the longest template's counts.  An SPDX tag decides alone.
+        In a text with many cues, runs below ``SIMILARITY`` are not compared.
         """
         if not _CUE.search(text or b""):
             return 0.0, None
         if stated := tagged(text):
             return 1.0, stated
         found = (0.0, 0, "")
-        for notice in notices(text):
+        for notice in dict.fromkeys(notices(text)):
             own = self.vector(words_of(notice))
             found = max(found, *((t.cosine(own), t.size, t.name) for t in self.notices))
         words = words_of(text.decode("utf-8", "replace"))
         places, held = cues(words), {*words, *zip(words, words[1:])}
         # No run of words comes nearer to a template than all words together.
         reach = [(math.sqrt(sum(w * w for term, w in t.vector.items() if term in held)) + 1e-9, t) for t in self.notices + self.wholes]
-        for most, template in sorted(reach, key=lambda entry: entry[0], reverse=True):
+        terms = None
+        for most, template in sorted(reach, key=lambda entry: (entry[0], entry[1].size), reverse=True):
             if most < found[0]:
                 break
-            if template.size > LONG and most < SIMILARITY:
+            if template.size > LONG and most < SIMILARITY or (min(most, 1.0), template.size, template.name) <= found:
                 continue
-            for start in sorted({max(at - place, 0) for at, kind in places for place, same in template.cues if kind == same}):
+            starts = np.array(sorted({max(at - place, 0) for at, kind in places for place, same in template.cues if kind == same}), int)
+            nearest = np.full(len(starts), most)
+            if len(starts) > FEW_STARTS:
+                terms = self.numbered(words) if terms is None else terms
+                nearest = np.minimum(self.nearest(template, terms, starts), most)
+                order = np.argsort(-nearest, kind="stable")[: np.count_nonzero(nearest >= SIMILARITY)]
+                starts, nearest = starts[order], nearest[order]
+            for start, near in zip(starts.tolist(), nearest.tolist()):
+                if near < found[0] or (min(near, 1.0), template.size, template.name) <= found:
+                    break
                 own = self.vector(words[start : start + template.size])
                 found = max(found, (template.cosine(own), template.size, template.name))
         return found[0], found[2] or None
 
+    @cached_property
+    def numbers(self) -> dict:
+        """A number above zero for each word and pair of the templates."""
+        terms = dict.fromkeys(term for template in self.notices + self.wholes for term in template.vector)
+        return {term: i for i, term in enumerate(terms, 1)}
+
+    def numbered(self, words: list[str]) -> np.ndarray:
+        """The numbers of all words, and of the pairs that they begin."""
+        get = self.numbers.get
+        return np.array([[get(word, 0) for word in words], [*(get(pair, 0) for pair in zip(words, words[1:])), 0]])
+
+    def nearest(self, template: Template, terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """What the cosine of the run at each start can't exceed: the length of
+        the template's vector over the terms in it.  Running sums give it for
+        all runs at once, so long texts are compared in few places."""
+        square = np.zeros(len(self.numbers) + 1)
+        for term, weight in template.vector.items():
+            square[self.numbers[term]] = weight * weight
+        sums = np.append(0.0, np.cumsum(square[terms].sum(axis=0)))
+        return np.sqrt(sums[np.minimum(starts + template.size, terms.shape[1])] - sums[starts]) + 1e-6
+
 
 def word_rarity(files: DataFrame) -> dict[str, float]:
     """Inverse document frequency, over all texts, of the templates' words."""
@@ -260,14 +297,17 @@ def with_licence(files: DataFrame) -> DataFrame:
     folders = files.select(_folder(F.col("path")).alias("_folder")).where(F.col("_folder").isNotNull()).distinct()
     above = folders.select("_folder", F.explode(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("holder"))
     nearest = above.join(holders, "holder").groupBy("_folder").agg(F.max_by(F.struct("holder", "_given"), F.length("holder")).alias("_near"))
-    found = own.join(nearest, "_folder", "left")
+    # A folder may hold a large share of all files, so each is dealt to many tasks.
+    own = own.withColumn("_deal", F.pmod(F.xxhash64("path", "text"), F.lit(DEALS)))
+    dealt = nearest.withColumn("_deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))))
+    found = own.join(dealt, ["_folder", "_deal"], "left")
     return found.withColumns(
         {
             "license": F.coalesce("_own.license", "_near._given"),
             "similarity": F.col("_own.similarity"),
             "inherited_from": F.when(F.col("_own.license").isNull(), F.col("_near.holder")),
         }
-    ).drop("_own", "_folder", "_near")
+    ).drop("_own", "_folder", "_near", "_deal")
 
 
 def _folder(path):
