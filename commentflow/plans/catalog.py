@@ -1,11 +1,12 @@
 """One SQL catalog over lake and warehouse tables.
 
-``register`` exposes every lake table at its latest snapshot as view
-``lake_<table>`` and every staging table as ``staging_<table>``, plus the
-unions ``lake_tables`` and ``staging_tables`` (with a ``table_name``
-column), so plain ``spark.sql`` can join the lake with the warehouse.
-Views are lazy: queries against them are planned (and pruned) by Catalyst
-like any other DataFrame.
+``register`` stores every lake table at its latest snapshot as ``lake_<table>``
+and every staging table as ``staging_<table>``, plus the unions ``lake_tables``
+and ``staging_tables`` (with a ``table_name`` column).  They are catalog views
+over the stored files, so other sessions -- and with a shared metastore, other
+applications -- query them by name in plain SQL, and Catalyst prunes their
+columns and filters as for any table.  ``lake_files`` lists the data files that
+are live in the snapshots; registering again moves on to later ones.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from commentflow.session import read_table
+from commentflow.session import read_table, run_folder
 from commentflow.sources import lake
 
 # A cross-source question in plain SQL: per table name, rows in the lake
@@ -38,7 +38,7 @@ ON l.table_name = s.table_name
 def _view_names(prefix: str, tables: list) -> dict:
     """A view name per table; names that would be equal get a number."""
     names: dict = {}
-    taken = {"lake_tables", "staging_tables"}
+    taken = {"lake_tables", "lake_files", "staging_tables"}
     for table in sorted(tables):
         plain = name = prefix + re.sub(r"[^0-9A-Za-z_]", "_", table)
         number = 1
@@ -50,22 +50,32 @@ def _view_names(prefix: str, tables: list) -> dict:
     return names
 
 
+def _literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register(spark: SparkSession, tables_dir: str) -> list:
-    """Register the views; returns their names."""
-    rows = read_table(spark, tables_dir, "lake_rows")
-    log = read_table(spark, tables_dir, "lake_log")
-    snap = lake.snapshot_rows(rows, log).select("table_name", "comment_text", "labels")
-    staging = read_table(spark, tables_dir, "staging_rows")
-    snap.createOrReplaceTempView("lake_tables")
-    staging.createOrReplaceTempView("staging_tables")
-    names = ["lake_tables", "staging_tables"]
+    """Store the views in the current database; returns their names."""
+    stored = {name: f"parquet.`{tables_dir.rstrip('/')}/{name}.parquet`" for name in ("lake_rows", "staging_rows")}
+    actions = lake.check_protocol(lake.parse_log(read_table(spark, tables_dir, "lake_log")))
+    folder = run_folder(spark, "catalog")
+    lake.live_files(actions).select("table_name", "version", "file_key", "size").write.parquet(folder)
+    spark.sql("DROP TABLE IF EXISTS lake_files")
+    spark.sql(f"CREATE TABLE lake_files USING parquet LOCATION {_literal(folder)}")
+    views = {
+        "lake_tables": "SELECT table_name, comment_text, labels FROM lake_files "
+                       f"JOIN {stored['lake_rows']} ON object_key = file_key",
+        "staging_tables": f"SELECT * FROM {stored['staging_rows']}",
+    }
     # Table names are metadata: one per table, never per row.
-    for prefix, rows in (("lake_", snap), ("staging_", staging)):
-        tables = [t for (t,) in rows.select("table_name").distinct().collect() if t is not None]
+    for prefix, union, names in (("lake_", "lake_tables", spark.table("lake_files")),
+                                 ("staging_", "staging_tables", read_table(spark, tables_dir, "staging_rows"))):
+        tables = [t for (t,) in names.select("table_name").distinct().collect() if t is not None]
         for table, view in _view_names(prefix, tables).items():
-            rows.where(F.col("table_name") == table).drop("table_name").createOrReplaceTempView(view)
-            names.append(view)
-    return names
+            views[view] = f"SELECT * EXCEPT (table_name) FROM {union} WHERE table_name = {_literal(table)}"
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
+    return list(views)
 
 
 def catalog_sql(spark: SparkSession, tables_dir: str, sql: str = CROSS_SOURCE_SQL) -> DataFrame:
