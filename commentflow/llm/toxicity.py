@@ -6,7 +6,9 @@ so words for people carry no weight of their own, and neutral mentions of a
 group often seen in abuse are not taken for abuse.
 
 Features are whole words and their first four to nine letters, which catches
-inflected and coined forms.
+inflected and coined forms.  Every feature of the learning rows counts; the
+less its presence says about their labels, the more its weight is penalised.
+Scores are calibrated on learning rows that the scoring weights have not seen.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,10 @@ from commentflow.llm.labelled import held_out, labelled_sample
 from commentflow.session import read_table, ship_package, workspace
 
 SAMPLE_ROWS = 20_000
-FEATURES = 4_000
-LEAST_EVIDENCE = 15.0
+PENALTY = 1e-4
+# A feature with this much evidence (a likelihood ratio statistic) is scaled by a half.
+HALF_TRUSTED = 15.0
+FOLDS = 2
 PREFIXES = (4, 5, 6, 7, 8, 9)
 FULL_COUNT = 4
 
@@ -110,81 +115,163 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, chosen: np.ndarray, fairness: float = 10.0, steps: int = 1500) -> ToxicityModel:
-    """Logistic regression plus ``fairness`` times the mean squared change of
-    the score margin when the groups named in a text are swapped."""
-    swaps = [(i, swap_identities(text)) for i, text in enumerate(texts.to_pylist()) if text and _IDENTITY.search(text)]
-    return fit_features(
-        selected_features(texts, chosen), labels, chosen,
-        np.array([i for i, _ in swaps], np.int64),
-        selected_features(pa.array([text for _, text in swaps], pa.string()), chosen), fairness, steps,
-    )
+def minimum(loss, start: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Where a smooth convex function is least, by L-BFGS; ``loss`` gives its
+    value and slope."""
+    x, (value, slope) = start, loss(start)
+    moves: list[tuple[np.ndarray, np.ndarray, float]] = []
+    for _ in range(steps):
+        way, shares = slope.copy(), []
+        for moved, bent, scale in reversed(moves):
+            shares.append(scale * (moved @ way))
+            way -= shares[-1] * bent
+        way *= 1 / (moves[-1][2] * (moves[-1][1] @ moves[-1][1])) if moves else 1 / max(1.0, np.linalg.norm(slope))
+        for (moved, bent, scale), share in zip(moves, reversed(shares)):
+            way += moved * (share - scale * (bent @ way))
+        step, descent = 1.0, slope @ way
+        after = loss(x - way)
+        while after[0] > value - 1e-4 * step * descent and step > 1e-9:
+            step /= 2
+            after = loss(x - step * way)
+        if after[0] >= value:
+            break
+        moved, bent = -step * way, after[1] - slope
+        if moved @ bent > 0:
+            moves = [*moves, (moved, bent, 1 / (moved @ bent))][-8:]
+        gain, x, (value, slope) = value - after[0], x + moved, after
+        if gain < 1e-4 * value:
+            break
+    return x
+
+
+def _chance(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+
+
+def _trust(doc: np.ndarray, place: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """Scale of each feature, 0 to 1: how sure its documents' labels make it
+    that the feature has to do with the label."""
+    toxic, docs = np.bincount(place, labels[doc], size), np.bincount(place, minlength=size)
+    rate, evidence = labels.mean(), np.zeros(size)
+    for count, share in ((toxic, rate), (docs - toxic, 1 - rate)):
+        seen = count > 0
+        evidence[seen] += 2 * count[seen] * np.log(count[seen] / docs[seen] / share)
+    return np.maximum(evidence, 0) / (np.maximum(evidence, 0) + HALF_TRUSTED)
+
+
+def _weights(features, changes, labels: np.ndarray, size: int, fairness: float) -> np.ndarray:
+    """A weight for each feature, and the bias last."""
+    (doc, place, value), (changed, change_place, change) = features, changes
+    trust, n, m = _trust(doc, place, labels, size), len(labels), max(1, len(np.unique(changed)))
+    value, change = value * trust[place], change * trust[change_place]
+
+    def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+        margin = np.bincount(doc, value * x[place], n) + x[-1]
+        error = (_chance(margin) - labels) / n
+        slope = np.append(np.bincount(place, value * error[doc], size) + PENALTY * x[:-1], error.sum())
+        total = np.mean(np.logaddexp(0, margin) - labels * margin) + PENALTY / 2 * (x[:-1] @ x[:-1])
+        if len(changed):
+            shift = np.bincount(changed, change * x[change_place], n)
+            total += fairness * (shift @ shift) / m
+            slope[:-1] += 2 * fairness / m * np.bincount(change_place, change * shift[changed], size)
+        return total, slope
+
+    rate = labels.mean()
+    return minimum(loss, np.append(np.zeros(size), np.log(rate / (1 - rate)))) * np.append(trust, 1)
+
+
+def _alike(features, changes, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each feature, equal for those with the same values in all
+    rows, such as the first letters of a rare word; and how many share it.
+
+    Sums of two random numbers for each row tell the features apart.
+    """
+    random, sums = np.random.default_rng(0), np.zeros((2, size))
+    for doc, place, value in (features, changes):
+        for i in range(2):
+            sums[i] += np.bincount(place, value * random.random(rows)[doc], size)
+    _, group, count = np.unique(sums[0] + 1j * sums[1], return_inverse=True, return_counts=True)
+    return group, count
+
 
+def _calibration(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Factor and offset that turn margins of unseen rows into log odds.
 
-def fit_features(features, labels, chosen, swapped_rows, swapped, fairness=10.0, steps=1500) -> ToxicityModel:
-    """``fit`` on feature triples; row i of ``swapped`` is the counterfactual
-    of document ``swapped_rows[i]``."""
-    doc, place, value = features
-    n, k, m = len(labels), len(chosen), len(swapped_rows)
-    position = np.full(n, -1)
-    position[swapped_rows] = np.arange(m)
-    own = position[doc] >= 0
-    change_row = np.concatenate([position[doc[own]], swapped[0]])
-    change_place = np.concatenate([place[own], swapped[1]])
-    change_value = np.concatenate([value[own], -swapped[2]])
-    toxic = np.clip(labels.mean() if n else 0.0, 1e-4, 1 - 1e-4)
-    w, bias = np.zeros(k), float(np.log(toxic / (1 - toxic)))
-    seen_w, seen_bias = np.full(k, 1e-8), 1e-8
-    for _ in range(steps if n and k else 0):
-        chance = 1 / (1 + np.exp(-np.clip(np.bincount(doc, value * w[place], n) + bias, -500, 500)))
-        error = (chance - labels) / n
-        slope = np.bincount(place, value * error[doc], k) + 1e-6 * w
-        if m:
-            change = np.bincount(change_row, change_value * w[change_place], m) / m
-            slope += 2 * fairness * np.bincount(change_place, change_value * change[change_row], k)
-        seen_w += slope**2
-        seen_bias += error.sum() ** 2
-        w -= 0.3 * slope / np.sqrt(seen_w)
-        bias -= 0.3 * error.sum() / np.sqrt(seen_bias)
-    return ToxicityModel(chosen, w, float(bias))
-
-
-def choose_features(sample: DataFrame, most: int = FEATURES) -> np.ndarray:
-    """Hashes of the features whose presence says most about the label.
-
-    The measure is the likelihood ratio statistic of document counts; features
-    under ``LEAST_EVIDENCE`` could well be chance and are left out.
+    Targets are one row short of certain, which keeps the factor finite.
     """
+    toxic = labels.sum()
+    target = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+
+    def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+        z = x[0] * margin + x[1]
+        error = _chance(z) - target
+        return np.mean(np.logaddexp(0, z) - target * z), np.array([error @ margin, error.sum()]) / len(labels)
 
-    def count(batches):
+    factor, offset = minimum(loss, np.array([1.0, 0.0]))
+    return (factor, offset) if factor > 0 else (1.0, 0.0)
+
+
+def fit(texts: pa.Array, labels: np.ndarray, chosen: np.ndarray, fairness: float = 10.0) -> ToxicityModel:
+    """Logistic regression plus ``fairness`` times the mean squared change of
+    the score margin when the groups named in a text are swapped."""
+    swaps = pa.array([swap_identities(text) if text and _IDENTITY.search(text) else None for text in texts.to_pylist()], pa.string())
+    return fit_features(selected_features(texts, chosen), selected_features(swaps, chosen), labels, chosen, fairness)
+
+
+def fit_features(features, swapped, labels: np.ndarray, chosen: np.ndarray, fairness: float = 10.0) -> ToxicityModel:
+    """``fit`` on feature triples; ``swapped`` holds those of the counterfactual
+    of each document that names a group, under the document's number."""
+    labels, size = np.asarray(labels, float), len(chosen)
+    rate = labels.mean() if len(labels) else 0.0
+    if not 0 < rate < 1:
+        rate = np.clip(rate, 1e-4, 1 - 1e-4)
+        return ToxicityModel(chosen, np.zeros(size), float(np.log(rate / (1 - rate))))
+    own = np.isin(features[0], swapped[0])
+    changes = tuple(np.concatenate([a[own], b]) for a, b in zip(features, (*swapped[:2], -swapped[2])))
+    # Features alike get equal weights, so one that is longer stands for them.
+    group, count = _alike(features, changes, len(labels), size)
+    stands = np.zeros(size, bool)
+    stands[np.unique(group, return_index=True)[1]] = True
+    features, changes = (
+        (doc[stands[place]], group[place[stands[place]]], value[stands[place]] * np.sqrt(count)[group[place[stands[place]]]])
+        for doc, place, value in (features, changes)
+    )
+    # Rows of both labels are dealt evenly to the folds.
+    fold = np.empty(len(labels), int)
+    fold[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % FOLDS
+    unseen = np.zeros(len(labels))
+    for part in range(FOLDS):
+        kept, number = fold != part, np.cumsum(fold != part) - 1
+        if 0 < labels[kept].mean() < 1:
+            rest = [(number[doc[kept[doc]]], place[kept[doc]], value[kept[doc]]) for doc, place, value in (features, changes)]
+            x = _weights(*rest, labels[kept], len(count), fairness)
+            doc, place, value = (column[~kept[features[0]]] for column in features)
+            unseen += np.where(kept, 0, np.bincount(doc, value * x[place], len(labels)) + x[-1])
+    factor, offset = _calibration(unseen, labels)
+    x = _weights(features, changes, labels, len(count), fairness)
+    return ToxicityModel(chosen, factor * (x[:-1] / np.sqrt(count))[group], float(factor * x[-1] + offset))
+
+
+def all_features(sample: DataFrame) -> np.ndarray:
+    """Sorted hashes of all features in the ``text`` of ``sample``."""
+
+    def distinct(batches):
         for batch in batches:
-            doc, feature, _ = word_features(batch.column("text"))
-            toxic = batch.column("label").to_numpy(zero_copy_only=False)[doc]
-            feature, place = np.unique(feature, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(feature), pa.array(np.bincount(place, toxic, len(feature)).astype(np.int64)), pa.array(np.bincount(place, minlength=len(feature)))],
-                ["feature", "toxic", "docs"],
-            )
-
-    counts = sample.mapInArrow(count, "feature long, toxic long, docs long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-    total = sample.agg(F.avg("label").alias("rate")).first()["rate"]
-    if not total or total == 1:
-        return np.zeros(0, np.int64)
-    rate, clean = F.col("toxic") / F.col("docs"), F.col("docs") - F.col("toxic")
-    evidence = 2 * (F.when(F.col("toxic") > 0, F.col("toxic") * F.log(rate / total)).otherwise(0) + F.when(clean > 0, clean * F.log((1 - rate) / (1 - total))).otherwise(0))
-    best = counts.select("feature", evidence.alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE)
-    return np.sort(np.array([row["feature"] for row in best.orderBy(F.desc("evidence"), "feature").limit(most).collect()], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(word_features(batch.column("text"))[1]))], ["feature"])
+
+    found = sample.select("text").mapInArrow(distinct, "feature long").distinct().toArrow()
+    return np.sort(found["feature"].to_numpy())
 
 
 def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from at most ``rows`` labelled documents.
 
-    The sample is checkpointed, since it is read once to choose features and
+    The sample is checkpointed, since it is read once to list its features and
     once to encode it; only encoded rows reach the driver.
     """
     workspace(documents.sparkSession)
     sample = labelled_sample(documents, labels, "toxic", rows).checkpoint()
-    chosen = choose_features(sample)
+    chosen = all_features(sample)
 
     def encode(batches):
         for batch in batches:
@@ -197,21 +284,16 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> T
                 [pa.array([part[a:b].astype(kind).tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for part, kind in ((side[1], "<i4"), (side[2], "<f4"))]
                 for side, cut in zip(sides, cuts)
             ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(label, pa.int32()), pa.array([text is not None for text in swaps]), *pieces[0], *pieces[1]],
-                ["label", "swapped", "place", "value", "other_place", "other_value"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), *pieces[0], *pieces[1]], ["label", "place", "value", "other_place", "other_value"])
 
-    found = sample.mapInArrow(encode, "label int, swapped boolean, place binary, value binary, other_place binary, other_value binary").toArrow()
-    labels_seen, swapped = found["label"].to_numpy(), np.flatnonzero(found["swapped"].to_numpy())
+    found = sample.mapInArrow(encode, "label int, place binary, value binary, other_place binary, other_value binary").toArrow()
 
-    def triples(place: str, value: str, rows: np.ndarray | None = None):
-        places = found[place].to_pylist() if rows is None else found[place].take(pa.array(rows)).to_pylist()
-        values = found[value].to_pylist() if rows is None else found[value].take(pa.array(rows)).to_pylist()
-        doc = np.repeat(np.arange(len(places)), [len(x) // 4 for x in places])
-        return doc, np.frombuffer(b"".join(places), "<i4"), np.frombuffer(b"".join(values), "<f4").astype(float)
+    def triples(place: str, value: str):
+        places, values = (b"".join(found[name].to_pylist()) for name in (place, value))
+        sizes = pc.binary_length(found[place]).to_numpy() // 4
+        return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.frombuffer(places, "<i4"), np.frombuffer(values, "<f4")
 
-    return fit_features(triples("place", "value"), labels_seen, chosen, swapped, triples("other_place", "other_value", swapped))
+    return fit_features(triples("place", "value"), triples("other_place", "other_value"), found["label"].to_numpy(), chosen)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -106,3 +106,14 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(docs, model).first()["score"] < 0.3
+
+
+def test_words_with_little_evidence_still_count():
+    rng = random.Random(5)
+    # Two made-up insults, each in three of sixty texts.
+    texts = [_text(rng, "en") + {0: " you grumbler", 1: " you wobblehead"}.get(i // 3, "") for i in range(60)]
+    labels = toxicity.np.array([int(i < 6) for i in range(60)])
+    rows = pa.array(texts)
+    model = toxicity.fit(rows, labels, toxicity.np.unique(toxicity.word_features(rows)[1]))
+    scores = model.scores(pa.array(["a grumbler", "a wobblehead", "the quick house", ""]))
+    assert min(scores[:2]) > 2 * max(scores[2:])
