@@ -47,3 +47,19 @@ ranked AS (
 SELECT "partition", "offset", comment_text, labels FROM ranked
 WHERE change = 'insert' AND k > retracted
 """
+
+# Per minute of the source: how long changes took to be captured and to reach the topic.
+CHANGE_LAG_SQL = """
+WITH records AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") epoch_us("timestamp") AS arrived, value -> '$.payload' AS p
+    FROM comment_changes WHERE value IS NOT NULL
+), lags AS (
+    SELECT CAST(p ->> '$.source.ts_ms' AS BIGINT) AS changed, CAST(p ->> '$.ts_ms' AS BIGINT) - changed AS capture,
+           CAST(floor((arrived - changed * 1000) / 1000) AS BIGINT) AS topic
+    FROM records WHERE p ->> '$.op' <> 'r' AND p ->> '$.source.ts_ms' IS NOT NULL
+)
+SELECT make_timestamp(changed // 60000 * 60000000) AS minute, count(*) AS changes,
+       quantile_disc(capture, 0.5) AS capture_p50, quantile_disc(capture, 0.95) AS capture_p95, max(capture) AS capture_max,
+       quantile_disc(topic, 0.5) AS topic_p50, quantile_disc(topic, 0.95) AS topic_p95, max(topic) AS topic_max
+FROM lags GROUP BY changed // 60000
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.operators import evaluation as ev
+from commentflow.operators.calibration import calibrated
 from commentflow.session import read_table
 
 
@@ -40,6 +41,13 @@ def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.threshold_curve(val, ["run_id", "epoch"])
 
 
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each run, epoch and logit, how likely a comment with such a score is
+    toxic, by the validation examples."""
+    val = _logits(spark, tables_dir).where(F.col("split") == "val")
+    return calibrated(val, ["run_id", "epoch"])
+
+
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and epoch: training loss, validation loss and AUC, and the
     distinct examples of each split."""

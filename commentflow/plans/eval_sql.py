@@ -83,3 +83,23 @@ SELECT run_id, epoch, logit, 1 / (1 + exp(-logit)) AS threshold, tp, fp, fn, tn,
        tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall
 FROM counts
 """
+
+# Isotonic regression by its max-min formula: the greatest, over starts at or
+# before a logit, of the least mean from there to an end at or after it.
+CALIBRATION_SQL = """
+WITH val AS (
+    SELECT DISTINCT ON (run_id, epoch, example_id) run_id, epoch, split, logit + 0.0 AS logit, labels FROM eval_logits
+), per_logit AS (
+    SELECT run_id, epoch, logit, count(*) AS examples, count(*) FILTER (WHERE labels = 1) AS positives
+    FROM val WHERE split = 'val' AND logit IS NOT NULL GROUP BY run_id, epoch, logit
+), sums AS (
+    SELECT *, sum(examples) OVER w AS n, sum(positives) OVER w AS p
+    FROM per_logit WINDOW w AS (PARTITION BY run_id, epoch ORDER BY logit)
+), least_means AS (
+    SELECT a.run_id, a.epoch, a.logit AS first, b.logit,
+           min((b.p - a.p + a.positives) / (b.n - a.n + a.examples)) OVER (PARTITION BY a.run_id, a.epoch, a.logit ORDER BY b.logit DESC) AS mean
+    FROM sums a JOIN sums b ON a.run_id = b.run_id AND a.epoch = b.epoch AND a.logit <= b.logit
+), fitted AS (SELECT run_id, epoch, logit, max(mean) AS probability FROM least_means GROUP BY run_id, epoch, logit)
+SELECT run_id, epoch, logit, 1 / (1 + exp(-logit)) AS score, examples, positives, probability
+FROM per_logit JOIN fitted USING (run_id, epoch, logit)
+"""

@@ -37,6 +37,14 @@ def stream_tokenize(spark: SparkSession, tables_dir: str, root: str | None = Non
     return cs.read_staging(spark, root)
 
 
+def change_lag(spark: SparkSession, tables_dir: str, root: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per minute, how long changes took to be captured and to reach the topic."""
+    root = root or run_folder(spark, "change_lag")
+    cs.start_lags(cs.file_source(spark, tables_dir, "comment_changes", max_files_per_trigger), root).awaitTermination()
+    return cs.read_lags(spark, root)
+
+
 def comment_classifier(spark: SparkSession, lake_root: str, vocab: dict, path: str, encoder=None) -> classifier.Classifier:
     """The classifier saved at ``path``; if there is none, one is trained on the
     labelled comments of the lake's latest snapshots and saved there."""

@@ -47,16 +47,12 @@ def _fail(message: str, rec: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message + " at "), rec))
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Insert and retract rows from envelopes (records already distinct).
-
-    Returns ``topic, partition, offset, change, op, lsn, source_ts,
-    comment_text, labels`` with ``change`` in ('insert', 'retract'); an
-    update gives both, the retraction first.
-    """
+def envelopes(records: DataFrame) -> DataFrame:
+    """``records`` with a value, each with its parsed envelope as ``e``; a
+    malformed one fails the job."""
     rec = F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     env = records.where(F.col("value").isNotNull()).select(
-        *RECORD_KEY, F.from_json("value", ENVELOPE, {"mode": "FAILFAST"}).alias("e"), rec.alias("_rec"),
+        "*", F.from_json("value", ENVELOPE, {"mode": "FAILFAST"}).alias("e"), rec.alias("_rec"),
         is_single_json(F.col("value")).alias("_single"))
     p = F.col("e.payload")
     op = p["op"]
@@ -71,17 +67,28 @@ def decode(records: DataFrame) -> DataFrame:
         .when(needs_before & p["before"].isNull(), _fail("change without before image", F.col("_rec")))
         .otherwise(F.lit(True))
     )
-    checked = env.where(check)
+    return env.where(check).drop("_rec", "_single")
+
+
+def decode(records: DataFrame) -> DataFrame:
+    """Insert and retract rows from envelopes (records already distinct).
+
+    Returns ``topic, partition, offset, change, op, lsn, source_ts,
+    comment_text, labels`` with ``change`` in ('insert', 'retract'); an
+    update gives both, the retraction first.
+    """
+    p = F.col("e.payload")
+    op = p["op"]
     changes = F.filter(
         F.array(
-            F.when(needs_before, F.struct(F.lit("retract").alias("change"), F.lit(0).alias("seq"),
+            F.when(op.isin("u", "d"), F.struct(F.lit("retract").alias("change"), F.lit(0).alias("seq"),
                                           p["before"].alias("image"))),
-            F.when(needs_after, F.struct(F.lit("insert").alias("change"), F.lit(1).alias("seq"),
+            F.when(op.isin("r", "c", "u"), F.struct(F.lit("insert").alias("change"), F.lit(1).alias("seq"),
                                          p["after"].alias("image"))),
         ),
         lambda x: x.isNotNull(),
     )
-    return checked.select(
+    return envelopes(records).select(
         *RECORD_KEY,
         op.alias("op"),
         p["source"]["lsn"].alias("lsn"),

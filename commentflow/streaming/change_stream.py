@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from commentflow.functions.array_text import array_to_json_text
 from commentflow.functions.ids import record_id
 from commentflow.operators.classifier import Classifier, with_score
+from commentflow.operators.lags import lag_counts, lag_summary
 from commentflow.operators.partitioning import dealt_out
 from commentflow.operators.tokenize import ones_like, token_ids_column, tokenize
 from commentflow.operators.upsert import image_digest
@@ -141,6 +142,26 @@ def read_scores(spark: SparkSession, root: str) -> DataFrame:
     return _read_all(spark, f"{root}/scores", SCORES)
 
 
+LAGS = "minute timestamp, kind string, lag bigint, n bigint"
+
+
+def start_lags(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count changes by minute and lag, under ``root/lags``; ``read_lags`` sums
+    them up.  Ends or runs on as ``start_source`` does."""
+    ranges = vs.Written(stream.sparkSession, f"{root}/applied")
+
+    def sink(batch: DataFrame, name: str) -> None:
+        vs.write_version(lag_counts(_unapplied(batch, ranges.root, name)), f"{root}/lags", name)
+        _note_applied(batch, ranges, name)
+
+    return _start(stream, sink, f"{root}/_checkpoint_lags", trigger)
+
+
+def read_lags(spark: SparkSession, root: str) -> DataFrame:
+    """Lags per minute of all changes counted so far."""
+    return lag_summary(_read_all(spark, f"{root}/lags", LAGS))
+
+
 POSITION_COLUMNS = ("image string, change string, seq int, lsn bigint, partition int, offset bigint, "
                     "source_ts timestamp, id string, labels bigint")
 STAGING_COLUMNS = POSITION_COLUMNS + ", input_ids string, attention_mask string"

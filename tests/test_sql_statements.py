@@ -4,7 +4,7 @@ import pytest
 
 from commentflow.plans import (
     alert_jobs, alert_sql, cdc_jobs, cdc_sql, eval_jobs, eval_sql, lake_jobs, lake_sql,
-    staging_jobs, staging_sql,
+    staging_jobs, staging_sql, stream_jobs,
 )
 from tests.sqlcheck import assert_same, duck
 
@@ -45,7 +45,9 @@ CASES = [
     (eval_jobs.roc_auc, eval_sql.EXACT_AUC_SQL),
     (eval_jobs.threshold_curve, eval_sql.THRESHOLD_CURVE_SQL),
     (eval_jobs.run_metrics, eval_sql.RUN_METRICS_SQL),
+    (eval_jobs.score_calibration, eval_sql.CALIBRATION_SQL),
     (cdc_jobs.cdc_decode, cdc_sql.DECODED_CHANGES_SQL),
+    (stream_jobs.change_lag, cdc_sql.CHANGE_LAG_SQL),
 ]
 
 

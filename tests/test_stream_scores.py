@@ -41,15 +41,15 @@ def test_a_restart_goes_on_with_the_saved_model(spark, sf001, lake_root, tmp_fol
     folder = f"{tmp_folder}/scored-{encoder is None}"
     os.makedirs(f"{folder}/comment_changes.parquet")
     pq.write_table(pq.read_table(f"{sf001}/wordpiece_vocab.parquet"), f"{folder}/wordpiece_vocab.parquet")
-    pq.write_table(table.slice(0, 100), f"{folder}/comment_changes.parquet/part-0.parquet")
+    pq.write_table(table.slice(0, 40), f"{folder}/comment_changes.parquet/part-0.parquet")
     root = run_folder(spark, "test_scores")
     first = {tuple(r) for r in stream_jobs.stream_scores(spark, lake_root, folder, root, encoder).collect()}
 
     monkeypatch.setattr(classifier, "train", lambda *_: pytest.fail("trained again"))
-    pq.write_table(table.slice(80), f"{folder}/comment_changes.parquet/part-1.parquet")
+    pq.write_table(table.slice(30), f"{folder}/comment_changes.parquet/part-1.parquet")
     both = stream_jobs.stream_scores(spark, lake_root, folder, root, encoder).collect()
     inserts = ch.decode(ch.distinct_records(spark.read.parquet(f"{sf001}/comment_changes.parquet"))).where(F.col("change") == "insert").collect()
-    assert first and first <= {tuple(r) for r in both}
+    assert first and first < {tuple(r) for r in both}
     assert sorted((r.topic, r.partition, r.offset, r.labels or -1) for r in both) == sorted((r.topic, r.partition, r.offset, r.labels or -1) for r in inserts)
     assert all(0 <= r.score <= 1 and r.prediction == (r.score > 0.45) for r in both)
     texts, scores = {(r.partition, r.offset): (r.comment_text or "").strip().lower() for r in inserts}, defaultdict(set)
