@@ -180,20 +180,6 @@ def _weights(features, changes, labels: np.ndarray, size: int, fairness: float)
     return minimum(loss, np.append(np.zeros(size), np.log(rate / (1 - rate)))) * np.append(trust, 1)
 
 
-def _alike(features, changes, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each feature, equal for those with the same values in all
-    rows, such as the first letters of a rare word; and how many share it.
-
-    Sums of two random numbers for each row tell the features apart.
-    """
-    random, sums = np.random.default_rng(0), np.zeros((2, size))
-    for doc, place, value in (features, changes):
-        for i in range(2):
-            sums[i] += np.bincount(place, value * random.random(rows)[doc], size)
-    _, group, count = np.unique(sums[0] + 1j * sums[1], return_inverse=True, return_counts=True)
-    return group, count
-
-
 def _calibration(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Factor and offset that turn margins of unseen rows into log odds.
 
@@ -211,31 +197,33 @@ def _calibration(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return (factor, offset) if factor > 0 else (1.0, 0.0)
 
 
+def _swapped(texts: pa.Array) -> pa.Array:
+    """The counterfactual of each text that names a group; null for others."""
+    return pa.array([swap_identities(text) if text and _IDENTITY.search(text) else None for text in texts.to_pylist()], pa.string())
+
+
 def fit(texts: pa.Array, labels: np.ndarray, chosen: np.ndarray, fairness: float = 10.0) -> ToxicityModel:
     """Logistic regression plus ``fairness`` times the mean squared change of
     the score margin when the groups named in a text are swapped."""
-    swaps = pa.array([swap_identities(text) if text and _IDENTITY.search(text) else None for text in texts.to_pylist()], pa.string())
-    return fit_features(selected_features(texts, chosen), selected_features(swaps, chosen), labels, chosen, fairness)
+    features, swapped = selected_features(texts, chosen), selected_features(_swapped(texts), chosen)
+    return ToxicityModel(chosen, *fit_features(features, swapped, labels, np.ones(len(chosen)), fairness))
+
 
+def fit_features(features, swapped, labels: np.ndarray, copies: np.ndarray, fairness: float = 10.0) -> tuple[np.ndarray, float]:
+    """Weights and bias from feature triples, as in ``fit``.
 
-def fit_features(features, swapped, labels: np.ndarray, chosen: np.ndarray, fairness: float = 10.0) -> ToxicityModel:
-    """``fit`` on feature triples; ``swapped`` holds those of the counterfactual
-    of each document that names a group, under the document's number."""
-    labels, size = np.asarray(labels, float), len(chosen)
+    ``swapped`` holds those of the counterfactual of each document that names a
+    group, under the document's number.  A feature stands for as many equal ones
+    as ``copies`` says, each of which gets its weight.
+    """
+    labels, size, longer = np.asarray(labels, float), len(copies), np.sqrt(copies)
     rate = labels.mean() if len(labels) else 0.0
     if not 0 < rate < 1:
         rate = np.clip(rate, 1e-4, 1 - 1e-4)
-        return ToxicityModel(chosen, np.zeros(size), float(np.log(rate / (1 - rate))))
+        return np.zeros(size), float(np.log(rate / (1 - rate)))
+    features, swapped = ((doc, place, value * longer[place]) for doc, place, value in (features, swapped))
     own = np.isin(features[0], swapped[0])
     changes = tuple(np.concatenate([a[own], b]) for a, b in zip(features, (*swapped[:2], -swapped[2])))
-    # Features alike get equal weights, so one that is longer stands for them.
-    group, count = _alike(features, changes, len(labels), size)
-    stands = np.zeros(size, bool)
-    stands[np.unique(group, return_index=True)[1]] = True
-    features, changes = (
-        (doc[stands[place]], group[place[stands[place]]], value[stands[place]] * np.sqrt(count)[group[place[stands[place]]]])
-        for doc, place, value in (features, changes)
-    )
     # Rows of both labels are dealt evenly to the folds.
     fold = np.empty(len(labels), int)
     fold[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % FOLDS
@@ -244,47 +232,69 @@ def fit_features(features, swapped, labels: np.ndarray, chosen: np.ndarray, fair
         kept, number = fold != part, np.cumsum(fold != part) - 1
         if 0 < labels[kept].mean() < 1:
             rest = [(number[doc[kept[doc]]], place[kept[doc]], value[kept[doc]]) for doc, place, value in (features, changes)]
-            x = _weights(*rest, labels[kept], len(count), fairness)
+            x = _weights(*rest, labels[kept], size, fairness)
             doc, place, value = (column[~kept[features[0]]] for column in features)
             unseen += np.where(kept, 0, np.bincount(doc, value * x[place], len(labels)) + x[-1])
     factor, offset = _calibration(unseen, labels)
-    x = _weights(features, changes, labels, len(count), fairness)
-    return ToxicityModel(chosen, factor * (x[:-1] / np.sqrt(count))[group], float(factor * x[-1] + offset))
+    x = _weights(features, changes, labels, size, fairness)
+    return factor * x[:-1] / longer, float(factor * x[-1] + offset)
 
 
-def all_features(sample: DataFrame) -> np.ndarray:
-    """Sorted hashes of all features in the ``text`` of ``sample``."""
+def feature_groups(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All features of ``sample``, those that are alike in one group.
 
-    def distinct(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(word_features(batch.column("text"))[1]))], ["feature"])
+    Features are alike if they have equal values in all rows, as the first
+    letters of a rare word do.  A row adds a hash of itself and the value to the
+    feature's code, so equal codes tell.  Returns the sorted feature hashes, the
+    group of each, and the place of each group's first feature, rising.
+    """
 
-    found = sample.select("text").mapInArrow(distinct, "feature long").distinct().toArrow()
-    return np.sort(found["feature"].to_numpy())
+    def codes(batches):
+        for batch in batches:
+            found = []
+            for side, name in enumerate(("text", "other")):
+                doc, feature, count = word_features(batch.column(name))
+                value = (np.minimum(count, FULL_COUNT) + side * (FULL_COUNT + 1)).astype(np.uint64)
+                row = batch.column("row").to_numpy().view(np.uint64)[doc]
+                found.append((feature, tb.mix(row + tb.mix(value << np.uint64(40)))))
+            feature, code = (np.concatenate(part) for part in zip(*found))
+            order = np.argsort(feature, kind="stable")
+            feature, first = np.unique(feature[order], return_index=True)
+            code = np.bitwise_xor.reduceat(code[order], first) if len(first) else code
+            yield pa.RecordBatch.from_arrays([pa.array(feature), pa.array(code.view(np.int64))], ["feature", "code"])
+
+    found = sample.mapInArrow(codes, "feature long, code long").groupBy("feature").agg(F.bit_xor("code").alias("code")).toArrow().sort_by("feature")
+    _, first, group = np.unique(found["code"].to_numpy(), return_index=True, return_inverse=True)
+    return found["feature"].to_numpy(), np.argsort(np.argsort(first))[group], np.sort(first)
 
 
 def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from at most ``rows`` labelled documents.
 
     The sample is checkpointed, since it is read once to list its features and
-    once to encode it; only encoded rows reach the driver.
+    once to encode it; only encoded rows reach the driver, with one feature for
+    all that are alike.
     """
+
+    def with_swapped(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, _swapped(batch.column("text"))], ["text", "label", "row", "other"])
+
     workspace(documents.sparkSession)
-    sample = labelled_sample(documents, labels, "toxic", rows).checkpoint()
-    chosen = all_features(sample)
+    sample = labelled_sample(documents, labels, "toxic", rows).select("text", "label", F.xxhash64(F.monotonically_increasing_id()).alias("row"))
+    sample = sample.mapInArrow(with_swapped, "text string, label int, row long, other string").checkpoint()
+    chosen, group, first = feature_groups(sample)
+    leaders = chosen[first]
 
     def encode(batches):
         for batch in batches:
-            texts = batch.column("text")
-            label = batch.column("label").to_pylist()
-            swaps = [swap_identities(text) if text and _IDENTITY.search(text) else None for text in texts.to_pylist()]
-            sides = [selected_features(column, chosen) for column in (texts, pa.array(swaps, pa.string()))]
-            cuts = [np.searchsorted(doc, np.arange(len(label) + 1)) for doc, _, _ in sides]
-            pieces = [
-                [pa.array([part[a:b].astype(kind).tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for part, kind in ((side[1], "<i4"), (side[2], "<f4"))]
-                for side, cut in zip(sides, cuts)
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), *pieces[0], *pieces[1]], ["label", "place", "value", "other_place", "other_value"])
+            columns = [batch.column("label")]
+            for name in ("text", "other"):
+                doc, place, value = selected_features(batch.column(name), leaders)
+                cuts = np.searchsorted(doc, np.arange(len(batch) + 1))
+                for part, kind in ((place, "<i4"), (value, "<f4")):
+                    columns.append(pa.array([part[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["label", "place", "value", "other_place", "other_value"])
 
     found = sample.mapInArrow(encode, "label int, place binary, value binary, other_place binary, other_value binary").toArrow()
 
@@ -293,7 +303,8 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> T
         sizes = pc.binary_length(found[place]).to_numpy() // 4
         return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.frombuffer(places, "<i4"), np.frombuffer(values, "<f4")
 
-    return fit_features(triples("place", "value"), triples("other_place", "other_value"), found["label"].to_numpy(), chosen)
+    weights, bias = fit_features(triples("place", "value"), triples("other_place", "other_value"), found["label"].to_numpy(), np.bincount(group, minlength=len(first)))
+    return ToxicityModel(chosen, weights[group], bias)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -117,3 +117,12 @@ def test_words_with_little_evidence_still_count():
     model = toxicity.fit(rows, labels, toxicity.np.unique(toxicity.word_features(rows)[1]))
     scores = model.scores(pa.array(["a grumbler", "a wobblehead", "the quick house", ""]))
     assert min(scores[:2]) > 2 * max(scores[2:])
+
+
+def test_features_alike_get_the_weights_that_they_get_apart(spark):
+    rows = _toxic_rows(random.Random(6), 90)
+    docs, labels = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string"), spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(docs, labels, "toxic", 1000).toArrow()
+    texts = sample["text"].combine_chunks()
+    apart = toxicity.fit(texts, sample["label"].to_numpy(), toxicity.np.unique(toxicity.word_features(texts)[1]))
+    assert toxicity.learn(docs, labels).scores(texts) == pytest.approx(apart.scores(texts), abs=0.02)
