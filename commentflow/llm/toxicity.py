@@ -31,6 +31,7 @@ PENALTY = 1e-4
 # A feature with this much evidence (a likelihood ratio statistic) is scaled by a half.
 HALF_TRUSTED = 15.0
 FOLDS = 2
+SLICE = 1 << 20
 PREFIXES = (4, 5, 6, 7, 8, 9)
 FULL_COUNT = 4
 
@@ -148,36 +149,57 @@ def _chance(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
 
-def _trust(doc: np.ndarray, place: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Scale of each feature, 0 to 1: how sure its documents' labels make it
-    that the feature has to do with the label."""
-    toxic, docs = np.bincount(place, labels[doc], size), np.bincount(place, minlength=size)
-    rate, evidence = labels.mean(), np.zeros(size)
-    for count, share in ((toxic, rate), (docs - toxic, 1 - rate)):
+def _slices(features):
+    """Feature triples in pieces, so that sums over them need little memory."""
+    for at in range(0, len(features[0]), SLICE):
+        yield tuple(column[at : at + SLICE] for column in features)
+
+
+def _by_row(features, weights: np.ndarray, rows: int) -> np.ndarray:
+    total = np.zeros(rows)
+    for doc, place, value in _slices(features):
+        total += np.bincount(doc, value * weights[place], rows)
+    return total
+
+
+def _by_feature(features, weights: np.ndarray, size: int) -> np.ndarray:
+    total = np.zeros(size)
+    for doc, place, value in _slices(features):
+        total += np.bincount(place, value * weights[doc], size)
+    return total
+
+
+def _trust(features, labels: np.ndarray, kept: np.ndarray, size: int) -> np.ndarray:
+    """Scale of each feature, 0 to 1: how sure the labels of its ``kept``
+    documents make it that the feature has to do with the label."""
+    toxic, clean = np.zeros(size), np.zeros(size)
+    for doc, place, _ in _slices(features):
+        toxic += np.bincount(place, (kept * labels)[doc], size)
+        clean += np.bincount(place, (kept * (1 - labels))[doc], size)
+    rate, evidence = labels[kept].mean(), np.zeros(size)
+    for count, share in ((toxic, rate), (clean, 1 - rate)):
         seen = count > 0
-        evidence[seen] += 2 * count[seen] * np.log(count[seen] / docs[seen] / share)
+        evidence[seen] += 2 * count[seen] * np.log(count[seen] / (toxic + clean)[seen] / share)
     return np.maximum(evidence, 0) / (np.maximum(evidence, 0) + HALF_TRUSTED)
 
 
-def _weights(features, changes, labels: np.ndarray, size: int, fairness: float) -> np.ndarray:
-    """A weight for each feature, and the bias last."""
-    (doc, place, value), (changed, change_place, change) = features, changes
-    trust, n, m = _trust(doc, place, labels, size), len(labels), max(1, len(np.unique(changed)))
-    value, change = value * trust[place], change * trust[change_place]
+def _weights(features, changes, labels: np.ndarray, kept: np.ndarray, longer: np.ndarray, fairness: float) -> np.ndarray:
+    """A weight for each feature, learned from the ``kept`` rows, and the bias last."""
+    size, rows, n = len(longer), len(labels), kept.sum()
+    scale = _trust(features, labels, kept, size) * longer
+    named = max(1, (kept & (np.bincount(changes[0], minlength=rows) > 0)).sum())
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = np.bincount(doc, value * x[place], n) + x[-1]
-        error = (_chance(margin) - labels) / n
-        slope = np.append(np.bincount(place, value * error[doc], size) + PENALTY * x[:-1], error.sum())
-        total = np.mean(np.logaddexp(0, margin) - labels * margin) + PENALTY / 2 * (x[:-1] @ x[:-1])
-        if len(changed):
-            shift = np.bincount(changed, change * x[change_place], n)
-            total += fairness * (shift @ shift) / m
-            slope[:-1] += 2 * fairness / m * np.bincount(change_place, change * shift[changed], size)
-        return total, slope
+        w = x[:-1] * scale
+        margin = _by_row(features, w, rows) + x[-1]
+        error = kept * (_chance(margin) - labels) / n
+        shift = kept * _by_row(changes, w, rows)
+        slope = _by_feature(features, error, size) + 2 * fairness / named * _by_feature(changes, shift, size)
+        total = kept @ (np.logaddexp(0, margin) - labels * margin) / n + fairness * (shift @ shift) / named
+        return total + PENALTY / 2 * (x[:-1] @ x[:-1]), np.append(slope * scale + PENALTY * x[:-1], error.sum())
 
-    rate = labels.mean()
-    return minimum(loss, np.append(np.zeros(size), np.log(rate / (1 - rate)))) * np.append(trust, 1)
+    rate = labels[kept].mean()
+    return minimum(loss, np.append(np.zeros(size), np.log(rate / (1 - rate)))) * np.append(scale, 1)
 
 
 def _calibration(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -221,23 +243,22 @@ def fit_features(features, swapped, labels: np.ndarray, copies: np.ndarray, fair
     if not 0 < rate < 1:
         rate = np.clip(rate, 1e-4, 1 - 1e-4)
         return np.zeros(size), float(np.log(rate / (1 - rate)))
-    features, swapped = ((doc, place, value * longer[place]) for doc, place, value in (features, swapped))
-    own = np.isin(features[0], swapped[0])
+    names_group = np.bincount(swapped[0], minlength=len(labels)) > 0
+    own = names_group[features[0]]
     changes = tuple(np.concatenate([a[own], b]) for a, b in zip(features, (*swapped[:2], -swapped[2])))
     # Rows of both labels are dealt evenly to the folds.
     fold = np.empty(len(labels), int)
     fold[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % FOLDS
     unseen = np.zeros(len(labels))
     for part in range(FOLDS):
-        kept, number = fold != part, np.cumsum(fold != part) - 1
+        kept = fold != part
         if 0 < labels[kept].mean() < 1:
-            rest = [(number[doc[kept[doc]]], place[kept[doc]], value[kept[doc]]) for doc, place, value in (features, changes)]
-            x = _weights(*rest, labels[kept], size, fairness)
-            doc, place, value = (column[~kept[features[0]]] for column in features)
-            unseen += np.where(kept, 0, np.bincount(doc, value * x[place], len(labels)) + x[-1])
+            x = _weights(features, changes, labels, kept, longer, fairness)
+            unseen += ~kept * (_by_row(features, x[:-1], len(labels)) + x[-1])
     factor, offset = _calibration(unseen, labels)
-    x = _weights(features, changes, labels, size, fairness)
-    return factor * x[:-1] / longer, float(factor * x[-1] + offset)
+    x = _weights(features, changes, labels, np.ones(len(labels), bool), longer, fairness)
+    # ``x`` is the sum over the equal features.
+    return factor * x[:-1] / copies, float(factor * x[-1] + offset)
 
 
 def feature_groups(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -299,9 +320,12 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> T
     found = sample.mapInArrow(encode, "label int, place binary, value binary, other_place binary, other_value binary").toArrow()
 
     def triples(place: str, value: str):
-        places, values = (b"".join(found[name].to_pylist()) for name in (place, value))
+        places, values = (
+            np.concatenate([np.zeros(0, kind), *(np.frombuffer(b"".join(chunk.to_pylist()), kind) for chunk in found[name].chunks)])
+            for name, kind in ((place, "<i4"), (value, "<f4"))
+        )
         sizes = pc.binary_length(found[place]).to_numpy() // 4
-        return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.frombuffer(places, "<i4"), np.frombuffer(values, "<f4")
+        return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), places, values
 
     weights, bias = fit_features(triples("place", "value"), triples("other_place", "other_value"), found["label"].to_numpy(), np.bincount(group, minlength=len(first)))
     return ToxicityModel(chosen, weights[group], bias)
