@@ -41,8 +41,8 @@ def train(rows: DataFrame, params: dict, encoder: Encoder | None = None) -> Clas
     for epoch in range(1, params["epochs"] + 1):
         batched = ds.batches(numbered, seed, epoch, params["batch_size"])
         if encoder:
-            model, _ = mdl.train_head_epoch(mdl.encode_features(batched, encoder), model, params["lr_weights"],
-                                            params["lr_bias"], params["dropout"], seed + epoch)
+            model, _ = mdl.train_head_epoch(batched, model, params["lr_weights"], params["lr_bias"],
+                                            params["dropout"], seed + epoch, encoder=encoder)
         else:
             model, _ = mdl.train_epoch(batched, model, params["lr_weights"], params["dropout"], seed + epoch, lr_bias=params["lr_bias"])
     return Classifier(model, encoder)

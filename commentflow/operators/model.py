@@ -404,13 +404,18 @@ def _average_chunk(g: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_head_epoch(batched: DataFrame, weights: HeadWeights, lr1: float = 5e-4, lr2: float = 1e-5,
-                     dropout: float = 0.3, seed: int = 0, shards: Optional[int] = None):
+                     dropout: float = 0.3, seed: int = 0, shards: Optional[int] = None,
+                     encoder: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
     """One epoch of the head over ``batched`` rows (``batch_id, labels,
     features``): Adam with ``lr1`` on the first layer and ``lr2`` on the
     second, input dropout, batches dealt to shards and run in order inside
     ``mapInPandas``.  Shard weights are averaged by rows on the executors,
     chunk by chunk, so no task or driver holds more than one model copy per
     chunk.  Returns the averaged weights and the mean of batch-mean losses.
+
+    With an ``encoder``, rows hold ``input_ids`` and ``attention_mask`` instead
+    of ``features``.  Each shard encodes its own rows, so the shuffle carries
+    token ids, which are far smaller than the vectors.
     """
     spark = batched.sparkSession
     ship_package(spark)
@@ -472,9 +477,12 @@ def train_head_epoch(batched: DataFrame, weights: HeadWeights, lr1: float = 5e-4
             })
 
     shard = F.pmod(F.col("batch_id"), F.lit(shards))
-    res = (batched.select("batch_id", "labels", "features")
-           .repartition(shards, shard).sortWithinPartitions("batch_id")
-           .mapInPandas(train, HEAD_SHARD_RESULT)).persist()
+    inputs = ["input_ids", "attention_mask"] if encoder else ["features"]
+    dealt = (batched.select("batch_id", "labels", *inputs)
+             .repartition(shards, shard).sortWithinPartitions("batch_id"))
+    if encoder:
+        dealt = encode_features(dealt, encoder).select("batch_id", "labels", "features")
+    res = dealt.mapInPandas(train, HEAD_SHARD_RESULT).persist()
     try:
         totals = res.where(F.col("chunk") == 0).agg(
             F.sum("rows").alias("rows"), F.sum("batches").alias("batches"),

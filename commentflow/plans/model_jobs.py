@@ -83,9 +83,8 @@ def train_frozen_head(spark: SparkSession, tables_dir: str, epochs: int = 1, see
     first = ds.pad(ds.batches(sp, seed, 1).select(*COLUMNS))
     for epoch in range(1, epochs + 1):
         batched = first if epoch == 1 else ds.pad(ds.batches(sp, seed, epoch).select(*COLUMNS))
-        train = mdl.encode_features(batched.where(F.col("split") == "train"), encoder)
-        head, _ = mdl.train_head_epoch(train, head, PARAMS["lr_weights"], PARAMS["lr_bias"],
-                                       PARAMS["dropout"], seed + epoch)
+        head, _ = mdl.train_head_epoch(batched.where(F.col("split") == "train"), head, PARAMS["lr_weights"],
+                                       PARAMS["lr_bias"], PARAMS["dropout"], seed + epoch, encoder=encoder)
     # Test rows keep their split order in every epoch's numbering.
     test = mdl.encode_features(first.where(F.col("split") == "test"), encoder)
     return mdl.head_forward(test, head).select("labels", ev.sigmoid(F.col("logit")).alias("score"))

@@ -141,6 +141,48 @@ def test_distributed_head_training_lowers_the_loss(spark):
     assert after < before
 
 
+def test_head_training_encodes_rows_where_it_trains_on_them(spark, tmp_folder):
+    import os
+
+    import numpy as np
+
+    from commentflow.operators.model import HeadWeights, encode_features, train_head_epoch
+
+    def encoder(ids, mask):
+        from pyspark import TaskContext
+
+        open(f"{tmp_folder}/{TaskContext.get().partitionId()}", "w").close()
+        return np.stack([ids[:, 0] / 100, mask.sum(axis=1)], axis=1)
+
+    rows = [(i // 64, i % 2, [i % 90, 5], [1, i % 2]) for i in range(640)]
+    df = spark.createDataFrame(
+        rows, "batch_id bigint, labels bigint, input_ids array<int>, attention_mask array<int>").coalesce(1)
+    h = HeadWeights.init(seed=2, dim=2, hidden=4)
+    learned, loss = train_head_epoch(df, h, lr1=0.01, lr2=0.01, dropout=0.0, shards=8, encoder=encoder)
+    assert len(os.listdir(tmp_folder)) > 1  # the rows come from one task and are encoded in several
+    same, same_loss = train_head_epoch(encode_features(df, encoder), h, lr1=0.01, lr2=0.01, dropout=0.0, shards=8)
+    assert abs(loss - same_loss) < 1e-6
+    for name in ("w1", "b1", "w2", "b2"):
+        assert np.allclose(getattr(learned, name), getattr(same, name), atol=1e-5)
+        assert not np.allclose(getattr(learned, name), getattr(h, name), atol=1e-5)
+
+
+def test_frozen_head_training_shuffles_no_vectors(spark, sf01, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    run = frame.mapInPandas
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return run(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "mapInPandas", noted)
+    scores = mj.train_frozen_head(spark, sf01)
+    (plan,) = plans
+    assert plan.index("encode(") < plan.index("RepartitionByExpression")
+    assert all(0 <= r.score <= 1 for r in scores.collect())
+
+
 def test_exact_auc_equals_counting_pairs(spark):
     scores = [-1e300, -7.5, -7.4999, -1e-9, 0.0, -0.0, 1e-9, 0.25, 0.2500001, 3.0, 3.0, 40.0, 1e300,
               float("inf"), float("-inf")]
